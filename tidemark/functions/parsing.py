@@ -28,27 +28,9 @@ def strict_number(text: Column, type_name: str, pattern: str = SIGNED_DIGITS) ->
     return F.when(text.rlike(pattern), text.try_cast(type_name))
 
 
-def sensor_fields(line: str | Column = "line") -> Column:
-    """Parse ``id,ts,vc`` into ``struct<sensor_id, ts, vc, is_valid>``.
-
-    The line is split on commas with no trimming or quoting; at least three
-    fields are needed, the id must be non-empty, ``ts`` an optional ``-`` and
-    digits within 64 bits, ``vc`` the same within 32 bits.  Extra fields are
-    ignored.  Invalid lines give null fields and ``is_valid = false``.
-    """
-    parts = F.split(_col(line), ",", -1)
-    sensor = F.get(parts, 0)
-    ts = strict_number(F.get(parts, 1), "bigint")
-    vc = strict_number(F.get(parts, 2), "int")
-    ok = F.coalesce(
-        (F.size(parts) >= 3) & (sensor != "") & ts.isNotNull() & vc.isNotNull(),
-        F.lit(False))
-    return F.struct(
-        F.when(ok, sensor).alias("sensor_id"),
-        F.when(ok, ts).alias("ts"),
-        F.when(ok, vc).alias("vc"),
-        ok.alias("is_valid"),
-    )
+# A sensor line: a non-empty id up to the first comma, then an integer ts and an
+# integer vc, then either the end or a comma before ignored extra fields.
+SENSOR_LINE = r"\A([^,]+),(-?[0-9]+),(-?[0-9]+)(?:,|\z)"
 
 
 def parse_readings(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("seq",),
@@ -57,19 +39,27 @@ def parse_readings(lines: DataFrame, line: str = "line", keep: tuple[str, ...] =
 
     ``on_error`` is ``"tag"`` (rejects keep null fields and ``is_valid=false``),
     ``"drop"`` (only valid rows) or ``"fail"`` (the job raises on the first bad
-    line, as a strict parser would).
+    line, as a strict parser would).  The fields are extracted in one
+    projection and typed in the next, so each is computed once per line.
     """
-    parsed = lines.select(*keep, sensor_fields(line).alias("_r")).select(*keep, "_r.*")
+    text = F.col(line)
+    fields = lines.select(*keep, *[F.regexp_extract(text, SENSOR_LINE, i).alias(f"__f{i}")
+                                   for i in (1, 2, 3)])
+    typed = fields.select(*keep, F.col("__f1").alias("sensor_id"),
+                          F.col("__f2").try_cast("bigint").alias("ts"),
+                          F.col("__f3").try_cast("int").alias("vc"))
+    ok = F.coalesce((F.col("sensor_id") != "") & F.col("ts").isNotNull()
+                    & F.col("vc").isNotNull(), F.lit(False))
     if on_error == "drop":
-        return parsed.where("is_valid")
+        return typed.where(ok).withColumn("is_valid", F.lit(True))
     if on_error == "fail":
-        return parsed.withColumn(
-            "is_valid",
-            F.when(F.col("is_valid"), F.lit(True)).otherwise(
-                F.raise_error(F.lit("malformed sensor line")).cast("boolean")))
-    if on_error != "tag":
+        ok = F.when(ok, F.lit(True)).otherwise(
+            F.raise_error(F.lit("malformed sensor line")).cast("boolean"))
+    elif on_error != "tag":
         raise ValueError(f"unknown on_error mode: {on_error}")
-    return parsed
+    flagged = typed.withColumn("is_valid", ok)
+    return flagged.select(*keep, *[F.when(F.col("is_valid"), F.col(c)).alias(c)
+                                   for c in ("sensor_id", "ts", "vc")], "is_valid")
 
 
 def valid_readings(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -92,26 +82,3 @@ def parse_integers(lines: DataFrame, line: str = "line", keep: tuple[str, ...] =
             F.when(F.col("is_valid"), F.lit(True)).otherwise(
                 F.raise_error(F.lit("malformed integer line")).cast("boolean")))
     return out
-
-
-def csv_transaction_fields(value: str | Column = "value") -> Column:
-    """Decode ``account_id,amount,transaction_time`` into a typed struct with ``is_valid``.
-
-    Amount is an integer number of cents; time is ``yyyy-MM-dd HH:mm:ss.SSS``.
-    A record is rejected when the value is null, has fewer than three fields,
-    or a field is empty or not of its type.  Text is not trimmed.
-    """
-    parts = F.split(_col(value), ",", -1)
-    account = strict_number(F.get(parts, 0), "bigint", SIGNED_INT_TEXT)
-    amount = strict_number(F.get(parts, 1), "bigint", SIGNED_INT_TEXT)
-    time_text = F.get(parts, 2)
-    when = F.when(time_text.rlike(DATETIME_MS_TEXT),
-                  F.try_to_timestamp(time_text, F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
-    ok = F.coalesce((F.size(parts) >= 3) & account.isNotNull() & amount.isNotNull()
-                    & when.isNotNull(), F.lit(False))
-    return F.struct(
-        F.when(ok, account).alias("account_id"),
-        F.when(ok, amount).alias("amount"),
-        F.when(ok, when).alias("transaction_time"),
-        ok.alias("is_valid"),
-    )

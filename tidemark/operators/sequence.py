@@ -12,9 +12,10 @@ hot key's rows (a third of the input, say) into one task.  Instead the
 3. each bucket (or ``(key, bucket)``) is then processed in its own task and
    seeded with the combined value of the buckets before it.
 
-The bucket width comes from one pass over ``min/max/count`` of ``seq``.  As
-``seq`` is unique per row (copies of a row share it), a bucket never holds
-more rows than its width, so ``max_width`` bounds every task's rows.
+Bucket bounds are approximate quantiles of ``seq`` (one small sketch pass),
+so every bucket holds about the same number of rows however unevenly rows
+arrived; a hot key or a burst of arrivals is spread over many buckets.
+Buckets are assigned with Spark's JVM-side binary search (``Bucketizer``).
 """
 
 from __future__ import annotations
@@ -25,38 +26,58 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows aimed at per seq bucket, and the hard cap on a bucket's width (and so,
-# with a unique seq, on its row count).
+# Rows aimed at per seq bucket, buckets per core at least, and at most.
 TARGET_BUCKET_ROWS = 1 << 20
-MAX_BUCKET_WIDTH = 1 << 24
+MIN_BUCKETS_PER_CORE = 4
+MAX_BUCKETS = 1 << 20
 
 _B = "__seq_bucket"
 
 
 @dataclass(frozen=True)
 class SeqBuckets:
-    """Contiguous ranges of ``seq``: bucket = (seq - low) div width."""
+    """Contiguous ranges of ``seq`` cut at ``bounds`` (ascending); bucket i is below bounds[i]."""
 
-    low: int
-    width: int
+    bounds: tuple[float, ...]
 
 
-def plan_seq_buckets(df: DataFrame, seq: str, target_rows: int = TARGET_BUCKET_ROWS,
-                     max_width: int = MAX_BUCKET_WIDTH) -> SeqBuckets:
-    """Choose bucket bounds from ``min``, ``max`` and ``count`` of ``seq`` (one small job)."""
-    row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"),
-                 F.count(seq).alias("n")).first()
-    if row is None or row["n"] == 0:
-        return SeqBuckets(0, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    buckets = max(1, math.ceil(n / target_rows))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return SeqBuckets(lo, min(width, max_width))
+def plan_seq_buckets(df: DataFrame, seq: str, target_rows: int = TARGET_BUCKET_ROWS) -> SeqBuckets:
+    """Choose bucket bounds from approximate quantiles of ``seq``.
 
+    One pass gets the row count and quantiles for a few buckets per core; a
+    second, finer pass runs only when the input needs more buckets than that.
+    Pass the raw table's ``seq`` column: any contiguous ranges are correct,
+    and reading one column avoids parsing the rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    floor_count = max(2, cores * MIN_BUCKETS_PER_CORE)
+
+    def quantiles(count: int) -> list:
+        return [i / count for i in range(1, count)]
+
+    row = df.agg(F.count(F.col(seq)).alias("n"),
+                 F.percentile_approx(F.col(seq), quantiles(floor_count), 10_000).alias("q")).first()
+    n = int(row["n"])
+    if n == 0:
+        return SeqBuckets(())
+    cuts = row["q"]
+    wanted = min(MAX_BUCKETS, math.ceil(n / target_rows))
+    if wanted > floor_count:
+        cuts = df.agg(F.percentile_approx(F.col(seq), quantiles(wanted),
+                                          max(10_000, 10 * wanted)).alias("q")).first()["q"]
+    return SeqBuckets(tuple(sorted({float(c) for c in cuts})))
+
+
+def _bucketed(df: DataFrame, b: SeqBuckets, seq: str) -> DataFrame:
+    if not b.bounds:
+        return df.withColumn(_B, F.lit(0).cast("int"))
+    from pyspark.ml.feature import Bucketizer
 
-def _bucket_expr(b: SeqBuckets, seq: str) -> Column:
-    # seq >= low, so integer division truncating toward zero is a floor here.
-    return F.expr(f"(`{seq}` - ({b.low})) div {b.width}")
+    splits = [-float("inf"), *b.bounds, float("inf")]
+    tagged = df.withColumn("__seq_d", F.col(seq).cast("double"))
+    return (Bucketizer(splits=splits, inputCol="__seq_d", outputCol="__seq_b",
+                       handleInvalid="keep").transform(tagged)
+            .withColumn(_B, F.col("__seq_b").cast("int")).drop("__seq_d", "__seq_b"))
 
 
 def prior_max(df: DataFrame, value: str | Column, seq: str, out: str,
@@ -77,7 +98,7 @@ def prior_maxima(df: DataFrame, values: dict[str, str | Column], seq: str,
     ``values`` maps each output column to the value it maximises.
     """
     b = buckets or plan_seq_buckets(df, seq)
-    tagged = df.withColumn(_B, _bucket_expr(b, seq))
+    tagged = _bucketed(df, b, seq)
     names = list(values)
     for i, name in enumerate(names):
         v = values[name]
@@ -109,7 +130,7 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[st
     """
     seq = order[0]
     b = buckets or plan_seq_buckets(df, seq)
-    tagged = df.withColumn(_B, _bucket_expr(b, seq))
+    tagged = _bucketed(df, b, seq)
     rec = F.struct(*[F.col(c) for c in cols])
     ordering = F.struct(*[F.col(c) for c in order])
     last = tagged.groupBy(*keys, _B).agg(F.max_by(rec, ordering).alias("__last"))
@@ -126,7 +147,7 @@ def position_in_key(df: DataFrame, keys: list[str], order: list[str], out: str =
     """Add ``out``: the 0-based position of each row among its key's rows in ``order``."""
     seq = order[0]
     b = buckets or plan_seq_buckets(df, seq)
-    tagged = df.withColumn(_B, _bucket_expr(b, seq))
+    tagged = _bucketed(df, b, seq)
     offsets = (tagged.groupBy(*keys, _B).count()
                .select(*keys, _B, F.coalesce(F.sum("count").over(
                    Window.partitionBy(*keys).orderBy(_B)

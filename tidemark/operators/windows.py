@@ -107,7 +107,8 @@ def hourly_spend(df: DataFrame, account: str = "account_id", ts: str = "transact
 
 
 def idle_aware_contents(df: DataFrame, channel: str, channels: tuple, seq: str, event_ms: str,
-                        arrival_us: str, idle_us: int, size_ms: int) -> DataFrame:
+                        arrival_us: str, idle_us: int, size_ms: int,
+                        buckets: SeqBuckets | None = None) -> DataFrame:
     """Per parity and window, the values kept under a watermark combined over input channels.
 
     Each channel's watermark is the largest event time it delivered minus
@@ -120,7 +121,7 @@ def idle_aware_contents(df: DataFrame, channel: str, channels: tuple, seq: str,
     from tidemark.functions.times import window_start_ms
     from tidemark.operators.sequence import plan_seq_buckets, prior_max, prior_maxima
 
-    b = plan_seq_buckets(df, seq)
+    b = buckets or plan_seq_buckets(df, seq)
     mine = {c: F.col(channel) == c for c in channels}
     values = {}
     for c in channels:

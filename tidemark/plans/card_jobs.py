@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import times
 from tidemark.operators.alerts import alert_every_row, small_then_large
 from tidemark.operators.ids import assign_time_ids
-from tidemark.sources.tables import load_table
+from tidemark.operators.sequence import plan_seq_buckets
+from tidemark.sources.tables import arrival_order, load_table
 from tidemark.sources.topics import to_keyed_messages
 
 
@@ -16,6 +17,12 @@ def _txns(spark: SparkSession, base: str) -> DataFrame:
     return load_table(spark, base, "card_txns")
 
 
+def _alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Small-then-large alerts, arrival order cut into buckets planned from ``seq`` alone."""
+    buckets = plan_seq_buckets(arrival_order(spark, base, "card_txns"), "seq")
+    return small_then_large(_txns(spark, base), buckets=buckets)
+
+
 def fraud_alert_job(spark: SparkSession, base: str) -> DataFrame:
     """One alert per transaction, keyed by account, as the simple detector runs."""
     return alert_every_row(_txns(spark, base))
@@ -23,12 +30,12 @@ def fraud_alert_job(spark: SparkSession, base: str) -> DataFrame:
 
 def fraud_small_large_job(spark: SparkSession, base: str) -> DataFrame:
     """Alerts: a transaction under 1.00 directly followed within a minute by one over 500.00."""
-    return small_then_large(_txns(spark, base))
+    return _alerts(spark, base)
 
 
 def hourly_fraud_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per hour of the alerting transaction: alert count and distinct accounts alerted."""
-    alerts = small_then_large(_txns(spark, base))
+    alerts = _alerts(spark, base)
     return (alerts.groupBy(F.date_trunc("hour", "large_ts").alias("hour_ts"))
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.count_distinct("account_id").alias("accounts")))
@@ -36,7 +43,7 @@ def hourly_fraud_alert_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts as keyed messages: key = account id, value = JSON alert with ``id`` and ``large_seq``."""
-    alerts = small_then_large(_txns(spark, base)).withColumn("id", F.col("account_id"))
+    alerts = _alerts(spark, base).withColumn("id", F.col("account_id"))
     return to_keyed_messages(alerts, "account_id",
                              ["id", "small_seq", "small_ts", "large_seq", "large_ts",
                               "large_amount"])

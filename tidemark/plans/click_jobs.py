@@ -10,7 +10,8 @@ from tidemark.functions.times import to_event_time
 from tidemark.operators import lateness
 from tidemark.operators.buckets import bucket_by_hash as hash_buckets
 from tidemark.operators.ranking import window_top_n
-from tidemark.sources.tables import load_table
+from tidemark.operators.sequence import SeqBuckets, plan_seq_buckets
+from tidemark.sources.tables import arrival_order, load_table
 
 # The user name of progress-marker clicks.
 MARKER_USER = "probe"
@@ -20,10 +21,15 @@ def _clicks(spark: SparkSession, base: str) -> DataFrame:
     return load_table(spark, base, "click_log")
 
 
+def _buckets(spark: SparkSession, base: str) -> SeqBuckets:
+    return plan_seq_buckets(arrival_order(spark, base, "click_log"), "seq")
+
+
 def click_top_n_job(spark: SparkSession, base: str) -> DataFrame:
     """Per 10 s event-time window, the two most-clicked URLs; clicks of closed windows dropped."""
     c = _clicks(spark, base).select("seq", "url", "timestamps")
-    kept = lateness.drop_closed_window_rows(c, "timestamps", "seq", 10_000, 0)
+    kept = lateness.drop_closed_window_rows(c, "timestamps", "seq", 10_000, 0,
+                                            buckets=_buckets(spark, base))
     return window_top_n(kept, to_event_time("timestamps", "ms"), "url", "10 seconds", 2)
 
 
@@ -36,14 +42,15 @@ def hourly_top_urls(spark: SparkSession, base: str) -> DataFrame:
 def watermark_audit_job(spark: SparkSession, base: str) -> DataFrame:
     """Each click's running 5 s watermark and how far behind the newest earlier click it came."""
     c = _clicks(spark, base).select("seq", F.col("timestamps").alias("event_ms"))
-    return (lateness.audit_disorder(c, "event_ms", "seq", 5_000)
+    return (lateness.audit_disorder(c, "event_ms", "seq", 5_000, buckets=_buckets(spark, base))
             .select("seq", "event_ms", "watermark_ms", "behind_ms", "is_late"))
 
 
 def punctuated_watermark_job(spark: SparkSession, base: str) -> DataFrame:
     """Completeness advanced only by marker clicks; flags clicks arriving behind it."""
     c = _clicks(spark, base).select("seq", "user", F.col("timestamps").alias("event_ms"))
-    return (lateness.marker_progress(c, "event_ms", "seq", F.col("user") == MARKER_USER)
+    return (lateness.marker_progress(c, "event_ms", "seq", F.col("user") == MARKER_USER,
+                                     buckets=_buckets(spark, base))
             .select("seq", "user", "event_ms", "progress_ms", "is_behind"))
 
 

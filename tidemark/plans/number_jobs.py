@@ -9,7 +9,8 @@ from tidemark.functions.levels import grade_levels as with_levels
 from tidemark.functions.parsing import parse_integers
 from tidemark.functions.times import to_event_time
 from tidemark.operators import buckets, windows
-from tidemark.sources.tables import load_table
+from tidemark.operators.sequence import plan_seq_buckets
+from tidemark.sources.tables import arrival_order, load_table
 
 
 def parse_integer_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -44,7 +45,8 @@ def parity_window_contents(spark: SparkSession, base: str) -> DataFrame:
 def count_window_average(spark: SparkSession, base: str) -> DataFrame:
     """Per key, the truncated average of each two consecutive values in arrival order."""
     kv = load_table(spark, base, "keyed_values")
-    return windows.count_window_average(kv, "key", "seq", "value", n=2)
+    buckets = plan_seq_buckets(arrival_order(spark, base, "keyed_values"), "seq")
+    return windows.count_window_average(kv, "key", "seq", "value", n=2, buckets=buckets)
 
 
 def bucket_by_modulo(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
@@ -84,5 +86,6 @@ def integer_parity_window_job(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("channel", F.pmod("value", F.lit(2)))
             .withColumn("event_ms", F.col("value").cast("bigint") * 1000)
             .withColumn("arrival_us", F.unix_micros("arrival_ts")))
+    buckets = plan_seq_buckets(arrival_order(spark, base, "number_feed"), "seq")
     return windows.idle_aware_contents(ints, "channel", (0, 1), "seq", "event_ms", "arrival_us",
-                                       idle_us=5_000_000, size_ms=10_000)
+                                       idle_us=5_000_000, size_ms=10_000, buckets=buckets)

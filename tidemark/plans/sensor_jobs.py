@@ -14,7 +14,8 @@ from tidemark.functions.times import to_event_time
 from tidemark.operators import lateness, windows
 from tidemark.operators.alerts import key_deadlines
 from tidemark.operators.progress import source_progress as feed_progress
-from tidemark.sources.tables import load_table
+from tidemark.operators.sequence import SeqBuckets, plan_seq_buckets
+from tidemark.sources.tables import arrival_order, load_table
 
 RECORD = ["seq", "ts", "vc"]
 SIZE_MS = 10_000
@@ -26,6 +27,10 @@ def _readings(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> Da
     return valid_readings(load_table(spark, base, "sensor_feed"), extra=extra)
 
 
+def _buckets(spark: SparkSession, base: str) -> SeqBuckets:
+    return plan_seq_buckets(arrival_order(spark, base, "sensor_feed"), "seq")
+
+
 def _with_event_ms(df: DataFrame) -> DataFrame:
     return df.withColumn("event_ms", F.col("ts") * 1000)
 
@@ -93,7 +98,8 @@ def window_sum_report_job(spark: SparkSession, base: str) -> DataFrame:
 def _kept_contents(spark: SparkSession, base: str, keys: list[str], size_ms: int,
                    delay_ms: int) -> DataFrame:
     r = _with_event_ms(_readings(spark, base))
-    kept = lateness.drop_closed_window_rows(r, "event_ms", "seq", size_ms, delay_ms)
+    kept = lateness.drop_closed_window_rows(r, "event_ms", "seq", size_ms, delay_ms,
+                                            buckets=_buckets(spark, base))
     return windows.window_contents(kept, keys, to_event_time("ts", "s"),
                                    f"{size_ms // 1000} seconds", RECORD)
 
@@ -115,7 +121,8 @@ def global_window_job(spark: SparkSession, base: str) -> DataFrame:
 
 def _classified(spark: SparkSession, base: str) -> DataFrame:
     r = _with_event_ms(_readings(spark, base))
-    return lateness.classify_lateness(r, "event_ms", "seq", SIZE_MS, DELAY_MS, LATENESS_MS)
+    return lateness.classify_lateness(r, "event_ms", "seq", SIZE_MS, DELAY_MS, LATENESS_MS,
+                                      buckets=_buckets(spark, base))
 
 
 def classify_late_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -163,13 +170,14 @@ def native_late_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """
     r = _with_event_ms(_readings(spark, base))
     kept = lateness.drop_closed_window_rows(r, "event_ms", "seq", SIZE_MS,
-                                            DELAY_MS + LATENESS_MS)
+                                            DELAY_MS + LATENESS_MS, buckets=_buckets(spark, base))
     return windows.window_counts(kept, ["sensor_id"], to_event_time("ts", "s"), "10 seconds")
 
 
 def recommend_watermark_delay(spark: SparkSession, base: str) -> DataFrame:
     """Smallest whole-second delays keeping 50%, 90%, 99% and 99.9% of readings on time."""
-    return lateness.recommend_delay(_readings(spark, base), "ts", "seq")
+    return lateness.recommend_delay(_readings(spark, base), "ts", "seq",
+                                    buckets=_buckets(spark, base))
 
 
 def source_progress(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Keyed state lives in RocksDB so that large state spills to local disk
     # instead of the JVM heap; its changelog keeps checkpoints incremental.
     "spark.sql.streaming.stateStore.providerClass":

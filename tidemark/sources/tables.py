@@ -108,6 +108,11 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def arrival_order(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Just the ``seq`` column of a table: enough to plan arrival-order buckets cheaply."""
+    return load_table(spark, base, name).select("seq")
+
+
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of parquet files of table ``name`` as an unbounded stream.

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import (DATETIME_TEXT, UNSIGNED_DIGITS, csv_transaction_fields,
-                                        strict_number)
+from tidemark.functions.parsing import (DATETIME_MS_TEXT, DATETIME_TEXT, SIGNED_INT_TEXT,
+                                        UNSIGNED_DIGITS, strict_number)
 
 RECORD_COLUMNS = ("partition", "offset")
 
@@ -29,9 +29,27 @@ def read_topic(spark: SparkSession, options: dict[str, str], stream: bool = True
 
 
 def decode_transactions(records: DataFrame, keep: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
-    """CSV ``account_id,amount,transaction_time`` records as typed rows with ``is_valid``."""
-    return (records.select(*keep, csv_transaction_fields("value").alias("_t"))
-            .select(*keep, "_t.*"))
+    """CSV ``account_id,amount,transaction_time`` records as typed rows with ``is_valid``.
+
+    The value is split once, the fields typed in a second projection and
+    checked in a third, so that each step is computed once per record.
+    """
+    split = records.select(*keep, F.split(F.col("value"), ",", -1).alias("__p"))
+    fields = split.select(*keep, F.size("__p").alias("__n"),
+                          *[F.get(F.col("__p"), i).alias(f"__f{i}") for i in range(3)])
+    typed = fields.select(*keep, "__n",
+                          strict_number(F.col("__f0"), "bigint", SIGNED_INT_TEXT).alias("account_id"),
+                          strict_number(F.col("__f1"), "bigint", SIGNED_INT_TEXT).alias("amount"),
+                          F.when(F.col("__f2").rlike(DATETIME_MS_TEXT),
+                                 F.try_to_timestamp(F.col("__f2"), F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
+                          .alias("transaction_time"))
+    ok = F.coalesce((F.col("__n") >= 3) & F.col("account_id").isNotNull()
+                    & F.col("amount").isNotNull() & F.col("transaction_time").isNotNull(),
+                    F.lit(False))
+    flagged = typed.withColumn("is_valid", ok)
+    return flagged.select(*keep, *[F.when(F.col("is_valid"), F.col(c)).alias(c)
+                                   for c in ("account_id", "amount", "transaction_time")],
+                          "is_valid")
 
 
 def valid_transactions(records: DataFrame, watermark: str | None = None) -> DataFrame:
