@@ -1,0 +1,40 @@
+"""Generated tables are reproducible under any partitioning and stay in their domains."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import functions as F
+
+from tests.compare import spark_rows
+from tidemark.sources import generate
+from tidemark.sources.topics import classify_payments
+
+
+def test_clicks_do_not_depend_on_partitioning(spark):
+    a = generate.generate_clicks(spark, 500)
+    b = generate.generate_clicks(spark, 500).repartition(7)
+    assert spark_rows(a) == spark_rows(b)
+    assert {r.user for r in a.select("user").distinct().collect()} <= set(generate.CLICK_USERS)
+
+
+def test_payments_decode_as_valid_messages(spark):
+    msgs = generate.generate_payments(spark, 300).select(
+        "key", "value", F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"))
+    tagged = classify_payments(msgs)
+    assert tagged.where("status != 'valid'").count() == 0
+    assert tagged.where("not phone_ok or not email_ok or rtime is null").count() == 0
+    ids = tagged.select("msg_id").distinct().count()
+    assert ids == 300
+
+
+def test_orders_domains(spark):
+    orders = generate.generate_orders(spark, 2000)
+    r = orders.agg(F.min("amount"), F.max("amount"), F.min("quantity"), F.max("quantity"),
+                   F.countDistinct("zone")).first()
+    assert float(r[0]) >= 1.0 and float(r[1]) < 1000.0
+    assert (r[2], r[3]) == (1, 10)
+    assert r[4] == generate.ORDER_ZONES
+    assert all(re.fullmatch(r"\d+ EUR", s.salary) for s in orders.select("salary").distinct().collect())
