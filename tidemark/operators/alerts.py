@@ -22,7 +22,8 @@ def small_then_large(df: DataFrame, key: str = "account_id", ts: str = "ts", seq
 
     "Directly" is in arrival order (``seq``, then ``tie``); the gap between
     their ``ts`` must be under ``within_s`` seconds (a negative gap counts).
-    Any row clears the pending small row, so a repeated large row alerts once.
+    Any row clears the pending small row, so a repeated large row alerts once
+    (its copy follows a large row) and ``(key, large_seq)`` is unique.
     Output: ``key, small_seq, small_ts, large_seq, large_ts, large_amount``.
     """
     prev = previous_row(df.select(key, ts, seq, amount, *tie), [key], [seq, *tie],
@@ -33,8 +34,7 @@ def small_then_large(df: DataFrame, key: str = "account_id", ts: str = "ts", seq
     return (prev.where(hit)
             .select(F.col(key), F.col(f"__prev.{seq}").alias("small_seq"),
                     F.col(f"__prev.{ts}").alias("small_ts"), F.col(seq).alias("large_seq"),
-                    F.col(ts).alias("large_ts"), F.col(amount).alias("large_amount"))
-            .dropDuplicates([key, "large_seq"]))
+                    F.col(ts).alias("large_ts"), F.col(amount).alias("large_amount")))
 
 
 def key_deadlines(df: DataFrame, key: str, event_ms: str, seq: str, deadline_ms: int,

@@ -17,31 +17,33 @@ def source_progress(df: DataFrame, source: str, event_ms: str, arrival_ts: str,
     has been silent for more than ``idle_after_s``.  The combined watermark is
     the minimum over feeds that are not idle.
 
-    Rows are first reduced per ``(feed, step)`` map-side; everything after
-    works on that small table.
+    Rows are reduced once per ``(feed, hour)`` map-side; running values,
+    the check-time grid and the active minimum are windows over that small
+    table, so the input is scanned once.
     """
-    step = F.expr(f"INTERVAL {every}")
-    step_of_row = F.date_trunc("hour", F.col(arrival_ts)) + step if every == "1 hour" else None
-    if step_of_row is None:
+    if every != "1 hour":
         raise ValueError("only hourly check times are supported")
-    per_step = (df.groupBy(F.col(source).alias("feed"), step_of_row.alias("as_of"))
+    step = F.expr("INTERVAL 1 HOUR")
+    # The first check time at which a row counts: the next whole hour after it arrived.
+    first_check = F.date_trunc("hour", F.col(arrival_ts)) + step
+    per_step = (df.groupBy(F.col(source).alias("feed"), first_check.alias("as_of"))
                 .agg(F.max(arrival_ts).alias("__arr"), F.max(event_ms).alias("__evt")))
-    span = df.agg(F.max(arrival_ts).alias("hi"))
-    last_check = span.select(
-        F.when(F.col("hi") == F.date_trunc("hour", F.col("hi")), F.col("hi"))
-        .otherwise(F.date_trunc("hour", F.col("hi")) + step).alias("last")).scalar()
-    grid = (per_step.groupBy("feed").agg(F.min("as_of").alias("first"))
-            .select("feed", F.explode(F.sequence(F.col("first"), last_check, step)).alias("as_of")))
-    w = (Window.partitionBy("feed").orderBy("as_of")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    filled = (grid.join(per_step, ["feed", "as_of"], "left")
-              .select("feed", "as_of",
-                      F.max("__arr").over(w).alias("last_arrival"),
-                      (F.max("__evt").over(w) - 1).alias("feed_watermark_ms")))
-    flagged = filled.withColumn(
+    by_feed = Window.partitionBy("feed").orderBy("as_of")
+    so_far = by_feed.rowsBetween(Window.unboundedPreceding, 0)
+    newest = F.max("__arr").over(Window.partitionBy())
+    last_check = F.when(newest == F.date_trunc("hour", newest), newest) \
+        .otherwise(F.date_trunc("hour", newest) + step)
+    spans = per_step.select(
+        "feed", "as_of",
+        F.max("__arr").over(so_far).alias("last_arrival"),
+        (F.max("__evt").over(so_far) - 1).alias("feed_watermark_ms"),
+        F.coalesce(F.lead("as_of").over(by_feed) - step, last_check).alias("__until"))
+    hourly = spans.select(
+        "feed", F.explode(F.sequence("as_of", "__until", step)).alias("as_of"),
+        "last_arrival", "feed_watermark_ms")
+    flagged = hourly.withColumn(
         "idle", (F.unix_micros("as_of") - F.unix_micros("last_arrival")) > idle_after_s * 1_000_000)
-    active_min = (flagged.where(~F.col("idle"))
-                  .groupBy("as_of").agg(F.min("feed_watermark_ms").alias("min_active_watermark_ms")))
-    return (flagged.join(active_min, ["as_of"], "left")
-            .select("as_of", "feed", "last_arrival", "feed_watermark_ms", "idle",
-                    "min_active_watermark_ms"))
+    active_min = F.min(F.when(~F.col("idle"), F.col("feed_watermark_ms"))) \
+        .over(Window.partitionBy("as_of"))
+    return flagged.select("as_of", "feed", "last_arrival", "feed_watermark_ms", "idle",
+                          active_min.alias("min_active_watermark_ms"))
