@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _python_partitions(df: DataFrame) -> int:
+    """Partitions for a Python stage: the configured shuffle width, kept as is.
+
+    Adaptive execution sizes partitions by bytes, which undercounts the CPU a
+    Python function spends per row; an explicit count keeps every core busy.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_column(df: DataFrame, col: str, fn: Callable[[pd.Series], pd.Series],
                return_type: str | T.DataType, out: str | None = None) -> DataFrame:
     """Apply a vectorized one-in, one-out function to ``col`` (replacing it, or as ``out``)."""
@@ -57,15 +66,16 @@ def window_fold(df: DataFrame, keys: list[str], ts: str | Column, size: str, seq
 
 
 def window_apply(df: DataFrame, keys: list[str], ts: str | Column, size: str,
-                 fn: Callable[[tuple, pd.DataFrame], Iterable[tuple]],
+                 fn: Callable[[tuple, dict[str, np.ndarray]], Iterable[tuple]],
                  schema: str | T.StructType, order: str | None = None) -> DataFrame:
     """Call ``fn(key, rows)`` once per keyed window with all its rows; it returns output rows.
 
-    ``key`` is the tuple ``(*keys, window_start, window_end)`` and ``rows`` a
-    pandas DataFrame of the window's rows (sorted by ``order`` when given);
-    ``fn`` returns an iterable of tuples in ``schema`` order.  Rows are
-    hash-partitioned by window and sorted, then scanned in Arrow batches, so
-    many windows share one Python call and a window must only fit in a
+    ``key`` is the tuple ``(*keys, window_start, window_end)``; ``rows`` maps
+    each column name to a numpy array of the window's values (sorted by
+    ``order`` when given).  ``fn`` returns an iterable of tuples in
+    ``schema`` order.  Rows are hash-partitioned by window and sorted, then
+    scanned in Arrow batches: many windows share one Python call, each
+    window's columns are zero-copy slices, and a window must only fit in a
     task's memory.
     """
     t = F.col(ts) if isinstance(ts, str) else ts
@@ -75,7 +85,7 @@ def window_apply(df: DataFrame, keys: list[str], ts: str | Column, size: str,
     framed = (df.withColumn("__w", F.window(t, size))
               .withColumn("window_start", F.col("__w.start"))
               .withColumn("window_end", F.col("__w.end")).drop("__w"))
-    arranged = (framed.repartition(*[F.col(g) for g in group])
+    arranged = (framed.repartition(_python_partitions(df), *[F.col(g) for g in group])
                 .sortWithinPartitions(*group, *([order] if order else [])))
 
     def bounds(batch: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
@@ -86,11 +96,11 @@ def window_apply(df: DataFrame, keys: list[str], ts: str | Column, size: str,
             change[1:] |= a[1:] != a[:-1]
         return arrays, np.append(np.flatnonzero(change), len(batch))
 
-    def call(batch: pd.DataFrame, arrays: list[np.ndarray], start: int, stop: int,
+    def call(columns: dict[str, np.ndarray], arrays: list[np.ndarray], start: int, stop: int,
              out: list) -> None:
-        key = tuple(pd.Timestamp(a[start]) if np.issubdtype(a.dtype, np.datetime64) else a[start]
-                    for a in arrays)
-        out.extend(fn(key, batch.iloc[start:stop]))
+        key = tuple(a[start].astype("datetime64[us]").item()
+                    if np.issubdtype(a.dtype, np.datetime64) else a[start] for a in arrays)
+        out.extend(fn(key, {c: v[start:stop] for c, v in columns.items()}))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = None
@@ -100,16 +110,17 @@ def window_apply(df: DataFrame, keys: list[str], ts: str | Column, size: str,
             if not len(batch):
                 continue
             arrays, cuts = bounds(batch)
+            columns = {c: batch[c].to_numpy() for c in batch.columns}
             out: list = []
             for i in range(len(cuts) - 2):
-                call(batch, arrays, cuts[i], cuts[i + 1], out)
+                call(columns, arrays, cuts[i], cuts[i + 1], out)
             pending = batch.iloc[cuts[-2]:].reset_index(drop=True)
             if out:
                 yield pd.DataFrame.from_records(out, columns=names)
         if pending is not None and len(pending):
             arrays, cuts = bounds(pending)
             out = []
-            call(pending, arrays, 0, len(pending), out)
+            call({c: pending[c].to_numpy() for c in pending.columns}, arrays, 0, len(pending), out)
             yield pd.DataFrame.from_records(out, columns=names)
 
     return arranged.mapInPandas(run, struct)
@@ -128,7 +139,8 @@ def keyed_process(df: DataFrame, keys: list[str], seq: str, processor_factory: C
     """
     df.sparkSession.streams  # starts the state store coordinator the operator needs
     if not df.isStreaming:
-        df = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, seq)
+        df = (df.repartition(_python_partitions(df), *[F.col(k) for k in keys])
+              .sortWithinPartitions(*keys, seq))
     return df.groupBy(*keys).transformWithStateInPandas(
         statefulProcessor=processor_factory(), outputStructType=output_schema,
         outputMode="Append", timeMode=time_mode)

@@ -6,6 +6,7 @@ its tests compare against.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,9 @@ def window_fold(spark: SparkSession, base: str) -> DataFrame:
                          "result.last_ts")
 
 
-def _window_summary(key: tuple, rows: pd.DataFrame) -> list[tuple]:
-    return [(key[0], key[1], key[2], len(rows), int(rows["vc"].max()),
-             int(rows["seq"].iloc[0]))]
+def _window_summary(key: tuple, rows: dict[str, np.ndarray]) -> list[tuple]:
+    return [(key[0], key[1], key[2], len(rows["seq"]), int(rows["vc"].max()),
+             int(rows["seq"][0]))]
 
 
 def window_apply(spark: SparkSession, base: str) -> DataFrame:
