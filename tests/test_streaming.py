@@ -94,3 +94,45 @@ def test_fraud_alerts_reach_both_sinks_once(spark, data_root, scratch):
             3, scratch)
     alerts = spark.read.parquet(table_path).drop("batch_id")
     assert spark_rows(alerts) == spark_rows(card_jobs.fraud_alert_job(spark, base))
+
+
+def test_deadline_timers_fire_once_across_restarts(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    feed = load_table(spark, base, "sensor_feed")
+    out = os.path.join(scratch, "fired")
+    job = jobs.DeadlineTimerJob(out, os.path.join(scratch, "state"))
+    _replay(spark, feed, "sensor_feed", lambda s, c: job.start(s, c, available_now=True), 3, scratch)
+    fired = spark.read.parquet(out).drop("batch_id")
+    assert spark_rows(fired) == spark_rows(sensor_jobs.sensor_deadline_timer_job(spark, base))
+
+
+def test_payment_dedupe_stream_matches_table(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    records = load_table(spark, base, "pay_topic").withColumn(
+        "seq", F.unix_micros("timestamp") * 16 + F.col("partition"))
+    job = jobs.PaymentDedupeJob(os.path.join(scratch, "dedupe"))
+    src, ckpt = os.path.join(scratch, "src"), os.path.join(scratch, "ckpt")
+    last = None
+    for part in seq_slices(records, 3):
+        land(part.drop("seq"), src)
+        query = job.start(_stream(spark, src, "pay_topic"), ckpt, available_now=True)
+        query.awaitTermination(600)
+        assert query.exception() is None
+        last = query.lastProgress["batchId"] if query.lastProgress else last
+    final = spark.read.parquet(job.version_path(last))
+    assert spark_rows(final) == spark_rows(topic_jobs.dedupe_payment_messages(spark, base))
+
+
+def test_quarantine_split_write(spark, data_root, scratch):
+    from tidemark.functions.parsing import parse_readings
+    from tidemark.sources.sinks import write_with_quarantine
+
+    base = f"{data_root}/odd"
+    feed = load_table(spark, base, "sensor_feed")
+    parsed = parse_readings(feed, keep=("seq", "line"))
+    write_with_quarantine(parsed, os.path.join(scratch, "ok"), os.path.join(scratch, "bad"),
+                          ["seq", "line"])
+    ok = spark.read.parquet(os.path.join(scratch, "ok")).count()
+    bad = spark.read.parquet(os.path.join(scratch, "bad"))
+    assert ok + bad.count() == feed.count()
+    assert spark_rows(bad) == spark_rows(sensor_jobs.quarantine_sensor_lines(spark, base))

@@ -32,6 +32,22 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def write_with_quarantine(parsed: DataFrame, main_path: str, quarantine_path: str,
+                          quarantine_cols: list[str], valid: str = "is_valid",
+                          mode: str = "overwrite") -> None:
+    """Write valid rows to ``main_path`` and the rejects (``quarantine_cols``) to ``quarantine_path``.
+
+    The parsed rows are persisted while both outputs are written, so the
+    input is read and parsed once.
+    """
+    parsed.persist()
+    try:
+        parsed.where(F.col(valid)).drop(valid).write.mode(mode).parquet(main_path)
+        parsed.where(~F.col(valid)).select(*quarantine_cols).write.mode(mode).parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
+
+
 def fan_out(batch: DataFrame, batch_id: int, sinks: list[Callable[[DataFrame, int], None]]) -> None:
     """Write one micro-batch to several sinks, computing it once.
 

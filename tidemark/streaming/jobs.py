@@ -21,7 +21,7 @@ from tidemark.operators import lateness
 from tidemark.operators.alerts import alert_every_row
 from tidemark.operators.processors import CountAverageProcessor
 from tidemark.sources import sinks
-from tidemark.sources.topics import valid_transactions
+from tidemark.sources.topics import dedupe_payments, valid_payments, valid_transactions
 from tidemark.operators.windows import hourly_spend
 
 
@@ -276,18 +276,16 @@ class LateWindowJob:
 
 # --- hourly spend upserted into a keyed table ------------------------------------
 
-class SpendReportJob:
-    """Hourly spend per account from CSV transaction records, upserted into a keyed table.
+class KeyedUpsert:
+    """A keyed table kept as versions: version ``N`` is version ``N-1`` with batch ``N``'s rows
+    replacing those of the same key (the seed table stands before version 0).
 
-    A streaming aggregation keeps the running sum per ``(account_id,
-    log_ts)``; update mode hands each batch the keys whose sums changed, and
-    the batch writes a new version of the table in which those keys replace
-    the old rows.  Version ``N`` is built from version ``N-1`` (or the seed
-    table), so a retried batch rebuilds the same version.
+    Building each version from the previous one makes a retried batch
+    rebuild the same version, so restarts neither lose nor double-count.
     """
 
-    def __init__(self, table_root: str, seed: DataFrame | None = None):
-        self.table_root, self.seed = table_root, seed
+    def __init__(self, table_root: str, keys: list[str], schema: str, seed: DataFrame | None = None):
+        self.table_root, self.keys, self.schema, self.seed = table_root, keys, schema, seed
 
     def version_path(self, batch_id: int) -> str:
         return _folder(self.table_root, f"version={batch_id}")
@@ -295,15 +293,97 @@ class SpendReportJob:
     def process(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         if batch_id == 0:
-            current = self.seed if self.seed is not None else spark.createDataFrame(
-                [], "account_id long, log_ts timestamp, amount long")
+            current = self.seed if self.seed is not None else spark.createDataFrame([], self.schema)
         else:
             current = spark.read.parquet(self.version_path(batch_id - 1))
-        sinks.merge_by_key(current, updates, ["account_id", "log_ts"]) \
+        sinks.merge_by_key(current, updates, self.keys) \
             .write.mode("overwrite").parquet(self.version_path(batch_id))
 
+
+class SpendReportJob(KeyedUpsert):
+    """Hourly spend per account from CSV transaction records, upserted into a keyed table.
+
+    A streaming aggregation keeps the running sum per ``(account_id,
+    log_ts)``; update mode hands each batch the keys whose sums changed, and
+    those replace the old rows in the next table version.  Late records still
+    count: the 5 s watermark on ``transaction_time`` is declared, but the
+    grouping key is the hour, so no record is dropped for being late.
+    """
+
+    def __init__(self, table_root: str, seed: DataFrame | None = None):
+        super().__init__(table_root, ["account_id", "log_ts"],
+                         "account_id long, log_ts timestamp, amount long", seed)
+
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         sums = hourly_spend(valid_transactions(records, watermark="5 seconds"))
         writer = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                   .foreachBatch(self.process))
         return _trigger(writer, available_now).start()
+
+
+class PaymentDedupeJob(KeyedUpsert):
+    """One row per payment ``msg_id`` (first delivery and delivery count), kept as a keyed table.
+
+    The seen ids live in the streaming aggregation's state, so a restart
+    resumes with them; update mode upserts the ids a batch touched.
+    """
+
+    def __init__(self, table_root: str):
+        super().__init__(table_root, ["msg_id"],
+                         "msg_id long, partition int, offset long, uid string, deliveries long")
+
+    def start(self, records: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        writer = (dedupe_payments(valid_payments(records)).writeStream.outputMode("update")
+                  .option("checkpointLocation", checkpoint).foreachBatch(self.process))
+        return _trigger(writer, available_now).start()
+
+
+class DeadlineTimerJob:
+    """Per-key absolute deadline timers on a stream of sensor lines, each fired once.
+
+    Progress tables versioned by batch id hold the newest event time and,
+    per key, its first ``seq`` and whether its timer fired.  After each
+    batch, every registered, unfired key whose deadline is at or below the
+    watermark (newest event time minus ``delay_ms`` minus 1 ms) fires into
+    the batch's output folder.  A retried batch rebuilds the same version, so
+    no deadline fires twice across restarts.
+    """
+
+    def __init__(self, out_root: str, state_root: str, deadline_ms: int = 5000,
+                 delay_ms: int = 2000):
+        self.out_root, self.state_root = out_root, state_root
+        self.deadline_ms, self.delay_ms = deadline_ms, delay_ms
+
+    def process(self, lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        readings = (parse_readings(lines, keep=("seq",), on_error="drop")
+                    .select("seq", "sensor_id", (F.col("ts") * 1000).alias("event_ms")))
+        empty = spark.createDataFrame([], "sensor_id string, first_seq long, fired boolean")
+        newest_before, timers = None, empty
+        if batch_id > 0:
+            prev = _folder(self.state_root, f"batch_id={batch_id - 1}")
+            newest_before = spark.read.parquet(_folder(prev, "progress")).first()["max_event_ms"]
+            timers = spark.read.parquet(_folder(prev, "timers"))
+        batch_max = readings.agg(F.max("event_ms")).first()[0]
+        newest = max([v for v in (newest_before, batch_max) if v is not None], default=None)
+        registered = (timers.unionByName(readings.groupBy("sensor_id")
+                                         .agg(F.min("seq").alias("first_seq"))
+                                         .withColumn("fired", F.lit(False)))
+                      .groupBy("sensor_id").agg(F.min("first_seq").alias("first_seq"),
+                                                F.max("fired").alias("fired")))
+        due = F.lit(newest is not None and self.deadline_ms <= (newest or 0) - self.delay_ms - 1)
+        state = _folder(self.state_root, f"batch_id={batch_id}")
+        version = registered.withColumn("fire_now", due & ~F.col("fired"))
+        version.write.mode("overwrite").parquet(_folder(state, "staged"))
+        staged = spark.read.parquet(_folder(state, "staged"))
+        (staged.where("fire_now")
+         .select("sensor_id", F.lit(self.deadline_ms).cast("bigint").alias("deadline_ms"), "first_seq")
+         .write.mode("overwrite").parquet(_folder(self.out_root, f"batch_id={batch_id}")))
+        (staged.select("sensor_id", "first_seq", (F.col("fired") | F.col("fire_now")).alias("fired"))
+         .write.mode("overwrite").parquet(_folder(state, "timers")))
+        spark.createDataFrame([(newest,)], "max_event_ms long").write.mode("overwrite") \
+            .parquet(_folder(state, "progress"))
+
+    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
+        return _trigger(writer, available_now).start()
