@@ -136,3 +136,20 @@ def test_quarantine_split_write(spark, data_root, scratch):
     bad = spark.read.parquet(os.path.join(scratch, "bad"))
     assert ok + bad.count() == feed.count()
     assert spark_rows(bad) == spark_rows(sensor_jobs.quarantine_sensor_lines(spark, base))
+
+
+def test_window_top_n_stream_matches_table_when_delay_covers_disorder(spark, data_root, scratch):
+    from tidemark.plans import click_jobs
+
+    base = f"{data_root}/sf0.01"
+    clicks = load_table(spark, base, "click_log")
+    sink = os.path.join(scratch, "top")
+    _replay(spark, clicks, "click_log",
+            lambda s, c: jobs.start_window_top_n(s, sink, c, size="1 hour", delay="7 hours",
+                                                 available_now=True), 3, scratch)
+    streamed = spark.read.parquet(sink)
+    newest = clicks.agg(F.max("timestamps")).first()[0]
+    closed = F.unix_millis("window_end") <= newest - 7 * 3600 * 1000
+    table = click_jobs.hourly_top_urls(spark, base).where(closed)
+    assert streamed.count() > 0
+    assert spark_rows(streamed) == spark_rows(table)

@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def query_views(spark, tables: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Register each DataFrame as a temporary view under its name and run ``sql`` over them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def preview(df: DataFrame, label: str | None = None, n: int = 20) -> None:
     """Print the first ``n`` rows; never collects the whole result."""
     if label:

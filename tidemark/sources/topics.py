@@ -28,6 +28,27 @@ def read_topic(spark: SparkSession, options: dict[str, str], stream: bool = True
                 "partition", "offset", "timestamp", "timestampType")
 
 
+def read_csv_topic(spark: SparkSession, options: dict[str, str], watermark: str = "5 seconds") -> DataFrame:
+    """Transactions from a CSV topic read from the earliest offset, typed, with a watermark."""
+    return valid_transactions(read_topic(spark, options, stream=True), watermark=watermark)
+
+
+def write_keyed_messages(messages: DataFrame, options: dict[str, str],
+                         checkpoint: str | None = None):
+    """Publish ``key, value`` string messages to a Kafka topic with ``acks=all``.
+
+    A table is written once; a stream is started with ``checkpoint`` and
+    returned.  Kafka's producer batches and reuses connections per task.
+    """
+    opts = {"kafka.acks": "all", **options}
+    cols = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    if cols.isStreaming:
+        return (cols.writeStream.format("kafka").options(**opts)
+                .option("checkpointLocation", checkpoint).start())
+    cols.write.format("kafka").options(**opts).save()
+    return None
+
+
 def decode_transactions(records: DataFrame, keep: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
     """CSV ``account_id,amount,transaction_time`` records as typed rows with ``is_valid``.
 

@@ -20,6 +20,7 @@ from tidemark.functions.text import space_tokens
 from tidemark.operators import lateness
 from tidemark.operators.alerts import alert_every_row
 from tidemark.operators.processors import CountAverageProcessor
+from tidemark.operators.ranking import top_n_by_window_stream
 from tidemark.sources import sinks
 from tidemark.sources.topics import dedupe_payments, valid_payments, valid_transactions
 from tidemark.operators.windows import hourly_spend
@@ -38,6 +39,36 @@ def _trigger(writer, available_now: bool, interval: str | None = None):
     return writer
 
 
+# --- watermarks -------------------------------------------------------------------
+
+def ordered_watermark(df: DataFrame, ts: str) -> DataFrame:
+    """Event time that never goes back: a window closes as soon as a row reaches its end."""
+    return df.withWatermark(ts, "0 seconds")
+
+
+def bounded_watermark(df: DataFrame, ts: str, delay: str) -> DataFrame:
+    """Event time that may be ``delay`` out of order before windows close."""
+    return df.withWatermark(ts, delay)
+
+
+# --- top-N per event-time window -----------------------------------------------------
+
+def start_window_top_n(clicks: DataFrame, sink_path: str, checkpoint: str, size: str = "10 seconds",
+                       delay: str = "0 seconds", n: int = 2,
+                       available_now: bool = False) -> StreamingQuery:
+    """The ``n`` most-clicked URLs per window of click time, written once each window closes.
+
+    Two chained aggregations in append mode: counts per ``(window, url)``,
+    then the first ``n`` of ``(-count, url)`` per window.
+    """
+    timed = bounded_watermark(clicks.withColumn("event_ts", F.timestamp_millis("timestamps")),
+                              "event_ts", delay)
+    top = top_n_by_window_stream(timed, "event_ts", "url", size, n)
+    writer = (top.writeStream.outputMode("append").format("parquet").option("path", sink_path)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
 # --- processing-time word counts -------------------------------------------------
 
 def start_window_word_count(lines: DataFrame, sink_path: str, checkpoint: str,
