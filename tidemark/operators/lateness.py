@@ -79,25 +79,32 @@ def window_revisions(classified: DataFrame, keys: list[str], seq: str, size_ms:
 
     Revision 0 counts the window's on-time rows and exists only when it has
     one; the k-th accepted late row of the window (by ``seq``) gives revision
-    k, counting the on-time rows plus the first k late ones.
+    k, counting the on-time rows plus the first k late ones.  One windowed
+    pass over each window's counted rows yields every revision, so the input
+    is read once; a window's rows are bounded by its length.
     """
     win = [*keys, "window_start_ms"]
     counted = classified.where(F.col("class") != TOO_LATE)
-    on_time = (counted.where(F.col("class") == ON_TIME).groupBy(*win)
-               .agg(F.count(F.lit(1)).alias("__on")))
-    late = (counted.where(F.col("class") == LATE_ACCEPTED)
-            .select(*win, seq)
-            .withColumn("revision", F.row_number().over(Window.partitionBy(*win).orderBy(seq))))
-    first = on_time.select(*win, F.lit(0).alias("revision"), F.col("__on").alias("row_count"))
-    again = (late.join(on_time, win, "left")
-             .select(*win, "revision",
-                     (F.coalesce(F.col("__on"), F.lit(0)) + F.col("revision")).alias("row_count")))
-    return (first.unionByName(again)
+    whole = Window.partitionBy(*win)
+    ordered = whole.orderBy(seq)
+    is_late = F.col("class") == LATE_ACCEPTED
+    on_time = F.count_if(F.col("class") == ON_TIME).over(whole)
+    late_so_far = F.sum(is_late.cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    marked = counted.select(*win, is_late.alias("__late"), on_time.alias("__on"),
+                            late_so_far.alias("__k"), F.row_number().over(ordered).alias("__rn"))
+    revision = F.struct(F.lit(0).alias("revision"), F.col("__on").alias("row_count"))
+    late_rev = F.struct(F.col("__k").alias("revision"),
+                        (F.col("__on") + F.col("__k")).alias("row_count"))
+    none = F.array().cast("array<struct<revision:int,row_count:bigint>>")
+    emitted = F.concat(
+        F.when((F.col("__rn") == 1) & (F.col("__on") > 0), F.array(revision)).otherwise(none),
+        F.when(F.col("__late"), F.array(late_rev)).otherwise(none))
+    return (marked.select(*win, F.explode(emitted).alias("r"))
             .select(*keys,
                     F.timestamp_millis("window_start_ms").alias("window_start"),
                     F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
-                    F.col("revision").cast("int").alias("revision"),
-                    F.col("row_count").cast("bigint").alias("row_count")))
+                    F.col("r.revision").cast("int").alias("revision"),
+                    F.col("r.row_count").cast("bigint").alias("row_count")))
 
 
 def audit_disorder(df: DataFrame, event_ms: str, seq: str, delay_ms: int,
