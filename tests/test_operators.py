@@ -213,7 +213,7 @@ def _java_hash(text: str) -> int:
     return h & 0x7FFFFFFF
 
 
-def test_string_hash_matches_the_reference_values(spark):
+def test_string_hash_known_values(spark):
     words = ["hello", "\U0001F600", "polygenelubricants", "", "tavio_88 ", "Ünïcødé", None]
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = [r.h for r in df.select(string_hash31("w").bitwiseAND(0x7FFFFFFF).alias("h")).collect()]

@@ -153,3 +153,24 @@ def test_window_top_n_stream_matches_table_when_delay_covers_disorder(spark, dat
     table = click_jobs.hourly_top_urls(spark, base).where(closed)
     assert streamed.count() > 0
     assert spark_rows(streamed) == spark_rows(table)
+
+
+def test_window_operators_run_on_streams(spark, data_root, scratch):
+    from tidemark.functions.parsing import valid_readings
+    from tidemark.operators import windows
+
+    base = f"{data_root}/sf0.01"
+    feed = load_table(spark, base, "sensor_feed")
+    sink = os.path.join(scratch, "sums")
+
+    def start(stream, ckpt):
+        readings = jobs.ordered_watermark(valid_readings(stream, extra=("arrival_ts",)),
+                                          "arrival_ts")
+        result = windows.window_sum(readings, ["sensor_id"], "arrival_ts", "10 seconds", "vc",
+                                    with_count=True)
+        return jobs.start_append(result, sink, ckpt, available_now=True)
+
+    _replay(spark, feed, "sensor_feed", start, 3, scratch)
+    newest = feed.agg(F.max("arrival_ts")).first()[0]
+    table = sensor_jobs.window_sum_report_job(spark, base).where(F.col("window_end") <= newest)
+    assert spark_rows(spark.read.parquet(sink)) == spark_rows(table)

@@ -51,6 +51,18 @@ def bounded_watermark(df: DataFrame, ts: str, delay: str) -> DataFrame:
     return df.withWatermark(ts, delay)
 
 
+def start_append(result: DataFrame, sink_path: str, checkpoint: str,
+                 available_now: bool = False) -> StreamingQuery:
+    """Write a windowed streaming result to parquet, each window once it has closed.
+
+    The window operators in ``tidemark.operators.windows`` take streams as
+    they take tables; give their input a watermark first.
+    """
+    writer = (result.writeStream.outputMode("append").format("parquet")
+              .option("path", sink_path).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
 # --- top-N per event-time window -----------------------------------------------------
 
 def start_window_top_n(clicks: DataFrame, sink_path: str, checkpoint: str, size: str = "10 seconds",
