@@ -174,3 +174,17 @@ def test_window_operators_run_on_streams(spark, data_root, scratch):
     newest = feed.agg(F.max("arrival_ts")).first()[0]
     table = sensor_jobs.window_sum_report_job(spark, base).where(F.col("window_end") <= newest)
     assert spark_rows(spark.read.parquet(sink)) == spark_rows(table)
+
+
+def test_jobs_start_by_name(spark, data_root, scratch):
+    from tidemark.streaming.run import start_job
+
+    base = f"{data_root}/odd"
+    src = os.path.join(scratch, "src")
+    land(load_table(spark, base, "keyed_values"), src)
+    out = os.path.join(scratch, "avg")
+    query = start_job(spark, "count_window_average", src, out, os.path.join(scratch, "ck"),
+                      available_now=True)
+    query.awaitTermination(600)
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(
+        number_jobs.count_window_average(spark, base))

@@ -21,6 +21,7 @@ from tidemark.operators import lateness
 from tidemark.operators.alerts import alert_every_row
 from tidemark.operators.processors import CountAverageProcessor
 from tidemark.operators.ranking import top_n_by_window_stream
+from tidemark.session import checkpoint_root
 from tidemark.sources import sinks
 from tidemark.sources.topics import dedupe_payments, valid_payments, valid_transactions
 from tidemark.operators.windows import hourly_spend
@@ -227,19 +228,21 @@ class LateWindowJob:
 
     Spark's own watermark drops late rows before any operator sees them, so
     this job keeps its progress in small tables of its own, one version per
-    batch id under ``state_root``: the newest event time seen, and the open
+    batch id under ``state_root`` (by default a folder under the session's
+    ``spark.checkpoint.dir``): the newest event time seen, and the open
     windows' on-time and late counts.  Each batch is classified against the
     newest event time of earlier batches (and of earlier rows of the batch),
     exactly as the table operator does.  Outputs per batch id: ``windows``
     (revisions), ``too_late`` (side output) and ``rejected`` (malformed lines).
     """
 
-    def __init__(self, out_root: str, state_root: str, size_ms: int = 10_000,
+    def __init__(self, out_root: str, state_root: str | None = None, size_ms: int = 10_000,
                  delay_ms: int = 3_000, lateness_ms: int = 2_000):
-        self.out_root, self.state_root = out_root, state_root
+        self.out_root, self._state_root = out_root, state_root
         self.size_ms, self.delay_ms, self.lateness_ms = size_ms, delay_ms, lateness_ms
 
     def _read_state(self, spark: SparkSession, batch_id: int) -> tuple[int | None, DataFrame | None]:
+        self.state_root = self._state_root or _folder(checkpoint_root(spark), "late-window-state")
         if batch_id == 0:
             return None, None
         prev = _folder(self.state_root, f"batch_id={batch_id - 1}")
@@ -392,13 +395,14 @@ class DeadlineTimerJob:
     no deadline fires twice across restarts.
     """
 
-    def __init__(self, out_root: str, state_root: str, deadline_ms: int = 5000,
+    def __init__(self, out_root: str, state_root: str | None = None, deadline_ms: int = 5000,
                  delay_ms: int = 2000):
-        self.out_root, self.state_root = out_root, state_root
+        self.out_root, self._state_root = out_root, state_root
         self.deadline_ms, self.delay_ms = deadline_ms, delay_ms
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
+        self.state_root = self._state_root or _folder(checkpoint_root(spark), "deadline-timer-state")
         readings = (parse_readings(lines, keep=("seq",), on_error="drop")
                     .select("seq", "sensor_id", (F.col("ts") * 1000).alias("event_ms")))
         empty = spark.createDataFrame([], "sensor_id string, first_seq long, fired boolean")
