@@ -26,10 +26,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows aimed at per seq bucket, buckets per core at least, and at most.
+# Rows aimed at per seq bucket, buckets per core at least, and at most.  The
+# cap keeps the bucket bounds (shipped with every task) near 2 MB; beyond
+# 2^38 rows buckets simply grow past the target, and a task sorts and spills
+# them as it would any large partition.
 TARGET_BUCKET_ROWS = 1 << 20
 MIN_BUCKETS_PER_CORE = 4
-MAX_BUCKETS = 1 << 20
+MAX_BUCKETS = 1 << 18
+# Accuracy of the quantile sketch: its memory per task grows with this, and
+# a coarser sketch only makes bucket sizes less even, never results wrong.
+MAX_SKETCH_ACCURACY = 200_000
 
 _B = "__seq_bucket"
 
@@ -63,8 +69,9 @@ def plan_seq_buckets(df: DataFrame, seq: str, target_rows: int = TARGET_BUCKET_R
     cuts = row["q"]
     wanted = min(MAX_BUCKETS, math.ceil(n / target_rows))
     if wanted > floor_count:
+        accuracy = min(MAX_SKETCH_ACCURACY, max(10_000, 10 * wanted))
         cuts = df.agg(F.percentile_approx(F.col(seq), quantiles(wanted),
-                                          max(10_000, 10 * wanted)).alias("q")).first()["q"]
+                                          accuracy).alias("q")).first()["q"]
     return SeqBuckets(tuple(sorted({float(c) for c in cuts})))
 
 
