@@ -15,10 +15,21 @@ def filter_rows(df: DataFrame, predicate: str | Column, columns: list[str] | Non
 def rank_in_group(df: DataFrame, group: str, value: str, out: str = "rank") -> DataFrame:
     """Descending rank of ``value`` within ``group``; ties share a rank and leave a gap.
 
-    Nulls rank after every non-null value of the group.
+    Nulls rank after every non-null value of the group.  The rank is 1 plus
+    the number of rows of the group with a strictly higher value, so it is
+    computed from per-``(group, value)`` counts (a map-side combined
+    aggregate) and joined back, instead of sorting each group in one task: a
+    group holding a third of all rows costs no more than any other.
     """
-    w = Window.partitionBy(group).orderBy(F.col(value).desc_nulls_last())
-    return df.withColumn(out, F.rank().over(w))
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
+    higher = Window.partitionBy(group).orderBy(F.col(value).desc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(F.col(group).alias("__g"), F.col(value).alias("__v"),
+                          (F.coalesce(F.sum("__n").over(higher), F.lit(0)) + 1)
+                          .cast("int").alias(out))
+    joined = df.join(ranks, (df[group] == ranks["__g"]) & df[value].eqNullSafe(ranks["__v"]),
+                     "inner")
+    return joined.drop("__g", "__v")
 
 
 def top_in_group(df: DataFrame, group: str, value: str, k: int = 1) -> DataFrame:

@@ -35,11 +35,19 @@ def class_max_join_by_value(spark: SparkSession, base: str) -> DataFrame:
         .select("name", "class", "max")
 
 
-# Rank within class by score, highest first; null scores last.
+# Rank within class by score, highest first, null scores last: 1 plus the rows
+# of the class with a strictly higher score, from per-(class, score) counts.
 SCORE_RANK_SQL = """
-SELECT name, class, score,
-       RANK() OVER (PARTITION BY class ORDER BY score DESC NULLS LAST) AS rank
-FROM class_scores
+WITH counts AS (
+    SELECT class, score, count(*) AS n FROM class_scores GROUP BY class, score
+), ranks AS (
+    SELECT class, score,
+           1 + COALESCE(SUM(n) OVER (PARTITION BY class ORDER BY score DESC NULLS LAST
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rank
+    FROM counts
+)
+SELECT s.name, s.class, s.score, CAST(r.rank AS INT) AS rank
+FROM class_scores s JOIN ranks r ON s.class = r.class AND s.score <=> r.score
 """
 
 
