@@ -188,3 +188,49 @@ def test_jobs_start_by_name(spark, data_root, scratch):
     query.awaitTermination(600)
     assert spark_rows(spark.read.parquet(out)) == spark_rows(
         number_jobs.count_window_average(spark, base))
+
+
+def test_published_alert_messages_and_table_agree(spark, data_root, scratch):
+    import json
+
+    from tidemark.sources import sinks
+
+    base = f"{data_root}/sf0.01"
+    txns = load_table(spark, base, "card_txns")
+    messages, table = os.path.join(scratch, "messages"), os.path.join(scratch, "table")
+    _replay(spark, txns, "card_txns",
+            lambda s, c: jobs.start_publish_fraud_alerts(
+                s, sinks.batch_folder_sink(messages), table, c, available_now=True), 3, scratch)
+    sent = spark.read.parquet(messages).collect()
+    pairs = {(json.loads(m.value)["id"], json.loads(m.value)["large_seq"]) for m in sent}
+    kept = {(r.account_id, r.large_seq) for r in spark.read.parquet(table).collect()}
+    assert pairs == kept and len(sent) == len(kept)
+    assert kept == {(r.account_id, r.large_seq)
+                    for r in card_jobs.fraud_small_large_job(spark, base).collect()}
+
+
+def test_lines_from_a_text_file_and_console_preview(spark, data_root, scratch, capsys):
+    from tidemark.sources.sinks import preview
+    from tidemark.streaming.sources import read_lines
+    from tidemark.plans.text_jobs import word_count
+    from tidemark.functions.text import space_tokens
+
+    base = f"{data_root}/odd"
+    lines = load_table(spark, base, "text_feed").where(~F.col("line").contains("\n"))
+    path = os.path.join(scratch, "lines")
+    lines.select("line").write.text(path)
+    from_file = word_count(read_lines(spark, path), space_tokens("line"))
+    assert spark_rows(from_file) == spark_rows(word_count(lines, space_tokens("line")))
+    preview(from_file, "word counts", 5)
+    assert "word counts" in capsys.readouterr().out
+
+
+def test_quarantines_of_topic_records(spark, data_root):
+    from tidemark.sources.topics import (classify_payments, decode_transactions,
+                                         rejected_payments, rejected_transactions)
+
+    base = f"{data_root}/odd"
+    txn = load_table(spark, base, "txn_topic")
+    assert rejected_transactions(txn).count() == decode_transactions(txn).where("not is_valid").count()
+    pay = load_table(spark, base, "pay_topic")
+    assert rejected_payments(pay).count() == classify_payments(pay).where("status = 'rejected'").count()

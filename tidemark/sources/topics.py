@@ -73,6 +73,12 @@ def decode_transactions(records: DataFrame, keep: tuple[str, ...] = RECORD_COLUM
                           "is_valid")
 
 
+def rejected_transactions(records: DataFrame) -> DataFrame:
+    """Undecodable transaction records with their partition, offset and raw value (quarantine)."""
+    split = decode_transactions(records, keep=("partition", "offset", "value"))
+    return split.where(~F.col("is_valid")).select("partition", "offset", "value")
+
+
 def valid_transactions(records: DataFrame, watermark: str | None = None) -> DataFrame:
     """Only decodable transactions; on a stream, ``watermark`` (e.g. ``"5 seconds"``) is set."""
     rows = decode_transactions(records).where("is_valid").drop("is_valid")
@@ -140,6 +146,12 @@ def classify_payments(records: DataFrame) -> DataFrame:
     )
 
 
+def rejected_payments(records: DataFrame) -> DataFrame:
+    """Malformed payment records with their partition, offset and raw value (quarantine)."""
+    return (classify_payments(records).where(F.col("status") == "rejected")
+            .select("partition", "offset", "value"))
+
+
 def valid_payments(records: DataFrame) -> DataFrame:
     """Typed payment rows of the valid records, re-deliveries included."""
     return (classify_payments(records).where(F.col("status") == "valid")

@@ -23,7 +23,8 @@ from tidemark.operators.processors import CountAverageProcessor
 from tidemark.operators.ranking import top_n_by_window_stream
 from tidemark.session import checkpoint_root
 from tidemark.sources import sinks
-from tidemark.sources.topics import dedupe_payments, valid_payments, valid_transactions
+from tidemark.sources.topics import (dedupe_payments, to_keyed_messages, valid_payments,
+                                     valid_transactions, write_keyed_messages)
 from tidemark.operators.windows import hourly_spend
 
 
@@ -207,6 +208,36 @@ def start_small_then_large(txns: DataFrame, table_path: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
+def start_publish_fraud_alerts(txns: DataFrame, message_sink, table_path: str, checkpoint: str,
+                               available_now: bool = False) -> StreamingQuery:
+    """Small-then-large alerts published as keyed messages and kept in a durable table.
+
+    Both sinks are written from the same micro-batch, computed once.
+    ``message_sink(batch, batch_id)`` publishes the ``key, value`` messages
+    (for Kafka, ``kafka_sink(options)``); the table overwrites its batch-id
+    folder, so a retried batch adds nothing there.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        alerts = batch.withColumn("id", F.col("account_id"))
+        messages = to_keyed_messages(alerts, "account_id",
+                                     ["id", "small_seq", "small_ts", "large_seq", "large_ts",
+                                      "large_amount"])
+        sinks.fan_out(batch, batch_id, [
+            lambda b, i: message_sink(messages, i),
+            sinks.batch_folder_sink(table_path)])
+
+    writer = (small_then_large_stream(txns).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(publish))
+    return _trigger(writer, available_now).start()
+
+
+def kafka_sink(options: dict[str, str]):
+    """A micro-batch sink publishing ``key, value`` messages to Kafka with ``acks=all``."""
+    def write(messages: DataFrame, batch_id: int) -> None:
+        write_keyed_messages(messages, options)
+    return write
+
+
 # --- count-window averages with per-key state ------------------------------------
 
 def start_count_window_average(values: DataFrame, sink_path: str, checkpoint: str,
