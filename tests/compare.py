@@ -49,7 +49,8 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
 
 def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone with a half-hour offset: results must not depend on the session's zone.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     cur = con.execute(sql)
