@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.levels import risk_level
-from tidemark.operators.sequence import SeqBuckets, position_in_key
+from tidemark.functions.times import window_start_ms
+from tidemark.operators.sequence import (SeqBuckets, plan_seq_buckets, position_in_key, prior_max,
+                                         prior_maxima)
 
 
 def _window(ts: str | Column, size: str, slide: str | None = None) -> Column:
@@ -64,9 +66,9 @@ def window_sum(df: DataFrame, keys: list[str], ts: str | Column, size: str, valu
     aggs = [F.sum(F.col(value).cast("bigint")).alias("vc_sum")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("row_count"))
+    outputs = ["vc_sum", "row_count"] if with_count else ["vc_sum"]
     return (df.groupBy(*keys, _window(ts, size).alias("window")).agg(*aggs)
-            .select(*keys, *_bounds(), *[a for a in ("vc_sum", "row_count")
-                                         if a == "vc_sum" or with_count]))
+            .select(*keys, *_bounds(), *outputs))
 
 
 def sliding_risk_level(df: DataFrame, key: str, ts: str | Column, value: str, size: str,
@@ -118,9 +120,6 @@ def idle_aware_contents(df: DataFrame, channel: str, channels: tuple, seq: str,
     so it never falls back.  A row is dropped when the effective watermark
     before it had reached its window's end minus 1 ms.
     """
-    from tidemark.functions.times import window_start_ms
-    from tidemark.operators.sequence import plan_seq_buckets, prior_max, prior_maxima
-
     b = buckets or plan_seq_buckets(df, seq)
     mine = {c: F.col(channel) == c for c in channels}
     values = {}

@@ -20,9 +20,6 @@ def read_topic(spark: SparkSession, options: dict[str, str], stream: bool = True
     """Read a Kafka topic from the earliest offset (``options`` name servers and topic)."""
     reader = spark.readStream if stream else spark.read
     opts = {"startingOffsets": "earliest", **options}
-    if not stream:
-        opts.pop("startingOffsets")
-        opts.setdefault("startingOffsets", "earliest")
     return reader.format("kafka").options(**opts).load() \
         .select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
                 "partition", "offset", "timestamp", "timestampType")
