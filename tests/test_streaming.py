@@ -234,3 +234,22 @@ def test_quarantines_of_topic_records(spark, data_root):
     assert rejected_transactions(txn).count() == decode_transactions(txn).where("not is_valid").count()
     pay = load_table(spark, base, "pay_topic")
     assert rejected_payments(pay).count() == classify_payments(pay).where("status = 'rejected'").count()
+
+
+def test_transaction_quarantine_stream_counts_rejects(spark, data_root, scratch):
+    from tidemark.sources.topics import rejected_transactions
+
+    base = f"{data_root}/odd"
+    records = load_table(spark, base, "txn_topic")
+    ordered = records.withColumn("seq", F.col("offset") * 16 + F.col("partition"))
+    src, ckpt = os.path.join(scratch, "src"), os.path.join(scratch, "ckpt")
+    bad, counts = os.path.join(scratch, "bad"), os.path.join(scratch, "counts")
+    for part in seq_slices(ordered, 2):
+        land(part.drop("seq"), src)
+        query = jobs.start_transaction_quarantine(_stream(spark, src, "txn_topic"), bad, counts,
+                                                  ckpt, available_now=True)
+        query.awaitTermination(600)
+        assert query.exception() is None
+    want = rejected_transactions(records)
+    assert spark_rows(spark.read.parquet(bad).drop("batch_id")) == spark_rows(want)
+    assert spark.read.parquet(counts).agg(F.sum("rejected")).first()[0] == want.count()

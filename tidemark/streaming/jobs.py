@@ -24,8 +24,8 @@ from tidemark.operators.ranking import top_n_by_window_stream
 from tidemark.operators.windows import hourly_spend
 from tidemark.session import checkpoint_root
 from tidemark.sources import sinks
-from tidemark.sources.topics import (dedupe_payments, to_keyed_messages, valid_payments,
-                                     valid_transactions, write_keyed_messages)
+from tidemark.sources.topics import (dedupe_payments, rejected_transactions, to_keyed_messages,
+                                     valid_payments, valid_transactions, write_keyed_messages)
 
 
 def _folder(root: str, *parts: str) -> str:
@@ -398,6 +398,27 @@ class SpendReportJob(KeyedUpsert):
         return _trigger(writer, available_now).start()
 
 
+def start_transaction_quarantine(records: DataFrame, quarantine_path: str, counts_path: str,
+                                 checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Set aside undecodable transaction records, with a per-batch count of them.
+
+    Runs beside ``SpendReportJob`` on the same source: each micro-batch writes
+    its rejects (partition, offset, raw value) and one count row, both in the
+    folder of its batch id, so a retried batch replaces its own output.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rejected = rejected_transactions(batch).persist()
+        try:
+            rejected.write.mode("overwrite").parquet(_folder(quarantine_path, f"batch_id={batch_id}"))
+            rejected.agg(F.count(F.lit(1)).alias("rejected")) \
+                .write.mode("overwrite").parquet(_folder(counts_path, f"batch_id={batch_id}"))
+        finally:
+            rejected.unpersist()
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now).start()
+
+
 class PaymentDedupeJob(KeyedUpsert):
     """One row per payment ``msg_id`` (first delivery and delivery count), kept as a keyed table.
 
