@@ -80,3 +80,22 @@ def test_transaction_decoder_matches_plain_reading(spark, values):
     got = {r.offset: None if not r.is_valid else (r.account_id, r.amount, r.transaction_time)
            for r in decode_transactions(df).collect()}
     assert got == {i: _txn(v) for i, v in enumerate(values)}
+
+
+def _java_style_hash(text: str) -> int:
+    h = 0
+    units = text.encode("utf-16-be")
+    for i in range(0, len(units), 2):
+        h = (31 * h + int.from_bytes(units[i:i + 2], "big")) & 0xFFFFFFFF
+    return h
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=st.characters(exclude_categories=["Cs"]), max_size=12),
+                min_size=1, max_size=40))
+def test_string_hash_matches_utf16_reading(spark, words):
+    from tidemark.functions.hashing import string_hash31
+
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    got = [r.h for r in df.select(string_hash31("w").alias("h")).collect()]
+    assert got == [_java_style_hash(w) for w in words]
