@@ -32,7 +32,7 @@ NON_WORD = "[^A-Za-z0-9_]+"
 def word_tokens(line: str | Column) -> Column:
     """Lower-cased words of ``line``, split on runs of non-word characters, empties dropped."""
     text = F.col(line) if isinstance(line, str) else line
-    return F.filter(F.split(F.lower(text), NON_WORD, -1), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), NON_WORD, -1), "")
 
 
 def split_words(df: DataFrame, col: str = "line", out: str = "word") -> DataFrame:
