@@ -253,3 +253,28 @@ def test_transaction_quarantine_stream_counts_rejects(spark, data_root, scratch)
     want = rejected_transactions(records)
     assert spark_rows(spark.read.parquet(bad).drop("batch_id")) == spark_rows(want)
     assert spark.read.parquet(counts).agg(F.sum("rejected")).first()[0] == want.count()
+
+
+def test_window_contents_run_on_streams(spark, data_root, scratch):
+    from tidemark.functions.parsing import valid_readings
+    from tidemark.functions.times import to_event_time
+    from tidemark.operators import windows
+
+    base = f"{data_root}/sf0.01"
+    feed = load_table(spark, base, "sensor_feed")
+    sink = os.path.join(scratch, "contents")
+
+    def start(stream, ckpt):
+        readings = valid_readings(stream).withColumn("event_ts", to_event_time("ts", "s"))
+        timed = jobs.bounded_watermark(readings, "event_ts", "7 hours")
+        result = windows.window_contents(timed, ["sensor_id"], "event_ts", "10 seconds",
+                                         ["seq", "ts", "vc"])
+        return jobs.start_append(result, sink, ckpt, available_now=True)
+
+    _replay(spark, feed, "sensor_feed", start, 3, scratch)
+    newest = valid_readings(feed).agg(F.max("ts")).first()[0] * 1000
+    closed = F.unix_millis("window_end") <= newest - 7 * 3600 * 1000
+    table = sensor_jobs.event_window_contents(spark, base).where(closed)
+    streamed = spark.read.parquet(sink)
+    assert streamed.count() > 0
+    assert spark_rows(streamed) == spark_rows(table)
