@@ -17,7 +17,7 @@ from tidemark.operators import buckets, lateness, ranking, windows
 from tidemark.operators.alerts import key_deadlines, small_then_large
 from tidemark.operators.ids import assign_time_ids
 from tidemark.operators.sequence import (SeqBuckets, plan_seq_buckets, position_in_key,
-                                         previous_row, prior_max)
+                                         previous_row, prior_max, with_seq_bucket)
 
 UTC = dt.timezone.utc
 
@@ -151,6 +151,22 @@ def test_bucket_plan_is_balanced(spark):
     assert len(plan.bounds) >= 9
 
 
+def test_bucket_plan_splits_clumps_beside_a_far_outlier(spark):
+    clumps = (spark.range(0, 60_000).select((F.col("id") % 30_000).alias("seq"))
+              .unionAll(spark.range(0, 40_000).select((F.col("id") + 10**12).alias("seq")))
+              .unionAll(spark.createDataFrame([(9 * 10**17,), (None,)], "seq long")))
+    plan = plan_seq_buckets(clumps, "seq", target_rows=5_000)
+    sizes = [r["count"] for r in with_seq_bucket(clumps.dropna(), plan, "seq", "b")
+             .groupBy("b").count().collect()]
+    assert sum(sizes) == 100_001 and max(sizes) <= 10_000 and len(sizes) <= 45
+
+
+def test_bucket_plan_keeps_one_value_together(spark):
+    same = spark.range(50_000).select(F.lit(7).cast("long").alias("seq"))
+    assert plan_seq_buckets(same, "seq", target_rows=100).bounds == ()
+    assert plan_seq_buckets(same.limit(0), "seq").bounds == ()
+
+
 def test_window_reduce_keeps_last_arrival(spark):
     df = spark.createDataFrame([(0, "s1", 1, 1, _ts(100)), (1, "s1", 9, 2, _ts(101)),
                                 (2, "s1", 4, 3, _ts(102))],

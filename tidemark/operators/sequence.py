@@ -12,10 +12,10 @@ hot key's rows (a third of the input, say) into one task.  Instead the
 3. each bucket (or ``(key, bucket)``) is then processed in its own task and
    seeded with the combined value of the buckets before it.
 
-Bucket bounds are approximate quantiles of ``seq`` (one small sketch pass),
-so every bucket holds about the same number of rows however unevenly rows
-arrived; a hot key or a burst of arrivals is spread over many buckets.
-Buckets are assigned with Spark's JVM-side binary search (``Bucketizer``).
+Bucket bounds come from counts of rows per range of ``seq``.  Crowded ranges
+are cut finer until none holds much more than the target, so a burst of
+arrivals or a lone far-off ``seq`` does not fill one bucket.  Buckets are
+assigned with Spark's JVM-side binary search (``Bucketizer``).
 """
 
 from __future__ import annotations
@@ -26,16 +26,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows aimed at per seq bucket, buckets per core at least, and at most.  The
-# cap keeps the bucket bounds (shipped with every task) near 2 MB; beyond
-# 2^38 rows buckets simply grow past the target, and a task sorts and spills
-# them as it would any large partition.
+# Rows aimed at per seq bucket, and buckets per core at least.
 TARGET_BUCKET_ROWS = 1 << 20
 MIN_BUCKETS_PER_CORE = 4
-MAX_BUCKETS = 1 << 18
-# Accuracy of the quantile sketch: its memory per task grows with this, and
-# a coarser sketch only makes bucket sizes less even, never results wrong.
-MAX_SKETCH_ACCURACY = 200_000
 
 _B = "__seq_bucket"
 
@@ -48,43 +41,59 @@ class SeqBuckets:
 
 
 def plan_seq_buckets(df: DataFrame, seq: str, target_rows: int = TARGET_BUCKET_ROWS) -> SeqBuckets:
-    """Choose bucket bounds from approximate quantiles of ``seq``.
+    """Choose bucket bounds so that each bucket holds about ``target_rows`` rows.
 
-    One pass gets the row count and quantiles for a few buckets per core; a
-    second, finer pass runs only when the input needs more buckets than that.
-    Pass the raw table's ``seq`` column: any contiguous ranges are correct,
-    and reading one column avoids parsing the rows.
+    Each pass counts the rows of every range (combined map-side, one row per
+    range and task) and cuts those that are too full evenly between their own
+    smallest and largest ``seq``.  Evenly spread input takes two passes over
+    one column.  At the end, small neighbours are merged.  Rows that share a
+    ``seq`` always stay together.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    floor_count = max(2, cores * MIN_BUCKETS_PER_CORE)
-
-    def quantiles(count: int) -> list:
-        return [i / count for i in range(1, count)]
-
-    row = df.agg(F.count(F.col(seq)).alias("n"),
-                 F.percentile_approx(F.col(seq), quantiles(floor_count), 10_000).alias("q")).first()
-    n = int(row["n"])
-    if n == 0:
-        return SeqBuckets(())
-    cuts = row["q"]
-    wanted = min(MAX_BUCKETS, math.ceil(n / target_rows))
-    if wanted > floor_count:
-        accuracy = min(MAX_SKETCH_ACCURACY, max(10_000, 10 * wanted))
-        cuts = df.agg(F.percentile_approx(F.col(seq), quantiles(wanted),
-                                          accuracy).alias("q")).first()["q"]
-    return SeqBuckets(tuple(sorted({float(c) for c in cuts})))
-
-
-def _bucketed(df: DataFrame, b: SeqBuckets, seq: str) -> DataFrame:
+    position = F.col(seq).cast("double")
+    bounds: tuple[float, ...] = ()
+    while True:
+        ranges = sorted(with_seq_bucket(df.select(seq), SeqBuckets(bounds), seq).groupBy(_B)
+                        .agg(F.count(seq).alias("rows"), F.min(position).alias("low"),
+                             F.max(position).alias("high"))
+                        .filter("rows > 0").select("low", "high", "rows").collect())
+        total = sum(r["rows"] for r in ranges)
+        aim = max(1, min(target_rows, math.ceil(total / (cores * MIN_BUCKETS_PER_CORE))))
+        finer = set(bounds).union(*(_even_cuts(r["low"], r["high"], math.ceil(2 * r["rows"] / aim))
+                                    for r in ranges if r["rows"] > 2 * aim))
+        if len(finer) == len(bounds):
+            return SeqBuckets(_merged_bounds(ranges, aim))
+        bounds = tuple(sorted(finer))
+
+
+def _even_cuts(low: float, high: float, pieces: int) -> set[float]:
+    """The bounds that cut ``[low, high]`` into equal pieces, none of them empty of numbers."""
+    step = (high - low) / pieces
+    return {cut for i in range(1, pieces) if low < (cut := low + i * step) <= high}
+
+
+def _merged_bounds(ranges: list, aim: int) -> tuple[float, ...]:
+    """Start a new bucket where the next range would take the current one above ``aim``."""
+    bounds, held = [], 0
+    for r in ranges:
+        if held and held + r["rows"] > aim:
+            bounds.append(r["low"])
+            held = 0
+        held += r["rows"]
+    return tuple(bounds)
+
+
+def with_seq_bucket(df: DataFrame, b: SeqBuckets, seq: str, out: str = _B) -> DataFrame:
+    """Add ``out``: the number of the bucket that holds the row's ``seq``, in order from 0."""
     if not b.bounds:
-        return df.withColumn(_B, F.lit(0).cast("int"))
+        return df.withColumn(out, F.lit(0).cast("int"))
     from pyspark.ml.feature import Bucketizer
 
     splits = [-float("inf"), *b.bounds, float("inf")]
     tagged = df.withColumn("__seq_d", F.col(seq).cast("double"))
     return (Bucketizer(splits=splits, inputCol="__seq_d", outputCol="__seq_b",
                        handleInvalid="keep").transform(tagged)
-            .withColumn(_B, F.col("__seq_b").cast("int")).drop("__seq_d", "__seq_b"))
+            .withColumn(out, F.col("__seq_b").cast("int")).drop("__seq_d", "__seq_b"))
 
 
 def prior_max(df: DataFrame, value: str | Column, seq: str, out: str,
@@ -105,7 +114,7 @@ def prior_maxima(df: DataFrame, values: dict[str, str | Column], seq: str,
     ``values`` maps each output column to the value it maximises.
     """
     b = buckets or plan_seq_buckets(df, seq)
-    tagged = _bucketed(df, b, seq)
+    tagged = with_seq_bucket(df, b, seq)
     names = list(values)
     for i, name in enumerate(names):
         v = values[name]
@@ -137,7 +146,7 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[st
     """
     seq = order[0]
     b = buckets or plan_seq_buckets(df, seq)
-    tagged = _bucketed(df, b, seq)
+    tagged = with_seq_bucket(df, b, seq)
     rec = F.struct(*[F.col(c) for c in cols])
     ordering = F.struct(*[F.col(c) for c in order])
     last = tagged.groupBy(*keys, _B).agg(F.max_by(rec, ordering).alias("__last"))
@@ -154,7 +163,7 @@ def position_in_key(df: DataFrame, keys: list[str], order: list[str], out: str =
     """Add ``out``: the 0-based position of each row among its key's rows in ``order``."""
     seq = order[0]
     b = buckets or plan_seq_buckets(df, seq)
-    tagged = _bucketed(df, b, seq)
+    tagged = with_seq_bucket(df, b, seq)
     offsets = (tagged.groupBy(*keys, _B).count()
                .select(*keys, _B, F.coalesce(F.sum("count").over(
                    Window.partitionBy(*keys).orderBy(_B)
