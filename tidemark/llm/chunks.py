@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 # Pieces remembered by a task before it starts afresh, which bounds its memory,
 # and the longest one remembered.
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
 LONGEST = 64
 INSIDE_SPACE = re.compile(r"\s (?:\s|$)")
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")

@@ -30,6 +30,8 @@ from tidemark.operators.sequence import plan_seq_buckets, with_seq_bucket
 SKIPPABLE_TABLE, SKIPPABLE_SEEK, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 FILE_ROWS = 20_000
+# A task writes several files, as it encodes faster the more pieces it has seen.
+FILES_PER_TASK = 4
 # Stands for a null document id, and sorts before all others.
 NO_ID = -(2**63)
 MANIFEST = "bucket int, path string, n_docs long, n_tokens long"
@@ -99,7 +101,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
     buckets = plan_seq_buckets(rows, "doc_id", target_rows=FILE_ROWS)
     files = len(buckets.bounds) + 1
     ordered = (with_seq_bucket(rows, buckets, "doc_id", "bucket")
-               .repartitionByRange(files, "bucket").sortWithinPartitions("bucket", "doc_id", "text"))
+               .repartitionByRange(max(1, files // FILES_PER_TASK), "bucket").sortWithinPartitions("bucket", "doc_id", "text"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, writer, current = ChunkEncoder(tokenizer_json), None, None
