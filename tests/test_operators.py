@@ -84,8 +84,7 @@ def test_window_revisions(spark):
     classified = lateness.classify_lateness(_late_rows(spark), "event_ms", "seq", 10_000, 3_000,
                                             2_000)
     got = sorted((r.window_start, r.revision, r.row_count)
-                 for r in lateness.window_revisions(classified, ["sensor_id"], "seq",
-                                                    10_000).collect())
+                 for r in lateness.window_revisions(classified, ["sensor_id"], 10_000).collect())
     assert got == [(_ts(0), 0, 2), (_ts(0), 1, 3), (_ts(10), 0, 3), (_ts(20), 0, 1)]
 
 

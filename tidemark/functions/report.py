@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import format_utc
+
 _TS = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
@@ -13,7 +15,7 @@ def render_contents(contents: DataFrame, key: str, rows: str = "rows") -> Column
     items = F.array_join(F.transform(F.col(rows), lambda r: F.format_string(
         "(%d,%d,%d)", r["seq"], r["ts"], r["vc"])), ",")
     return F.format_string("key=%s window=[%s, %s) count=%d rows=[%s]", F.col(key),
-                           F.date_format("window_start", _TS), F.date_format("window_end", _TS),
+                           format_utc("window_start", _TS), format_utc("window_end", _TS),
                            F.col("row_count"), items)
 
 
@@ -24,5 +26,5 @@ def render_top_items(top: DataFrame, item: str, count: str) -> DataFrame:
     text = F.array_join(F.transform(F.col("__items"), lambda r: F.format_string(
         "%d:%s(%d)", r["rank"], r[item], r[count])), " ")
     return lines.select("window_start", F.format_string(
-        "window=[%s, %s) %s", F.date_format("window_start", _TS),
-        F.date_format("window_end", _TS), text).alias("report"))
+        "window=[%s, %s) %s", format_utc("window_start", _TS),
+        format_utc("window_end", _TS), text).alias("report"))

@@ -19,12 +19,7 @@ def space_tokens(line: str | Column) -> Column:
         .otherwise(F.split(stripped, " ", -1))
 
 
-def split_on_space(df: DataFrame, col: str = "line", out: str = "word") -> DataFrame:
-    """One row per space-separated token of ``col``, case kept."""
-    return df.select("*", F.explode(space_tokens(col)).alias(out))
-
-
-# Separator of ``split_words``: any run of characters other than ASCII
+# Separator of ``word_tokens``: any run of characters other than ASCII
 # letters, digits and underscore.
 NON_WORD = "[^A-Za-z0-9_]+"
 
@@ -33,8 +28,3 @@ def word_tokens(line: str | Column) -> Column:
     """Lower-cased words of ``line``, split on runs of non-word characters, empties dropped."""
     text = F.col(line) if isinstance(line, str) else line
     return F.array_remove(F.split(F.lower(text), NON_WORD, -1), "")
-
-
-def split_words(df: DataFrame, col: str = "line", out: str = "word") -> DataFrame:
-    """One row per lower-cased word of ``col``."""
-    return df.select("*", F.explode(word_tokens(col)).alias(out))

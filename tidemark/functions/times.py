@@ -24,9 +24,25 @@ def epoch_to_event_time(df: DataFrame, col: str, unit: str = "ms", out: str = "e
     return df.withColumn(out, to_event_time(col, unit))
 
 
+def utc_hour(ts: str | Column) -> Column:
+    """The start of the UTC hour that holds the timestamp, whatever the session's time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+def format_utc(ts: str | Column, pattern: str) -> Column:
+    """The timestamp's UTC wall clock as text, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)
+
+
+def try_parse_utc(text: str | Column, pattern: str) -> Column:
+    """The instant that the text names on the UTC wall clock; null if it doesn't fit the pattern."""
+    return F.try_to_timestamp(F.concat(_col(text), F.lit("Z")), F.lit(f"{pattern}X"))
+
+
 def floor_to_hour(df: DataFrame, col: str, out: str = "hour_ts") -> DataFrame:
     """Add ``out``: ``col`` with minutes, seconds and fractions set to zero (UTC)."""
-    return df.withColumn(out, F.date_trunc("hour", F.col(col)))
+    return df.withColumn(out, utc_hour(col))
 
 
 # Output patterns of ``format_times``: 24-hour, 12-hour without an AM/PM
@@ -42,13 +58,13 @@ TIME_PATTERNS = {
 def format_times(df: DataFrame, col: str, patterns: dict[str, str] | None = None) -> DataFrame:
     """One text column per pattern, formatting timestamp (or timestamp text) ``col``."""
     ts = F.col(col).cast("timestamp")
-    return df.select("*", *[F.date_format(ts, p).alias(name)
+    return df.select("*", *[format_utc(ts, p).alias(name)
                             for name, p in (patterns or TIME_PATTERNS).items()])
 
 
 def stamp_now(df: DataFrame, date_col: str = "run_date", ts_col: str = "run_ts") -> DataFrame:
     """Add the run's date and time; Spark fixes both once per query."""
-    return df.withColumn(date_col, F.current_date()).withColumn(ts_col, F.current_timestamp())
+    return df.withColumn(date_col, F.to_date(format_utc(F.current_timestamp(), "yyyy-MM-dd"))).withColumn(ts_col, F.current_timestamp())
 
 
 def window_start_ms(event_ms: str | Column, size_ms: int, slide_ms: int | None = None) -> Column:

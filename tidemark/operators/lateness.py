@@ -74,37 +74,24 @@ def drop_closed_window_rows(df: DataFrame, event_ms: str, seq: str, size_ms: int
     return with_max.where(keep).drop("__max_before")
 
 
-def window_revisions(classified: DataFrame, keys: list[str], seq: str, size_ms: int) -> DataFrame:
+def window_revisions(classified: DataFrame, keys: list[str], size_ms: int) -> DataFrame:
     """One row per ``(keys, window, revision)`` with the window's cumulative ``row_count``.
 
     Revision 0 counts the window's on-time rows and exists only when it has
-    one; the k-th accepted late row of the window (by ``seq``) gives revision
-    k, counting the on-time rows plus the first k late ones.  One windowed
-    pass over each window's counted rows yields every revision, so the input
-    is read once; a window's rows are bounded by its length.
+    one; the k-th accepted late row of the window gives revision k, counting
+    the on-time rows plus k late ones.  Both classes are counted map-side, and
+    the revisions follow from the two counts.
     """
-    win = [*keys, "window_start_ms"]
-    counted = classified.where(F.col("class") != TOO_LATE)
-    whole = Window.partitionBy(*win)
-    ordered = whole.orderBy(seq)
-    is_late = F.col("class") == LATE_ACCEPTED
-    on_time = F.count_if(F.col("class") == ON_TIME).over(whole)
-    late_so_far = F.sum(is_late.cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    marked = counted.select(*win, is_late.alias("__late"), on_time.alias("__on"),
-                            late_so_far.alias("__k"), F.row_number().over(ordered).alias("__rn"))
-    revision = F.struct(F.lit(0).alias("revision"), F.col("__on").alias("row_count"))
-    late_rev = F.struct(F.col("__k").alias("revision"),
-                        (F.col("__on") + F.col("__k")).alias("row_count"))
-    none = F.array().cast("array<struct<revision:int,row_count:bigint>>")
-    emitted = F.concat(
-        F.when((F.col("__rn") == 1) & (F.col("__on") > 0), F.array(revision)).otherwise(none),
-        F.when(F.col("__late"), F.array(late_rev)).otherwise(none))
-    return (marked.select(*win, F.explode(emitted).alias("r"))
+    counts = (classified.where(F.col("class") != TOO_LATE).groupBy(*keys, "window_start_ms")
+              .agg(F.count_if(F.col("class") == ON_TIME).alias("__on"),
+                   F.count_if(F.col("class") == LATE_ACCEPTED).alias("__late")))
+    first = F.when(F.col("__on") > 0, F.lit(0)).otherwise(F.lit(1)).cast("bigint")
+    return (counts.select("*", F.explode(F.sequence(first, "__late")).alias("__k"))
             .select(*keys,
                     F.timestamp_millis("window_start_ms").alias("window_start"),
                     F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
-                    F.col("r.revision").cast("int").alias("revision"),
-                    F.col("r.row_count").cast("bigint").alias("row_count")))
+                    F.col("__k").cast("int").alias("revision"),
+                    (F.col("__on") + F.col("__k")).cast("bigint").alias("row_count")))
 
 
 def audit_disorder(df: DataFrame, event_ms: str, seq: str, delay_ms: int,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import utc_hour
+
 
 def source_progress(df: DataFrame, source: str, event_ms: str, arrival_ts: str,
                     idle_after_s: int = 10, every: str = "1 hour") -> DataFrame:
@@ -25,20 +27,21 @@ def source_progress(df: DataFrame, source: str, event_ms: str, arrival_ts: str,
         raise ValueError("only hourly check times are supported")
     step = F.expr("INTERVAL 1 HOUR")
     # The first check time at which a row counts: the next whole hour after it arrived.
-    first_check = F.date_trunc("hour", F.col(arrival_ts)) + step
+    first_check = utc_hour(arrival_ts) + step
     per_step = (df.groupBy(F.col(source).alias("feed"), first_check.alias("as_of"))
                 .agg(F.max(arrival_ts).alias("__arr"), F.max(event_ms).alias("__evt")))
     by_feed = Window.partitionBy("feed").orderBy("as_of")
     so_far = by_feed.rowsBetween(Window.unboundedPreceding, 0)
     newest = F.max("__arr").over(Window.partitionBy())
-    last_check = F.when(newest == F.date_trunc("hour", newest), newest) \
-        .otherwise(F.date_trunc("hour", newest) + step)
+    last_check = F.when(newest == utc_hour(newest), newest) \
+        .otherwise(utc_hour(newest) + step)
     spans = per_step.select(
         "feed", "as_of",
         F.max("__arr").over(so_far).alias("last_arrival"),
         (F.max("__evt").over(so_far) - 1).alias("feed_watermark_ms"),
         F.coalesce(F.lead("as_of").over(by_feed) - step, last_check).alias("__until"))
-    hourly = spans.select(
+    # A row that arrives with the last check counts at none.
+    hourly = spans.filter(F.col("as_of") <= F.col("__until")).select(
         "feed", F.explode(F.sequence("as_of", "__until", step)).alias("as_of"),
         "last_arrival", "feed_watermark_ms")
     flagged = hourly.withColumn(

@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def filter_rows(df: DataFrame, predicate: str | Column, columns: list[str] | None = None) -> DataFrame:
-    """Rows matching ``predicate`` and, when given, only ``columns``; pushed into the scan."""
-    kept = df.where(predicate)
-    return kept.select(*columns) if columns else kept
-
 
 def rank_in_group(df: DataFrame, group: str, value: str, out: str = "rank") -> DataFrame:
     """Descending rank of ``value`` within ``group``; ties share a rank and leave a gap.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.levels import risk_level
-from tidemark.functions.times import window_start_ms
+from tidemark.functions.times import utc_hour, window_start_ms
 from tidemark.operators.sequence import (SeqBuckets, plan_seq_buckets, position_in_key, prior_max,
                                          prior_maxima)
 
@@ -104,7 +104,7 @@ def count_window_average(df: DataFrame, key: str, seq: str, value: str, n: int =
 def hourly_spend(df: DataFrame, account: str = "account_id", ts: str = "transaction_time",
                  amount: str = "amount") -> DataFrame:
     """Per account and hour of ``ts``: ``log_ts`` (the hour) and the 64-bit sum of ``amount``."""
-    return (df.groupBy(account, F.date_trunc("hour", F.col(ts)).alias("log_ts"))
+    return (df.groupBy(account, utc_hour(ts).alias("log_ts"))
             .agg(F.sum(F.col(amount).cast("bigint")).alias("amount")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import times
+from tidemark.functions.times import utc_hour
 from tidemark.operators.alerts import alert_every_row, small_then_large
 from tidemark.operators.ids import assign_time_ids
 from tidemark.operators.sequence import plan_seq_buckets
@@ -36,7 +37,7 @@ def fraud_small_large_job(spark: SparkSession, base: str) -> DataFrame:
 def hourly_fraud_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per hour of the alerting transaction: alert count and distinct accounts alerted."""
     alerts = _alerts(spark, base)
-    return (alerts.groupBy(F.date_trunc("hour", "large_ts").alias("hour_ts"))
+    return (alerts.groupBy(utc_hour("large_ts").alias("hour_ts"))
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.count_distinct("account_id").alias("accounts")))
 

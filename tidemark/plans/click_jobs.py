@@ -10,11 +10,14 @@ from tidemark.functions.times import to_event_time
 from tidemark.operators import lateness
 from tidemark.operators.buckets import bucket_by_hash as hash_buckets
 from tidemark.operators.ranking import window_top_n
+from tidemark.operators.sessions import sessions
 from tidemark.operators.sequence import SeqBuckets, plan_seq_buckets
 from tidemark.sources.tables import arrival_order, load_table
 
 # The user name of progress-marker clicks.
 MARKER_USER = "probe"
+# A visit ends after this much idle time.
+IDLE_MS = 30 * 60 * 1000
 
 
 def _clicks(spark: SparkSession, base: str) -> DataFrame:
@@ -25,6 +28,11 @@ def _buckets(spark: SparkSession, base: str) -> SeqBuckets:
     return plan_seq_buckets(arrival_order(spark, base, "click_log"), "seq")
 
 
+def click_sessions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's visits: clicks less than 30 idle minutes apart, with entry and exit page."""
+    return sessions(_clicks(spark, base), "user", "timestamps", "seq", "url", IDLE_MS)
+
+
 def click_top_n_job(spark: SparkSession, base: str) -> DataFrame:
     """Per 10 s event-time window, the two most-clicked URLs; clicks of closed windows dropped."""
     c = _clicks(spark, base).select("seq", "url", "timestamps")

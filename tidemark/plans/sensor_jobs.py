@@ -150,7 +150,7 @@ def late_share_by_sensor(spark: SparkSession, base: str) -> DataFrame:
 def sensor_late_window_job(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s window: the first count and one revision per accepted late row."""
     c = _classified(spark, base)
-    return lateness.window_revisions(c, ["sensor_id"], "seq", SIZE_MS)
+    return lateness.window_revisions(c, ["sensor_id"], SIZE_MS)
 
 
 def too_late_readings(spark: SparkSession, base: str) -> DataFrame:

@@ -29,6 +29,21 @@ def spend_report_job(spark: SparkSession, base: str) -> DataFrame:
                         ["account_id", "log_ts"])
 
 
+def spend_report_audit(spark: SparkSession, base: str) -> DataFrame:
+    """``spend_report`` beside the sums that the messages give: match, stale, missing or unbacked."""
+    reported = load_table(spark, base, "spend_report").withColumnRenamed("amount", "reported")
+    actual = hourly_spend(spark, base).withColumnRenamed("amount", "actual")
+    status = (F.when(F.col("reported").isNull(), "missing").when(F.col("actual").isNull(), "unbacked")
+              .when(F.col("reported") == F.col("actual"), "match").otherwise("stale"))
+    return (reported.join(actual, ["account_id", "log_ts"], "full")
+            .select("account_id", "log_ts", "reported", "actual", status.alias("status")))
+
+
+def publish_payments_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each valid payment once as a clean JSON message keyed by its user."""
+    return topics.payment_envelopes(load_table(spark, base, "pay_topic"))
+
+
 def parse_payment_messages(spark: SparkSession, base: str) -> DataFrame:
     """Valid payment messages as typed rows, re-deliveries included."""
     return topics.valid_payments(load_table(spark, base, "pay_topic")).drop("timestamp")

@@ -8,12 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def query_views(spark, tables: dict[str, DataFrame], sql: str) -> DataFrame:
-    """Register each DataFrame as a temporary view under its name and run ``sql`` over them."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
 
 def preview(df: DataFrame, label: str | None = None, n: int = 20) -> None:
     """Print the first ``n`` rows; never collects the whole result."""
@@ -31,13 +25,6 @@ def merge_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     return kept.unionByName(updates.select(*current.columns))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
-                  partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
 
 def write_with_quarantine(parsed: DataFrame, main_path: str, quarantine_path: str,
                           quarantine_cols: list[str], valid: str = "is_valid",
@@ -81,7 +68,3 @@ def log_sink(label: str, n: int = 20) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         preview(batch.limit(n), f"{label} batch {batch_id}", n)
     return write
-
-
-def with_batch_id(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

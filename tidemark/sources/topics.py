@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import (DATETIME_MS_TEXT, DATETIME_TEXT, SIGNED_INT_TEXT,
                                         UNSIGNED_DIGITS, strict_number)
+from tidemark.functions.times import try_parse_utc
 
 RECORD_COLUMNS = ("partition", "offset")
 
@@ -59,7 +60,7 @@ def decode_transactions(records: DataFrame, keep: tuple[str, ...] = RECORD_COLUM
                           strict_number(F.col("__f0"), "bigint", SIGNED_INT_TEXT).alias("account_id"),
                           strict_number(F.col("__f1"), "bigint", SIGNED_INT_TEXT).alias("amount"),
                           F.when(F.col("__f2").rlike(DATETIME_MS_TEXT),
-                                 F.try_to_timestamp(F.col("__f2"), F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
+                                 try_parse_utc("__f2", "yyyy-MM-dd HH:mm:ss.SSS"))
                           .alias("transaction_time"))
     ok = F.coalesce((F.col("__n") >= 3) & F.col("account_id").isNotNull()
                     & F.col("amount").isNotNull() & F.col("transaction_time").isNotNull(),
@@ -96,6 +97,18 @@ def _field(doc: Column, path: str) -> Column:
     return F.variant_get(doc, path, "string")
 
 
+def whole_json(text: str) -> Column:
+    """The text as a variant; null unless all of it is one JSON value.
+
+    Spark's parser stops after the first value.  Here the text becomes the first
+    item of a list that ends with the text's own hash, so that nothing else can
+    stand behind it.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.variant_get(both, "$[0]", "variant"))
+
+
 def _is_string(doc: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(F.variant_get(doc, path, "variant")) == "STRING", F.lit(False))
 
@@ -109,7 +122,7 @@ def classify_payments(records: DataFrame) -> DataFrame:
     ``yyyy-MM-dd HH:mm:ss``.  Parsing uses Spark's variant type, so field
     types are checked without a Python round trip.
     """
-    doc = F.try_parse_json(F.col("value"))
+    doc = whole_json("value")
     shape = F.schema_of_variant(doc)
     name = _field(doc, "$.msg_name")
     envelope = (doc.isNotNull() & shape.startswith("OBJECT")
@@ -122,7 +135,7 @@ def classify_payments(records: DataFrame) -> DataFrame:
     msg_id = strict_number(_field(doc, "$.data.msg_id"), "bigint", UNSIGNED_DIGITS)
     itime_text = _field(doc, "$.data.itime")
     itime = F.when(itime_text.rlike(DATETIME_TEXT),
-                   F.try_to_timestamp(itime_text, F.lit("yyyy-MM-dd HH:mm:ss")))
+                   try_parse_utc(itime_text, "yyyy-MM-dd HH:mm:ss"))
     status = (F.when(~F.coalesce(envelope, F.lit(False)), F.lit("rejected"))
               .when(name != PAYMENT_NAME, F.lit("skipped"))
               .when(fields_ok & msg_id.isNotNull() & itime.isNotNull(), F.lit("valid"))
@@ -168,6 +181,21 @@ def dedupe_payments(valid: DataFrame) -> DataFrame:
             .select("msg_id", "f.partition", "f.offset", "f.uid", "deliveries"))
 
 
+def payment_envelopes(records: DataFrame) -> DataFrame:
+    """``msg_id, key, value``: each valid payment once, from its earliest delivery, keyed by its uid.
+
+    ``value`` holds the payment fields as delivered and nothing else, so a
+    consumer that meets a ``msg_id`` again can drop the message.
+    """
+    valid = classify_payments(records).where(F.col("status") == "valid")
+    first = F.min_by("value", F.struct("timestamp", "partition", "offset"))
+    doc = F.parse_json("value")
+    once = valid.groupBy("msg_id").agg(first.alias("value")).select(
+        F.col("msg_id").alias("id"), *[_field(doc, f"$.data.{f}").alias(f) for f in PAYMENT_FIELDS])
+    return to_json_envelope(once, PAYMENT_NAME, list(PAYMENT_FIELDS)).select(
+        F.col("id").alias("msg_id"), F.col("uid").alias("key"), "value")
+
+
 def to_keyed_messages(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """``key, value`` message columns: the key as text and the fields as one JSON object."""
     return df.select(F.col(key).cast("string").alias("key"),
