@@ -25,7 +25,9 @@ SPACE = "▁"
 OWN_MARK = "\ud800"
 # Texts are encoded together until they reach this many characters.
 GROUP_CHARS = 1 << 17
-NONE = np.int64(1) << 40
+# The agenda's numbers hold a rank and, in the lowest bits, a place.
+PLACE_BITS = 32
+NONE = np.int64(1) << 28
 # How a character that the model lacks is marked before it becomes bytes.
 CHARACTER = np.int64(1) << 24
 
@@ -99,49 +101,43 @@ class MergeDropout:
         return merged
 
     def _merge(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All words' symbols after merging, and how many each word has."""
+        """All words' symbols after merging, and how many each word has.
+
+        Symbols stay at their places and are linked to their neighbours.  The
+        agenda has the rank and the place of each candidate; that of a word
+        without candidates is dropped when enough others are.
+        """
         symbol = self.of_char[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        number = np.arange(len(words))
         starts = np.cumsum(sizes) - sizes
-        at = np.arange(len(symbol)) - np.repeat(starts, sizes)
-        rank = np.full(len(symbol), NONE)
-        inner = np.ones(len(symbol), bool)
-        inner[starts + sizes - 1] = False
-        i = np.flatnonzero(inner)
-        rank[i] = self._ranks(symbol[i], symbol[i + 1], np.repeat(keys, sizes)[i], at[i])
-        done: list[tuple[np.ndarray, np.ndarray]] = []
-        while len(number):
-            best = np.minimum.reduceat((rank << 22) + np.arange(len(rank)), starts)
-            open_ = best < (NONE << 22)
-            if not open_.all():
-                ended = np.repeat(~open_, sizes)
-                done.append((np.repeat(number[~open_], sizes[~open_]), symbol[ended]))
-                symbol, at, rank = symbol[~ended], at[~ended], rank[~ended]
-                removed = np.cumsum(np.where(open_, 0, sizes))[open_]
-                number, sizes, keys, best = number[open_], sizes[open_], keys[open_], best[open_]
-                if not len(number):
-                    break
-                i = (best & ((1 << 22) - 1)) - removed
-            else:
-                i = best & ((1 << 22) - 1)
-            symbol[i] = best >> 22
-            keep = np.ones(len(symbol), bool)
-            keep[i + 1] = False
-            symbol, at, rank = symbol[keep], at[keep], rank[keep]
-            i -= np.arange(len(i))
-            sizes = sizes - 1
-            ends = np.cumsum(sizes)
-            starts = ends - sizes
-            has_left, has_right = i > starts, i + 1 < ends
-            left = i[has_left]
-            rank[left - 1] = self._ranks(symbol[left - 1], symbol[left], keys[has_left], at[left - 1])
-            rank[i] = NONE
-            right = i[has_right]
-            rank[right] = self._ranks(symbol[right], symbol[right + 1], keys[has_right], at[right])
-        owner = np.concatenate([n for n, _ in done])
-        order = np.argsort(owner, kind="stable")
-        return np.concatenate([s for _, s in done])[order], np.bincount(owner, minlength=len(words))
+        after, before = np.arange(1, len(symbol) + 1), np.arange(-1, len(symbol) - 1)
+        after[starts + sizes - 1] = before[starts] = -1
+        alive = np.ones(len(symbol), bool)
+        i = np.flatnonzero(after >= 0)
+        agenda = np.full(len(symbol), NONE << PLACE_BITS)
+        places = np.arange(len(symbol)) - np.repeat(starts, sizes)
+        agenda[i] = (self._ranks(symbol[i], symbol[i + 1], np.repeat(keys, sizes)[i], places[i]) << PLACE_BITS) + i
+        first, length, moved = starts, sizes, np.zeros(len(words), np.int64)
+        while len(first):
+            best = np.minimum.reduceat(agenda, first - moved)
+            live = best < NONE << PLACE_BITS
+            if live.sum() < 0.8 * len(live):
+                agenda = agenda[np.repeat(live, length)]
+                first, length, keys, best = first[live], length[live], keys[live], best[live]
+                moved = first - (np.cumsum(length) - length)
+                live = slice(None)
+            best, at, key, shift = best[live], first[live], keys[live], moved[live]
+            i = best & ((1 << PLACE_BITS) - 1)
+            j, h = after[i], before[i]
+            k = after[j]
+            symbol[i], after[i], alive[j] = best >> PLACE_BITS, k, False
+            agenda[i - shift] = agenda[j - shift] = NONE << PLACE_BITS
+            right, left = np.flatnonzero(k >= 0), np.flatnonzero(h >= 0)
+            before[k[right]] = i[right]
+            for side, a, b in ((right, i[right], k[right]), (left, h[left], i[left])):
+                ranks = self._ranks(symbol[a], symbol[b], key[side], a - at[side])
+                agenda[a - shift[side]] = (ranks << PLACE_BITS) + a
+        return symbol[alive], np.add.reduceat(alive, starts, dtype=np.int64)
 
     def _words(self, text: str) -> list[str]:
         """The text's words, each led by its spaces as the model writes them; no piece spans two."""
