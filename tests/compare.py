@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("sensor_feed", "click_log", "card_txns", "txn_topic", "spend_report", "pay_topic",
+TABLES = ("sensor_feed", "click_log", "card_txns", "card_feed", "txn_topic", "spend_report", "pay_topic",
           "case_reports", "keyed_values", "number_feed", "text_feed", "class_scores")
 
 

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from tests.streams import land, seq_slices
 from tidemark.plans import card_jobs, number_jobs, sensor_jobs, topic_jobs
+from tidemark.operators import windows
+from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS, load_table
 from tidemark.streaming import jobs
+from tidemark.streaming.upserts import KeyedTable
 
 
 def _stream(spark, folder, name):
@@ -66,6 +69,52 @@ def test_count_window_average_stream_matches_table(spark, data_root, scratch):
     assert spark_rows(streamed) == spark_rows(number_jobs.count_window_average(spark, base))
 
 
+def test_one_keys_shuffled_rows_are_averaged_in_order(spark, scratch):
+    rows = spark.range(60_000).select(F.lit(7).cast("long").alias("key"), (F.col("id") * F.col("id") % 1009).alias("value"),
+                                      F.col("id").alias("seq"))
+    src, sink = os.path.join(scratch, "src"), os.path.join(scratch, "avg")
+    for part in (rows.where("seq < 40001"), rows.where("seq >= 40001")):
+        part.orderBy(F.xxhash64("seq")).repartition(4).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(SCHEMAS["keyed_values"]).parquet(src)
+        query = jobs.start_count_window_average(stream, sink, os.path.join(scratch, "ckpt"), available_now=True)
+        query.awaitTermination(600)
+    assert spark_rows(spark.read.parquet(sink)) == spark_rows(windows.count_window_average(rows, "key", "seq", "value"))
+
+
+def test_small_transactions_expire_without_another_one(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    out = os.path.join(scratch, "outcomes")
+    _replay(spark, load_table(spark, base, "card_feed"), "card_feed",
+            lambda s, c: jobs.start_small_outcomes(s, out, c, available_now=True), 3, scratch)
+    got = spark.read.parquet(out).drop("batch_id")
+    ended = card_jobs.small_txn_outcomes_job(spark, base).where("outcome != 'pending'")
+    assert spark_rows(got) == spark_rows(ended)
+    assert got.where("outcome = 'expired'").count() > 0
+
+
+def test_payments_are_published_once(spark, data_root, scratch):
+    records = load_table(spark, f"{data_root}/sf0.01", "pay_topic")
+    ordered = records.withColumn("seq", F.unix_micros("timestamp") * 16 + F.col("partition"))
+    out, src = os.path.join(scratch, "messages"), os.path.join(scratch, "src")
+    job = jobs.PaymentPublishJob(os.path.join(scratch, "sent"), sinks.batch_folder_sink(out))
+    for part in seq_slices(ordered, 3):
+        land(part.drop("seq"), src)
+        job.start(_stream(spark, src, "pay_topic"), os.path.join(scratch, "ckpt"), available_now=True).awaitTermination(600)
+    want = spark_rows(topic_jobs.publish_payments_job(spark, f"{data_root}/sf0.01"))
+    assert spark_rows(spark.read.parquet(out).drop("batch_id")) == want
+    job.process(part.drop("seq"), 2)
+    assert spark_rows(spark.read.parquet(out).drop("batch_id")) == want
+
+
+def test_keyed_table_folds_its_changes(spark, scratch):
+    table = KeyedTable(os.path.join(scratch, "t"), ["k"], "k long, v long",
+                       spark.createDataFrame([(0, -1), (9, -1)], "k long, v long"), fold_every=3)
+    for batch in [0, 1, 2, 2, 3, 4]:
+        table.upsert(spark.createDataFrame([(batch % 3, batch)], "k long, v long"), batch)
+    assert sorted(map(tuple, table.read(spark, 4).collect())) == [(0, 3), (1, 4), (2, 2), (9, -1)]
+    assert sorted(map(tuple, table.read(spark, 2).collect())) == [(0, 0), (1, 1), (2, 2), (9, -1)]
+
+
 def test_spend_report_stream_upserts_like_the_table_job(spark, data_root, scratch):
     base = f"{data_root}/sf0.01"
     records = load_table(spark, base, "txn_topic")
@@ -81,7 +130,7 @@ def test_spend_report_stream_upserts_like_the_table_job(spark, data_root, scratc
         query.awaitTermination(600)
         assert query.exception() is None
         last = query.lastProgress["batchId"] if query.lastProgress else last
-    final = spark.read.parquet(job.version_path(last))
+    final = job.report.read(spark, last)
     assert spark_rows(final) == spark_rows(topic_jobs.spend_report_job(spark, base))
 
 
@@ -119,7 +168,7 @@ def test_payment_dedupe_stream_matches_table(spark, data_root, scratch):
         query.awaitTermination(600)
         assert query.exception() is None
         last = query.lastProgress["batchId"] if query.lastProgress else last
-    final = spark.read.parquet(job.version_path(last))
+    final = job.payments.read(spark, last)
     assert spark_rows(final) == spark_rows(topic_jobs.dedupe_payment_messages(spark, base))
 
 

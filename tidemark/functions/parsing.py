@@ -62,10 +62,19 @@ def parse_readings(lines: DataFrame, line: str = "line", keep: tuple[str, ...] =
                                    for c in ("sensor_id", "ts", "vc")], "is_valid")
 
 
+# Seconds from 1970 up to which an event time and its window fit a timestamp.
+MAX_EVENT_S = 9_223_372_036_000
+
+
+def has_event_time(ts: str) -> Column:
+    """Whether epoch seconds are near enough to be a timestamp."""
+    return F.col(ts).between(-MAX_EVENT_S, MAX_EVENT_S)
+
+
 def valid_readings(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Only the well-formed readings, with ``seq`` and any ``extra`` columns kept."""
+    """The well-formed readings with an event time, with ``seq`` and any ``extra`` columns kept."""
     return (parse_readings(lines, keep=("seq", *extra), on_error="drop")
-            .drop("is_valid"))
+            .where(has_event_time("ts")).drop("is_valid"))
 
 
 def parse_integers(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("seq",),

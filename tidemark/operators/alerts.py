@@ -37,6 +37,33 @@ def small_then_large(df: DataFrame, key: str = "account_id", ts: str = "ts", seq
                     F.col(ts).alias("large_ts"), F.col(amount).alias("large_amount")))
 
 
+def small_outcomes(df: DataFrame, key: str = "account_id", arrival: str = "arrival_ts", seq: str = "seq",
+                   amount: str = "amount", small: float = 1.0, large: float = 500.0, wait_s: int = 60,
+                   buckets: SeqBuckets | None = None) -> DataFrame:
+    """How each row below ``small`` ends, by when the key's next row arrives.
+
+    Within ``wait_s`` it is ``alerted`` by a row above ``large`` and ``cleared``
+    by any other.  Otherwise it is ``expired`` once the table's newest arrival
+    is that much later, and ``pending`` before.  NaN is neither small nor large.
+    Output: ``seq, key, outcome, next_seq, ended_at``.
+    """
+    rows = df.select(key, seq, amount, arrival)
+    mine = F.struct(F.col(seq).alias("seq"), F.col(amount).alias("amount"), F.col(arrival).alias("at"))
+    follow = previous_row(rows.withColumn("__row", mine), [key], [seq], ["__row"], out="__prev", buckets=buckets)
+    last = rows.groupBy(key).agg(F.max_by(mine, seq).alias("row"))
+    pairs = (follow.select(key, F.col("__prev.__row").alias("row"), F.col("__row").alias("next"))
+             .unionByName(last, allowMissingColumns=True).where(F.col("row.amount") < small))
+    wait = F.expr(f"INTERVAL {wait_s} SECONDS")
+    soon = F.col("next.at") < F.col("row.at") + wait
+    newest = df.select(F.max(arrival)).scalar()
+    outcome = (F.when(soon & (F.col("next.amount") > large) & ~F.isnan("next.amount"), "alerted")
+               .when(soon, "cleared").when(newest >= F.col("row.at") + wait, "expired").otherwise("pending"))
+    return (pairs.withColumn("outcome", outcome)
+            .select("row.seq", key, "outcome", F.when(soon, F.col("next.seq")).alias("next_seq"),
+                    F.when(soon, F.col("next.at")).when(F.col("outcome") == "expired", F.col("row.at") + wait)
+                    .alias("ended_at")))
+
+
 def key_deadlines(df: DataFrame, key: str, event_ms: str, seq: str, deadline_ms: int,
                   delay_ms: int) -> DataFrame:
     """Per key, a timer at the absolute time ``deadline_ms`` that fires once.

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.processors import InArrivalOrder
+
 
 def _python_partitions(df: DataFrame) -> int:
     """Partitions for a Python stage: the configured shuffle width, kept as is.
@@ -126,21 +128,26 @@ def window_apply(df: DataFrame, keys: list[str], ts: str | Column, size: str,
     return arranged.mapInPandas(run, struct)
 
 
-def keyed_process(df: DataFrame, keys: list[str], seq: str, processor_factory: Callable,
+def keyed_process(df: DataFrame, keys: list[str], order: str | list[str], processor_factory: Callable,
                   output_schema: str | T.StructType, time_mode: str = "None") -> DataFrame:
-    """Run a per-key processor with state (and timers) over rows in ``seq`` order per key.
+    """Run a per-key processor with state and timers over each key's rows in arrival order.
 
     ``processor_factory`` returns a ``StatefulProcessor``.  On a table the
-    rows are clustered by key and sorted by ``(key, seq)`` first, so the
-    processor sees each key's rows in arrival order, chunk by chunk, without
-    the key's rows being gathered at once.  On a stream each micro-batch is
-    handed over per key; the processor sorts it and keeps its state across
-    batches, which requires ``seq`` to rise per key from one batch to the next.
+    rows are clustered by key and sorted by ``order`` first, so the processor
+    sees them chunk by chunk, without a key's rows being gathered at once.  On
+    a stream each micro-batch's rows of a key are sorted before the processor
+    gets them, and its state carries over; ``order`` must rise per key from one
+    batch to the next.  Event-time timers need ``time_mode="EventTime"`` and a
+    watermark on ``df``.
     """
     df.sparkSession.streams  # starts the state store coordinator the operator needs
-    if not df.isStreaming:
+    order = [order] if isinstance(order, str) else order
+    processor = processor_factory()
+    if df.isStreaming:
+        processor = InArrivalOrder(processor, order)
+    else:
         df = (df.repartition(_python_partitions(df), *[F.col(k) for k in keys])
-              .sortWithinPartitions(*keys, seq))
+              .sortWithinPartitions(*keys, *order))
     return df.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=processor_factory(), outputStructType=output_schema,
+        statefulProcessor=processor, outputStructType=output_schema,
         outputMode="Append", timeMode=time_mode)

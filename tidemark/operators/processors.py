@@ -1,7 +1,8 @@
 """Stateful per-key processors for ``keyed_process`` and the streaming jobs.
 
-Each processor handles a key's rows in arrival order, chunk by chunk, and
-keeps only a few numbers per key in Spark's state store.
+``keyed_process`` hands each processor a key's rows in arrival order, in one or
+more frames; the processor keeps only a few numbers per key in Spark's state
+store.
 """
 
 from __future__ import annotations
@@ -13,13 +14,6 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-COUNT_AVERAGE_OUTPUT = T.StructType([
-    T.StructField("key", T.LongType()),
-    T.StructField("group_index", T.LongType()),
-    T.StructField("last_seq", T.LongType()),
-    T.StructField("avg", T.LongType()),
-])
-
 _COUNT_AVERAGE_STATE = T.StructType([
     T.StructField("filled", T.LongType()),
     T.StructField("total", T.LongType()),
@@ -27,6 +21,30 @@ _COUNT_AVERAGE_STATE = T.StructType([
 ])
 
 
+class InArrivalOrder(StatefulProcessor):
+    """Sorts all of a key's rows in a micro-batch before another processor sees them.
+
+    Spark delivers them in pieces and in no order.  A micro-batch's rows of one
+    key must fit in a task's memory, which the trigger's size limit bounds.
+    """
+
+    def __init__(self, inner: StatefulProcessor, order: list[str]):
+        self.inner, self.order = inner, order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.inner.init(handle)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable", ignore_index=True)
+        yield from self.inner.handleInputRows(key, iter([batch]), timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self.inner.handleExpiredTimer(key, timerValues, expiredTimerInfo)
+
+    def close(self) -> None:
+        self.inner.close()
+
+
 def _truncated_div(total: np.ndarray, n: int) -> np.ndarray:
     return np.sign(total) * (np.abs(total) // n)
 
@@ -47,7 +65,6 @@ class CountAverageProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         filled, total, group = self.state.get() if self.state.exists() else (0, 0, 0)
         for chunk in rows:
-            chunk = chunk.sort_values(self.seq, kind="stable")
             vals = chunk[self.value].to_numpy(dtype=np.int64)
             seqs = chunk[self.seq].to_numpy(dtype=np.int64)
             pos = filled + np.arange(len(vals))
@@ -72,3 +89,97 @@ class CountAverageProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class SmallTransactionProcessor(StatefulProcessor):
+    """Pairs each small transaction with the account's next one.
+
+    Rows carry ``seq``, ``amount``, ``at_us`` and ``timer_ms``.  Only an
+    account's last row waits in the state, and only if it is small.  Its timer
+    removes it when the watermark passes ``timer_ms``, whether or not the
+    account has another transaction.  Subclasses say what a pair and an expired
+    row give.
+    """
+
+    FIELDS = ["seq", "amount", "at_us", "timer_ms"]
+    STATE = "seq long, amount double, at_us long, timer_ms long"
+
+    def __init__(self, small: float = 1.0, large: float = 500.0, within_s: int = 60):
+        self.small, self.large, self.within_us = small, large, within_s * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getValueState("waiting", self.STATE)
+
+    def _take(self) -> pd.DataFrame | None:
+        if not self.waiting.exists():
+            return None
+        row = pd.DataFrame([tuple(self.waiting.get())], columns=self.FIELDS)
+        self.waiting.clear()
+        return row
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        last = self._take()
+        if last is not None:
+            self.handle.deleteTimer(int(last["timer_ms"].iloc[0]))
+        for batch in rows:
+            batch = batch[self.FIELDS]
+            if last is not None:
+                batch = pd.concat([last, batch], ignore_index=True)
+            i = np.flatnonzero(batch["amount"].to_numpy(float)[:-1] < self.small)
+            if len(i):
+                yield self.paired(key[0], batch.iloc[i].reset_index(drop=True),
+                                  batch.iloc[i + 1].reset_index(drop=True))
+            last = batch.iloc[-1:]
+        seq, amount, at_us, timer_ms = last.iloc[0]
+        if amount < self.small:
+            self.waiting.update((int(seq), float(amount), int(at_us), int(timer_ms)))
+            self.handle.registerTimer(int(timer_ms))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        row = self._take()
+        if row is not None:
+            yield self.expired(key[0], row)
+
+    def paired(self, account, first: pd.DataFrame, then: pd.DataFrame) -> pd.DataFrame:
+        raise NotImplementedError
+
+    def expired(self, account, row: pd.DataFrame) -> pd.DataFrame:
+        raise NotImplementedError
+
+    def close(self) -> None:
+        pass
+
+
+class SmallThenLargeProcessor(SmallTransactionProcessor):
+    """An alert for each small transaction directly followed, soon enough, by a large one."""
+
+    OUTPUT = "account_id long, small_seq long, small_us long, large_seq long, large_us long, large_amount double"
+
+    def _frame(self, account, first: pd.DataFrame, then: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"account_id": account, "small_seq": first["seq"], "small_us": first["at_us"],
+                             "large_seq": then["seq"], "large_us": then["at_us"], "large_amount": then["amount"]})
+
+    def paired(self, account, first: pd.DataFrame, then: pd.DataFrame) -> pd.DataFrame:
+        hit = (then["amount"] > self.large) & (then["at_us"] - first["at_us"] < self.within_us)
+        return self._frame(account, first[hit], then[hit])
+
+    def expired(self, account, row: pd.DataFrame) -> pd.DataFrame:
+        return self._frame(account, row[:0], row[:0])
+
+
+class SmallOutcomeProcessor(SmallTransactionProcessor):
+    """How each small transaction ended: ``alerted``, ``cleared`` or ``expired``."""
+
+    OUTPUT = "seq long, account_id long, outcome string, next_seq long, ended_us long"
+
+    def paired(self, account, first: pd.DataFrame, then: pd.DataFrame) -> pd.DataFrame:
+        soon = then["at_us"] - first["at_us"] < self.within_us
+        ended = np.where(then["amount"] > self.large, "alerted", "cleared")
+        return pd.DataFrame({"seq": first["seq"], "account_id": account, "outcome": np.where(soon, ended, "expired"),
+                             "next_seq": then["seq"].astype("Int64").where(soon),
+                             "ended_us": then["at_us"].where(soon, first["at_us"] + self.within_us)})
+
+    def expired(self, account, row: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"seq": row["seq"], "account_id": account, "outcome": "expired",
+                             "next_seq": pd.array([None], "Int64"), "ended_us": row["at_us"] + self.within_us})

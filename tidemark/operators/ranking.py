@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Parts into which a window's items are cut to rank them on a stream.
+ITEM_SLICES = 4096
 
 
 def rank_in_group(df: DataFrame, group: str, value: str, out: str = "rank") -> DataFrame:
@@ -77,17 +79,21 @@ def window_top_n(df: DataFrame, ts: str | Column, item: str, size: str, n: int =
 
 def top_n_by_window_stream(df: DataFrame, ts: str, item: str, size: str, n: int = 2,
                            count_col: str = "clicks") -> DataFrame:
-    """Streaming form of ``window_top_n``: two chained aggregations, no analytic window.
+    """Streaming form of ``window_top_n``: chained aggregations, no analytic window.
 
-    The first counts per ``(window, item)``; the second keeps, per window, the
-    first ``n`` of ``(-count, item)`` sorted.  Needs a watermark on ``ts``.
+    The first counts per ``(window, item)``; the next keep the first ``n`` of
+    ``(-count, item)``, first per window and slice of the items, then per
+    window, so no array holds all of a window's items.  Needs a watermark on ``ts``.
     """
+    def first_n(entries: Column) -> Column:
+        return F.slice(F.sort_array(entries), 1, n)
+
+    entry = F.struct((-F.col(count_col)).alias("neg"), F.col(item).alias("item"))
     counts = (df.groupBy(F.window(ts, size).alias("window"), F.col(item))
               .agg(F.count(F.lit(1)).alias(count_col)))
-    best = (counts.groupBy("window")
-            .agg(F.slice(F.sort_array(F.collect_list(
-                F.struct((-F.col(count_col)).alias("neg"), F.col(item).alias("item")))), 1, n)
-                .alias("best")))
+    best = (counts.groupBy("window", F.pmod(F.xxhash64(item), F.lit(ITEM_SLICES)).alias("slice"))
+            .agg(first_n(F.collect_list(entry)).alias("best"))
+            .groupBy("window").agg(first_n(F.flatten(F.collect_list("best"))).alias("best")))
     return (best.select("window", F.posexplode("best").alias("pos", "b"))
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),

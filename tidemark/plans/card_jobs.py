@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import times
 from tidemark.functions.times import utc_hour
-from tidemark.operators.alerts import alert_every_row, small_then_large
+from tidemark.operators.alerts import alert_every_row, small_outcomes, small_then_large
 from tidemark.operators.ids import assign_time_ids
 from tidemark.operators.sequence import plan_seq_buckets
 from tidemark.sources.tables import arrival_order, load_table
@@ -34,6 +34,12 @@ def fraud_small_large_job(spark: SparkSession, base: str) -> DataFrame:
     return _alerts(spark, base)
 
 
+def small_txn_outcomes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each small transaction of the feed led to an alert, was cleared, expired or still waits."""
+    buckets = plan_seq_buckets(arrival_order(spark, base, "card_feed"), "seq")
+    return small_outcomes(load_table(spark, base, "card_feed"), buckets=buckets)
+
+
 def hourly_fraud_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per hour of the alerting transaction: alert count and distinct accounts alerted."""
     alerts = _alerts(spark, base)

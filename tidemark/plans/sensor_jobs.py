@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import parse_readings, valid_readings
+from tidemark.functions.parsing import has_event_time, parse_readings, valid_readings
 from tidemark.functions.times import to_event_time
 from tidemark.operators import lateness, windows
 from tidemark.operators.alerts import key_deadlines
@@ -41,9 +41,9 @@ def parse_sensor_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_sensor_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The malformed lines with their ``seq``, for a quarantine sink."""
+    """The lines that are malformed or too far in time, with their ``seq``, for a quarantine sink."""
     feed = load_table(spark, base, "sensor_feed")
-    return (parse_readings(feed, keep=("seq", "line")).where(~F.col("is_valid"))
+    return (parse_readings(feed, keep=("seq", "line")).where(~(F.col("is_valid") & has_event_time("ts")))
             .select("seq", "line"))
 
 
@@ -160,6 +160,23 @@ def too_late_readings(spark: SparkSession, base: str) -> DataFrame:
             .select("seq", "sensor_id", "event_ms"))
 
 
+def late_window_backfill_job(spark: SparkSession, base: str) -> DataFrame:
+    """Corrected counts of the windows that too-late readings belong to.
+
+    Upserting them by sensor and window into the published counts gives the
+    same table however often it is done.
+    """
+    c = _classified(spark, base)
+    late = F.count_if(F.col("class") == lateness.TOO_LATE)
+    return (c.groupBy("sensor_id", "window_start_ms")
+            .agg((F.count(F.lit(1)) - late).alias("published_count"), late.alias("late_count"),
+                 F.count(F.lit(1)).alias("row_count"))
+            .where("late_count > 0")
+            .select("sensor_id", F.timestamp_millis("window_start_ms").alias("window_start"),
+                    F.timestamp_millis(F.col("window_start_ms") + SIZE_MS).alias("window_end"),
+                    "published_count", "late_count", "row_count"))
+
+
 def native_late_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s window, counts kept by a native watermark of delay plus lateness.
 

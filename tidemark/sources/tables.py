@@ -32,6 +32,15 @@ CARD_TXNS = T.StructType([
     T.StructField("seq", T.LongType()),
 ])
 
+CARD_FEED = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("txn_id", T.LongType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("ts", T.TimestampType()),
+])
+
 TOPIC_RECORDS = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("value", T.StringType()),
@@ -84,6 +93,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sensor_feed": SENSOR_FEED,
     "click_log": CLICK_LOG,
     "card_txns": CARD_TXNS,
+    "card_feed": CARD_FEED,
     "txn_topic": TOPIC_RECORDS,
     "pay_topic": TOPIC_RECORDS,
     "spend_report": SPEND_REPORT,

@@ -6,26 +6,23 @@ or files landing in a folder), starts the query and returns its handle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tidemark.functions.parsing import parse_readings
+from tidemark.functions.parsing import has_event_time, parse_readings, valid_readings
 from tidemark.functions.text import space_tokens
 from tidemark.operators import lateness
 from tidemark.operators.alerts import alert_every_row
-from tidemark.operators.processors import CountAverageProcessor
+from tidemark.operators.custom import keyed_process
+from tidemark.operators.processors import (CountAverageProcessor, SmallOutcomeProcessor, SmallThenLargeProcessor,
+                                           SmallTransactionProcessor)
 from tidemark.operators.ranking import top_n_by_window_stream
 from tidemark.operators.windows import hourly_spend
-from tidemark.session import checkpoint_root
 from tidemark.sources import sinks
-from tidemark.sources.topics import (dedupe_payments, rejected_transactions, to_keyed_messages,
+from tidemark.sources.topics import (dedupe_payments, payment_envelopes, rejected_transactions, to_keyed_messages,
                                      valid_payments, valid_transactions, write_keyed_messages)
+from tidemark.streaming.upserts import KeyedTable
 
 
 def _folder(root: str, *parts: str) -> str:
@@ -120,83 +117,47 @@ def start_fraud_alerts(txns: DataFrame, table_path: str, checkpoint: str,
 
 # --- small-then-large alerts with per-account state ------------------------------
 
-SMALL_LARGE_OUTPUT = T.StructType([
-    T.StructField("account_id", T.LongType()),
-    T.StructField("small_seq", T.LongType()),
-    T.StructField("small_ts", T.TimestampType()),
-    T.StructField("large_seq", T.LongType()),
-    T.StructField("large_ts", T.TimestampType()),
-    T.StructField("large_amount", T.DoubleType()),
-])
-_PENDING_SMALL = T.StructType([
-    T.StructField("small_seq", T.LongType()),
-    T.StructField("small_ts", T.TimestampType()),
-])
-
-
-class SmallThenLargeProcessor(StatefulProcessor):
-    """Per account, the pending small transaction (if the last row was small).
-
-    Each micro-batch's rows of an account are ordered by ``(seq, txn_id)``;
-    the first is compared with the pending small row of earlier batches.  The
-    pending row is replaced or cleared by the account's next row, and a
-    later row more than ``within_s`` after it cannot alert, so state is at
-    most one small row per account.  No processing-time timer is used: such
-    timers keep a query running empty micro-batches.
-    """
+def _followed(txns: DataFrame, processor: SmallTransactionProcessor, at: str, taken_at: Column,
+              tie: tuple[str, ...] = (), within_s: int = 60) -> DataFrame:
+    """Run a small-transaction processor whose waiting rows expire ``within_s`` after ``taken_at``.
 
-    def __init__(self, small: float = 1.0, large: float = 500.0, within_s: int = 60):
-        self.small, self.large, self.within_s = small, large, within_s
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.pending = handle.getValueState("pending_small", _PENDING_SMALL)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["seq", "txn_id"],
-                                                                     kind="stable")
-        prev_amount = batch["amount"].shift(1)
-        prev_ts = batch["ts"].shift(1)
-        prev_seq = batch["seq"].shift(1)
-        if self.pending.exists():
-            pending_seq, pending_ts = self.pending.get()
-            prev_amount.iloc[0] = self.small - 1.0
-            prev_ts.iloc[0] = pd.Timestamp(pending_ts)
-            prev_seq.iloc[0] = pending_seq
-        gap = batch["ts"] - prev_ts
-        hit = ((batch["amount"] > self.large) & (prev_amount < self.small)
-               & (gap < pd.Timedelta(seconds=self.within_s)))
-        last = batch.iloc[-1]
-        if last["amount"] < self.small:
-            self.pending.update((int(last["seq"]), last["ts"].to_pydatetime()))
-        else:
-            self.pending.clear()
-        if hit.any():
-            found = batch[hit]
-            yield pd.DataFrame({
-                "account_id": found["account_id"].astype("int64"),
-                "small_seq": prev_seq[hit].astype("int64"),
-                "small_ts": prev_ts[hit],
-                "large_seq": found["seq"].astype("int64"),
-                "large_ts": found["ts"],
-                "large_amount": found["amount"],
-            })
-
-    def close(self) -> None:
-        pass
+    The watermark trails ``taken_at`` by that time, so a row's timer is set to
+    its own ``taken_at``, and rows taken out of order by less are not dropped.
+    """
+    rows = (txns.select("account_id", "seq", *tie, "amount", F.unix_micros(at).alias("at_us"),
+                        taken_at.alias("taken_at"))
+            .withWatermark("taken_at", f"{within_s} seconds")
+            .withColumn("timer_ms", F.unix_millis("taken_at")))
+    return keyed_process(rows, ["account_id"], ["seq", *tie], lambda: processor, processor.OUTPUT, "EventTime")
 
 
 def small_then_large_stream(txns: DataFrame, small: float = 1.0, large: float = 500.0,
                             within_s: int = 60) -> DataFrame:
-    """Streaming form of ``small_then_large``: per account, only a pending small row is kept.
+    """Streaming form of ``small_then_large``: per account, only a waiting small row is kept.
+
+    Requires ``seq`` to rise per account from one micro-batch to the next.  A
+    waiting row leaves the state a minute after it was read, when the next
+    batch comes.  Exact duplicate rows of a large transaction alert once (the
+    copy follows a large row).
+    """
+    alerts = _followed(txns, SmallThenLargeProcessor(small, large, within_s), "ts", F.current_timestamp(),
+                       ("txn_id",), within_s)
+    return alerts.select("account_id", "small_seq", F.timestamp_micros("small_us").alias("small_ts"),
+                         "large_seq", F.timestamp_micros("large_us").alias("large_ts"), "large_amount")
+
 
-    Requires ``seq`` to rise per account from one micro-batch to the next.
-    Exact duplicate rows of a large transaction alert once (the copy follows
-    a large row).
+def start_small_outcomes(txns: DataFrame, table_path: str, checkpoint: str,
+                         available_now: bool = False) -> StreamingQuery:
+    """How each small transaction ends, in arrival time: alerted, cleared or expired after a minute.
+
+    An expired one is reported as soon as later arrivals of any account show
+    that its minute is over.  Those still waiting are in the state only.
     """
-    rows = txns.select("account_id", "txn_id", "amount", "ts", "seq")
-    return rows.groupBy("account_id").transformWithStateInPandas(
-        statefulProcessor=SmallThenLargeProcessor(small, large, within_s),
-        outputStructType=SMALL_LARGE_OUTPUT, outputMode="Append", timeMode="None")
+    ended = _followed(txns, SmallOutcomeProcessor(), "arrival_ts", F.col("arrival_ts"))
+    out = ended.select("seq", "account_id", "outcome", "next_seq", F.timestamp_micros("ended_us").alias("ended_at"))
+    writer = (out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(sinks.batch_folder_sink(table_path)))
+    return _trigger(writer, available_now).start()
 
 
 def start_small_then_large(txns: DataFrame, table_path: str, checkpoint: str,
@@ -232,7 +193,11 @@ def start_publish_fraud_alerts(txns: DataFrame, message_sink, table_path: str, c
 
 
 def kafka_sink(options: dict[str, str]):
-    """A micro-batch sink publishing ``key, value`` messages to Kafka with ``acks=all``."""
+    """A micro-batch sink publishing ``key, value`` messages to Kafka with ``acks=all``.
+
+    Kafka writes cannot be taken back: a retried batch publishes its messages
+    again, so each should carry an id by which consumers drop repeats.
+    """
     def write(messages: DataFrame, batch_id: int) -> None:
         write_keyed_messages(messages, options)
     return write
@@ -243,10 +208,8 @@ def kafka_sink(options: dict[str, str]):
 def start_count_window_average(values: DataFrame, sink_path: str, checkpoint: str,
                                n: int = 2, available_now: bool = False) -> StreamingQuery:
     """Per key, the truncated average of each ``n`` consecutive values, kept in key state."""
-    out = values.select("key", "seq", "value").groupBy("key").transformWithStateInPandas(
-        statefulProcessor=CountAverageProcessor(n), outputStructType=
-        "key long, group_index long, last_seq long, avg long",
-        outputMode="Append", timeMode="None")
+    out = keyed_process(values.select("key", "seq", "value"), ["key"], ["seq", "value"],
+                        lambda: CountAverageProcessor(n), "key long, group_index long, last_seq long, avg long")
     writer = (out.writeStream.outputMode("append").format("parquet").option("path", sink_path)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
@@ -259,8 +222,7 @@ class LateWindowJob:
 
     Spark's own watermark drops late rows before any operator sees them, so
     this job keeps its progress in small tables of its own, one version per
-    batch id under ``state_root`` (by default a folder under the session's
-    ``spark.checkpoint.dir``): the newest event time seen, and the open
+    batch id under ``state_root`` (by default ``_state`` in ``out_root``): the newest event time seen, and the open
     windows' on-time and late counts.  Each batch is classified against the
     newest event time of earlier batches (and of earlier rows of the batch),
     exactly as the table operator does.  Outputs per batch id: ``windows``
@@ -269,11 +231,10 @@ class LateWindowJob:
 
     def __init__(self, out_root: str, state_root: str | None = None, size_ms: int = 10_000,
                  delay_ms: int = 3_000, lateness_ms: int = 2_000):
-        self.out_root, self._state_root = out_root, state_root
+        self.out_root, self.state_root = out_root, state_root or _folder(out_root, "_state")
         self.size_ms, self.delay_ms, self.lateness_ms = size_ms, delay_ms, lateness_ms
 
     def _read_state(self, spark: SparkSession, batch_id: int) -> tuple[int | None, DataFrame | None]:
-        self.state_root = self._state_root or _folder(checkpoint_root(spark), "late-window-state")
         if batch_id == 0:
             return None, None
         prev = _folder(self.state_root, f"batch_id={batch_id - 1}")
@@ -286,9 +247,10 @@ class LateWindowJob:
         max_before, open_windows = self._read_state(spark, batch_id)
         parsed = parse_readings(lines, keep=("seq", "line"))
         out = _folder(self.out_root, "{}", f"batch_id={batch_id}")
-        (parsed.where(~F.col("is_valid")).select("seq", "line")
+        usable = F.col("is_valid") & has_event_time("ts")
+        (parsed.where(~usable).select("seq", "line")
          .write.mode("overwrite").parquet(out.format("rejected")))
-        valid = (parsed.where("is_valid").select("seq", "sensor_id", "ts")
+        valid = (parsed.where(usable).select("seq", "sensor_id", "ts")
                  .withColumn("event_ms", F.col("ts") * 1000))
         classified = lateness.classify_lateness(valid, "event_ms", "seq", self.size_ms,
                                                 self.delay_ms, self.lateness_ms,
@@ -318,23 +280,17 @@ class LateWindowJob:
                                      F.max("emitted").alias("emitted")))
         end = F.col("window_start_ms") + F.lit(self.size_ms)
         closing = F.lit(wm is not None) & (end - 1 <= F.lit(wm if wm is not None else 0))
-        late_rows = (classified.where(F.col("class") == lateness.LATE_ACCEPTED)
-                     .select(*win, "seq").join(before.select(*win, F.col("late").alias("late_before"),
-                                                             F.col("on_time").alias("on_before")),
-                                               win, "left"))
         firsts = (merged.where(closing & ~F.col("emitted") & (F.col("on_time") > 0))
                   .select("sensor_id", F.timestamp_millis("window_start_ms").alias("window_start"),
                           F.timestamp_millis(end).alias("window_end"),
                           F.lit(0).alias("revision"), F.col("on_time").alias("row_count")))
-        ranked = late_rows.withColumn("k", F.row_number().over(
-            Window.partitionBy(*win).orderBy("seq")))
-        batch_on = counts.select(*win, F.col("on_time").alias("on_now"))
-        agains = (ranked.join(batch_on, win, "left")
+        earlier = before.select(*win, F.col("late").alias("late_before"), F.col("on_time").alias("on_before"))
+        revision = F.coalesce(F.col("late_before"), F.lit(0)) + F.col("k")
+        agains = (counts.where(F.col("late") > 0).join(earlier, win, "left")
+                  .withColumn("k", F.explode(F.sequence(F.lit(1), F.col("late"))))
                   .select("sensor_id", F.timestamp_millis("window_start_ms").alias("window_start"),
-                          F.timestamp_millis(end).alias("window_end"),
-                          (F.coalesce(F.col("late_before"), F.lit(0)) + F.col("k")).alias("revision"),
-                          (F.coalesce(F.col("on_before"), F.lit(0)) + F.coalesce(F.col("on_now"), F.lit(0))
-                           + F.coalesce(F.col("late_before"), F.lit(0)) + F.col("k")).alias("row_count")))
+                          F.timestamp_millis(end).alias("window_end"), revision.alias("revision"),
+                          (F.coalesce(F.col("on_before"), F.lit(0)) + F.col("on_time") + revision).alias("row_count")))
         (firsts.unionByName(agains)
          .select("sensor_id", "window_start", "window_end", F.col("revision").cast("int"),
                  F.col("row_count").cast("bigint"))
@@ -353,48 +309,24 @@ class LateWindowJob:
 
 # --- hourly spend upserted into a keyed table ------------------------------------
 
-class KeyedUpsert:
-    """A keyed table kept as versions: version ``N`` is version ``N-1`` with batch ``N``'s rows
-    replacing those of the same key (the seed table stands before version 0).
-
-    Building each version from the previous one makes a retried batch
-    rebuild the same version, so restarts neither lose nor double-count.
-    """
-
-    def __init__(self, table_root: str, keys: list[str], schema: str, seed: DataFrame | None = None):
-        self.table_root, self.keys, self.schema, self.seed = table_root, keys, schema, seed
-
-    def version_path(self, batch_id: int) -> str:
-        return _folder(self.table_root, f"version={batch_id}")
-
-    def process(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        if batch_id == 0:
-            current = self.seed if self.seed is not None else spark.createDataFrame([], self.schema)
-        else:
-            current = spark.read.parquet(self.version_path(batch_id - 1))
-        sinks.merge_by_key(current, updates, self.keys) \
-            .write.mode("overwrite").parquet(self.version_path(batch_id))
-
-
-class SpendReportJob(KeyedUpsert):
+class SpendReportJob:
     """Hourly spend per account from CSV transaction records, upserted into a keyed table.
 
     A streaming aggregation keeps the running sum per ``(account_id,
     log_ts)``; update mode hands each batch the keys whose sums changed, and
-    those replace the old rows in the next table version.  Late records still
+    those replace the old rows of the report.  Late records still
     count: the 5 s watermark on ``transaction_time`` is declared, but the
     grouping key is the hour, so no record is dropped for being late.
     """
 
     def __init__(self, table_root: str, seed: DataFrame | None = None):
-        super().__init__(table_root, ["account_id", "log_ts"],
-                         "account_id long, log_ts timestamp, amount long", seed)
+        self.report = KeyedTable(table_root, ["account_id", "log_ts"],
+                                 "account_id long, log_ts timestamp, amount long", seed)
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         sums = hourly_spend(valid_transactions(records, watermark="5 seconds"))
         writer = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(self.process))
+                  .foreachBatch(self.report.upsert))
         return _trigger(writer, available_now).start()
 
 
@@ -419,7 +351,7 @@ def start_transaction_quarantine(records: DataFrame, quarantine_path: str, count
     return _trigger(writer, available_now).start()
 
 
-class PaymentDedupeJob(KeyedUpsert):
+class PaymentDedupeJob:
     """One row per payment ``msg_id`` (first delivery and delivery count), kept as a keyed table.
 
     The seen ids live in the streaming aggregation's state, so a restart
@@ -427,61 +359,70 @@ class PaymentDedupeJob(KeyedUpsert):
     """
 
     def __init__(self, table_root: str):
-        super().__init__(table_root, ["msg_id"],
-                         "msg_id long, partition int, offset long, uid string, deliveries long")
+        self.payments = KeyedTable(table_root, ["msg_id"],
+                                   "msg_id long, partition int, offset long, uid string, deliveries long")
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         writer = (dedupe_payments(valid_payments(records)).writeStream.outputMode("update")
-                  .option("checkpointLocation", checkpoint).foreachBatch(self.process))
+                  .option("checkpointLocation", checkpoint).foreachBatch(self.payments.upsert))
+        return _trigger(writer, available_now).start()
+
+
+class PaymentPublishJob:
+    """Each payment published once, as ``payment_envelopes`` writes it, when its first delivery is read.
+
+    The messages sent so far are a keyed table under ``table_root``; a retried
+    batch sends its own messages again, with the same ``msg_id`` and text.  A
+    folder sink replaces them.  A topic keeps both copies, and its consumers
+    drop the second by ``msg_id``.
+    """
+
+    def __init__(self, table_root: str, message_sink):
+        self.sent = KeyedTable(table_root, ["msg_id"], "msg_id long, key string, value string")
+        self.message_sink = message_sink
+
+    def process(self, records: DataFrame, batch_id: int) -> None:
+        self.message_sink(self.sent.insert_new(payment_envelopes(records), batch_id), batch_id)
+
+    def start(self, records: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
         return _trigger(writer, available_now).start()
 
 
 class DeadlineTimerJob:
     """Per-key absolute deadline timers on a stream of sensor lines, each fired once.
 
-    Progress tables versioned by batch id hold the newest event time and,
-    per key, its first ``seq`` and whether its timer fired.  After each
-    batch, every registered, unfired key whose deadline is at or below the
-    watermark (newest event time minus ``delay_ms`` minus 1 ms) fires into
-    the batch's output folder.  A retried batch rebuilds the same version, so
-    no deadline fires twice across restarts.
+    A key registers its timer with its first reading.  All timers fire when the
+    watermark (newest event time minus ``delay_ms`` minus 1 ms) first reaches
+    the deadline, and those of keys that appear later fire at once.  Each batch
+    writes only its new keys and the newest event time, under ``state_root`` (by
+    default ``_state`` in ``out_root``).  A retried batch does the same again,
+    so no deadline fires twice across restarts.
     """
 
     def __init__(self, out_root: str, state_root: str | None = None, deadline_ms: int = 5000,
                  delay_ms: int = 2000):
-        self.out_root, self._state_root = out_root, state_root
+        self.out_root, self.state_root = out_root, state_root or _folder(out_root, "_state")
         self.deadline_ms, self.delay_ms = deadline_ms, delay_ms
+        self.timers = KeyedTable(_folder(self.state_root, "timers"), ["sensor_id"], "sensor_id string, first_seq long")
+
+    def _due(self, newest: int | None) -> bool:
+        return newest is not None and self.deadline_ms <= newest - self.delay_ms - 1
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        self.state_root = self._state_root or _folder(checkpoint_root(spark), "deadline-timer-state")
-        readings = (parse_readings(lines, keep=("seq",), on_error="drop")
-                    .select("seq", "sensor_id", (F.col("ts") * 1000).alias("event_ms")))
-        empty = spark.createDataFrame([], "sensor_id string, first_seq long, fired boolean")
-        newest_before, timers = None, empty
-        if batch_id > 0:
-            prev = _folder(self.state_root, f"batch_id={batch_id - 1}")
-            newest_before = spark.read.parquet(_folder(prev, "progress")).first()["max_event_ms"]
-            timers = spark.read.parquet(_folder(prev, "timers"))
+        progress = _folder(self.state_root, "progress", "batch_id={}")
+        readings = valid_readings(lines).select("seq", "sensor_id", (F.col("ts") * 1000).alias("event_ms"))
+        before = spark.read.parquet(progress.format(batch_id - 1)).first()["max_event_ms"] if batch_id else None
         batch_max = readings.agg(F.max("event_ms")).first()[0]
-        newest = max([v for v in (newest_before, batch_max) if v is not None], default=None)
-        registered = (timers.unionByName(readings.groupBy("sensor_id")
-                                         .agg(F.min("seq").alias("first_seq"))
-                                         .withColumn("fired", F.lit(False)))
-                      .groupBy("sensor_id").agg(F.min("first_seq").alias("first_seq"),
-                                                F.max("fired").alias("fired")))
-        due = F.lit(newest is not None and self.deadline_ms <= (newest or 0) - self.delay_ms - 1)
-        state = _folder(self.state_root, f"batch_id={batch_id}")
-        version = registered.withColumn("fire_now", due & ~F.col("fired"))
-        version.write.mode("overwrite").parquet(_folder(state, "staged"))
-        staged = spark.read.parquet(_folder(state, "staged"))
-        (staged.where("fire_now")
-         .select("sensor_id", F.lit(self.deadline_ms).cast("bigint").alias("deadline_ms"), "first_seq")
+        newest = max([v for v in (before, batch_max) if v is not None], default=None)
+        fired = self.timers.insert_new(readings.groupBy("sensor_id").agg(F.min("seq").alias("first_seq")), batch_id)
+        if not self._due(before):
+            fired = self.timers.read(spark, batch_id).where(F.lit(self._due(newest)))
+        (fired.select("sensor_id", F.lit(self.deadline_ms).cast("bigint").alias("deadline_ms"), "first_seq")
          .write.mode("overwrite").parquet(_folder(self.out_root, f"batch_id={batch_id}")))
-        (staged.select("sensor_id", "first_seq", (F.col("fired") | F.col("fire_now")).alias("fired"))
-         .write.mode("overwrite").parquet(_folder(state, "timers")))
         spark.createDataFrame([(newest,)], "max_event_ms long").write.mode("overwrite") \
-            .parquet(_folder(state, "progress"))
+            .parquet(progress.format(batch_id))
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)

@@ -35,6 +35,8 @@ def start_job(spark: SparkSession, name: str, source: str, out_root: str, checkp
                                        available_now=available_now)
     if name == "fraud_small_large_job":
         return jobs.start_small_then_large(read("card_txns"), out_root, checkpoint, available_now)
+    if name == "small_txn_outcomes_job":
+        return jobs.start_small_outcomes(read("card_feed"), out_root, checkpoint, available_now)
     if name == "count_window_average":
         return jobs.start_count_window_average(read("keyed_values"), out_root, checkpoint,
                                                available_now=available_now)
