@@ -106,6 +106,30 @@ def test_payments_are_published_once(spark, data_root, scratch):
     assert spark_rows(spark.read.parquet(out).drop("batch_id")) == want
 
 
+def test_watermarked_counts_lie_between_the_exact_ones_and_all_rows(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    job = jobs.WatermarkedCountJob(os.path.join(scratch, "counts"))
+    ids = []
+
+    def start(stream, ckpt):
+        query = job.start(stream, ckpt, available_now=True)
+        query.awaitTermination(600)
+        ids.append(query.lastProgress["batchId"])
+        return query
+
+    _replay(spark, load_table(spark, base, "sensor_feed"), "sensor_feed", start, 4, scratch)
+
+    def by_window(df):
+        return {(r.sensor_id, r.window_start): r.row_count for r in df.collect()}
+
+    got, every = by_window(job.counts.read(spark, ids[-1])), by_window(sensor_jobs.event_window_counts(spark, base))
+    exact = by_window(sensor_jobs.sensor_late_window_job(spark, base).groupBy("sensor_id", "window_start")
+                      .agg(F.max("row_count").alias("row_count")))
+    assert all(exact[w] <= got[w] for w in exact) and all(got[w] <= every[w] for w in got)
+    assert sum(exact.values()) < sum(got.values()) < sum(every.values())
+    assert by_window(sensor_jobs.native_late_window_counts(spark, base)).keys() >= exact.keys()
+
+
 def test_keyed_table_folds_its_changes(spark, scratch):
     table = KeyedTable(os.path.join(scratch, "t"), ["k"], "k long, v long",
                        spark.createDataFrame([(0, -1), (9, -1)], "k long, v long"), fold_every=3)

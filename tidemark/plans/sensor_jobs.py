@@ -15,7 +15,9 @@ from tidemark.operators import lateness, windows
 from tidemark.operators.alerts import key_deadlines
 from tidemark.operators.progress import source_progress as feed_progress
 from tidemark.operators.sequence import SeqBuckets, plan_seq_buckets
-from tidemark.sources.tables import arrival_order, load_table
+from tidemark.session import scratch_folder
+from tidemark.sources.tables import arrival_order, load_table, stream_table, table_path
+from tidemark.streaming.jobs import WatermarkedCountJob
 
 RECORD = ["seq", "ts", "vc"]
 SIZE_MS = 10_000
@@ -178,17 +180,19 @@ def late_window_backfill_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def native_late_window_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Per sensor and 10 s window, counts kept by a native watermark of delay plus lateness.
+    """Per sensor and 10 s window, the readings that Spark's own watermark lets through.
 
-    This is the fast approximation of ``sensor_late_window_job`` that a
-    built-in streaming aggregation gives: a row counts unless an earlier row
-    had already moved the watermark (5 s) past its window's end.  It differs
-    from the exact job at window boundaries, never by more than the lateness.
+    A stand-in for ``sensor_late_window_job`` without its arrival-order pass: the
+    feed's files are read once as a stream.  It may count more late readings,
+    never fewer.
     """
-    r = _with_event_ms(_readings(spark, base))
-    kept = lateness.drop_closed_window_rows(r, "event_ms", "seq", SIZE_MS,
-                                            DELAY_MS + LATENESS_MS, buckets=_buckets(spark, base))
-    return windows.window_counts(kept, ["sensor_id"], to_event_time("ts", "s"), "10 seconds")
+    root = scratch_folder(spark, "watermarked-counts")
+    job = WatermarkedCountJob(f"{root}/counts", f"{DELAY_MS + LATENESS_MS} milliseconds")
+    # A stream reads a table of a single file only if its path is a pattern.
+    files = table_path(base, "sensor_feed").removesuffix("parquet") + "{parquet}"
+    query = job.start(stream_table(spark, files, "sensor_feed"), f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return job.counts.read(spark, query.lastProgress["batchId"] if query.lastProgress else -1)
 
 
 def recommend_watermark_delay(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for event times, ANSI
@@ -59,3 +62,20 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared scratch folder, marked for deletion when the application ends.
+
+    Only a local session that names no ``spark.checkpoint.dir`` falls back to a
+    temporary folder.
+    """
+    local = spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = checkpoint_root(spark, None if named or not local else tempfile.mkdtemp(prefix="tidemark-"))
+    path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(hadoop_path)
+    system.deleteOnExit(hadoop_path)
+    return path

@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.parsing import has_event_time, parse_readings, valid_readings
 from tidemark.functions.text import space_tokens
+from tidemark.functions.times import to_event_time
 from tidemark.operators import lateness
 from tidemark.operators.alerts import alert_every_row
 from tidemark.operators.custom import keyed_process
 from tidemark.operators.processors import (CountAverageProcessor, SmallOutcomeProcessor, SmallThenLargeProcessor,
                                            SmallTransactionProcessor)
 from tidemark.operators.ranking import top_n_by_window_stream
-from tidemark.operators.windows import hourly_spend
+from tidemark.operators.windows import hourly_spend, window_counts
 from tidemark.sources import sinks
 from tidemark.sources.topics import (dedupe_payments, payment_envelopes, rejected_transactions, to_keyed_messages,
                                      valid_payments, valid_transactions, write_keyed_messages)
@@ -307,6 +308,27 @@ class LateWindowJob:
         return _trigger(writer, available_now).start()
 
 
+class WatermarkedCountJob:
+    """Readings per sensor and 10 s window, with late ones left to Spark's own watermark.
+
+    The watermark waits ``delay`` and moves between micro-batches only.  So this
+    keeps every row that ``LateWindowJob`` counts with the same total delay, and
+    also later ones that arrive in the same batch as the row that outran them.
+    """
+
+    def __init__(self, table_root: str, delay: str = "5 seconds"):
+        self.delay = delay
+        self.counts = KeyedTable(table_root, ["sensor_id", "window_start"],
+                                 "sensor_id string, window_start timestamp, window_end timestamp, row_count long")
+
+    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        timed = valid_readings(lines).withColumn("event_ts", to_event_time("ts", "s"))
+        counts = window_counts(bounded_watermark(timed, "event_ts", self.delay), ["sensor_id"], "event_ts", "10 seconds")
+        writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                  .foreachBatch(self.counts.upsert))
+        return _trigger(writer, available_now).start()
+
+
 # --- hourly spend upserted into a keyed table ------------------------------------
 
 class SpendReportJob:
