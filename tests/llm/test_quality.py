@@ -40,6 +40,10 @@ def test_chi_squared_values():
     assert chi2_quantile(0.99, 6) == pytest.approx(16.811894, abs=1e-5)
 
 
+STATS = ("doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long,"
+         " n_dup_lines long, n_lines long, n_repeat_words long")
+
+
 def test_estimate_ignores_a_cluster_of_junk(spark):
     """A fifth of the rows are junk alike; plain means would hide them."""
     rng = np.random.default_rng(3)
@@ -49,13 +53,24 @@ def test_estimate_ignores_a_cluster_of_junk(spark):
         words = int(rng.integers(100, 400))
         rows.append((i, "en", "a" if i % 2 else None, words, int(words * rng.normal(4.5, 0.2)),
                      int(words * 0.9) if junk else int(rng.integers(0, 3)), 0, 10, 0))
-    stats = spark.createDataFrame(
-        rows, "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long,"
-              " n_dup_lines long, n_lines long, n_repeat_words long")
+    stats = spark.createDataFrame(rows, STATS)
     got = {r.doc_id for r in quality.robust_outliers(stats).filter("outlier").collect()}
     assert got == {i for i in range(500) if i % 5 == 0}
 
 
+def clean_row(rng: np.random.Generator, doc_id: int, source: str) -> tuple:
+    words = int(rng.integers(100, 400))
+    return doc_id, "en", source, words, int(words * rng.normal(4.5, 0.2)), int(rng.integers(0, 3)), 0, 10, 0
+
+
+def test_copies_of_junk_may_fill_a_third_of_a_group(spark):
+    """Made-up statistics: every third row of one source is the same junk."""
+    rng = np.random.default_rng(5)
+    rows = [(i, "en", "a", 200, 900, 180, 0, 10, 0) if i % 3 == 0 else clean_row(rng, i, "a") for i in range(600)]
+    got = quality.robust_outliers(spark.createDataFrame(rows, STATS)).filter("outlier").collect()
+    assert {r.doc_id for r in got} == set(range(0, 600, 3))
+
+
 def test_every_row_gets_a_verdict(spark):
     docs = spark.createDataFrame(documents(), DOCUMENTS)
     judged = judge_documents(docs)

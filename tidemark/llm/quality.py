@@ -31,7 +31,8 @@ WINDOW_WORDS = 5
 SPREAD_FLOOR = {"word_length": 0.10, "symbol_share": 0.06, "dup_line_share": 0.12,
                 "repeat_share": 0.08}
 FEATURES = tuple(SPREAD_FLOOR)
-CORE = 0.75
+# The core covers just over half of a group, so that junk of equal kind may fill almost half of it.
+CORE = 0.51
 STEPS = 4
 # Groups with fewer rows share one estimate per language.
 MIN_GROUP_ROWS = 40
@@ -143,18 +144,21 @@ def _distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
 
 
 def _core_sums(rows: DataFrame, rank: Column) -> DataFrame:
-    """Per group, count, sums and products over the ``CORE`` share of rows of lowest ``rank`` bin."""
+    """Per group, count, sums and products over the ``CORE`` share of rows of lowest ``rank`` bin.
+
+    The last bin's sums are weighted so that only the rows still needed count.
+    """
     sums = ([F.count(F.lit(1)).alias("n")]
             + [F.sum(f).alias(f"s_{i}") for i, f in enumerate(FEATURES)]
             + [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"q_{i}_{j}") for i, j in _pairs()])
     bins = rows.withColumn("__bin", rank).groupBy("__group", "__bin").agg(*sums)
     group = Window.partitionBy("__group")
     before = group.orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
-    core = (bins.withColumn("__before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-            .withColumn("__all", F.sum("n").over(group))
-            .filter(F.col("__before") < CORE * F.col("__all")))
+    needed = CORE * F.sum("n").over(group) - F.coalesce(F.sum("n").over(before), F.lit(0))
+    core = (bins.withColumn("__needed", needed).filter("__needed > 0")
+            .withColumn("__weight", F.least(F.lit(1.0), F.col("__needed") / F.col("n"))))
     names = [c for c in bins.columns if c not in ("__group", "__bin")]
-    return core.groupBy("__group").agg(*[F.sum(c).alias(c) for c in names])
+    return core.groupBy("__group").agg(*[F.sum(F.col(c) * F.col("__weight")).alias(c) for c in names])
 
 
 def _medians(rows: DataFrame) -> DataFrame:
