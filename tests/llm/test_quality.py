@@ -71,6 +71,16 @@ def test_copies_of_junk_may_fill_a_third_of_a_group(spark):
     assert {r.doc_id for r in got} == set(range(0, 600, 3))
 
 
+def test_small_sources_are_judged_by_their_whole_language(spark):
+    """Made-up statistics: one small source is all junk, another has four copies of junk and a clean row."""
+    rng = np.random.default_rng(6)
+    rows = [clean_row(rng, i, "large" if i % 2 else "larger") for i in range(200)]
+    rows += [(i, "en", "junk" if i < 305 else "mixed", 200, 900, 180, 0, 10, 0) for i in range(300, 309)]
+    rows.append(clean_row(rng, 309, "mixed"))
+    got = quality.robust_outliers(spark.createDataFrame(rows, STATS)).filter("outlier").collect()
+    assert {r.doc_id for r in got} == set(range(300, 309))
+
+
 def test_every_row_gets_a_verdict(spark):
     docs = spark.createDataFrame(documents(), DOCUMENTS)
     judged = judge_documents(docs)

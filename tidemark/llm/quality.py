@@ -34,7 +34,7 @@ FEATURES = tuple(SPREAD_FLOOR)
 # The core covers just over half of a group, so that junk of equal kind may fill almost half of it.
 CORE = 0.51
 STEPS = 4
-# Groups with fewer rows share one estimate per language.
+# Groups with fewer rows are judged by the estimate of all rows of their language.
 MIN_GROUP_ROWS = 40
 # Chance that a document of a normal group lies beyond the cutoff.
 OUTLIER_CHANCE = 1e-6
@@ -188,24 +188,30 @@ def robust_outliers(stats: DataFrame, lang: str = "lang", source: str = "source"
     """Add ``distance`` and ``outlier`` to rows that carry the columns of ``text_statistics``.
 
     Rows are compared within their language and source; groups of fewer than
-    ``MIN_GROUP_ROWS`` rows are compared within their language.  A null
-    language or source is a group like any other.  ``stats`` should be a
-    stored table, as each concentration step reads it again.
+    ``MIN_GROUP_ROWS`` rows are compared with all rows of their language, those
+    of large groups included.  A null language or source is a group like any
+    other.  ``stats`` should be a stored table, as each concentration step reads
+    it again.
     """
     name = F.to_json(F.struct(F.col(lang).alias("lang"), F.col(source).alias("source")))
-    sizes = stats.groupBy(lang, source).count().select(
-        name.alias("__name"),
-        F.when(F.col("count") >= MIN_GROUP_ROWS, name)
-        .otherwise(F.to_json(F.struct(F.col(lang).alias("lang")))).alias("__group"))
+    # No source's name, null included, equals that of the whole language.
+    whole = F.to_json(F.struct(F.col(lang).alias("lang"), F.lit(True).alias("whole")))
+    large = F.col("count") >= MIN_GROUP_ROWS
+    any_small = F.min("count").over(Window.partitionBy(lang)) < MIN_GROUP_ROWS
+    # A row counts in the estimate of its own group, if large, and of its language, if that is needed.
+    sizes = stored(stats.groupBy(lang, source).count().select(
+        name.alias("__name"), F.when(large, name).otherwise(whole).alias("__group"),
+        F.array_compact(F.array(F.when(large, name), F.when(any_small, whole))).alias("__counts_in")), "sizes")
     grouped = stats.withColumn("__name", name).join(sizes, "__name").drop("__name")
-    vectors = grouped.select("__group", *[c.alias(f) for f, c in transformed().items()])
+    vectors = grouped.select(F.explode("__counts_in").alias("__group"),
+                             *[c.alias(f) for f, c in transformed().items()])
     dims = len(FEATURES)
     scale = CORE / chi2_cdf(chi2_quantile(CORE, dims), dims + 2)
     rank = F.round(BINS_PER_DOUBLING * F.log2(F.col("distance") + 0.01)).cast("int")
     estimate = _first_estimate(vectors)
     for _ in range(STEPS):
         estimate = stored(_cholesky(_core_sums(_distance(vectors, estimate), rank), scale), "estimate")
-    judged = _distance(grouped.withColumns(transformed()), estimate)
+    judged = _distance(grouped.drop("__counts_in").withColumns(transformed()), estimate)
     return (judged.withColumn("outlier", F.col("distance") > chi2_quantile(1 - OUTLIER_CHANCE, dims))
             .drop("__group", *FEATURES))
 
