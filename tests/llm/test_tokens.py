@@ -9,11 +9,13 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.texts import DOCUMENTS, documents
 from tidemark.llm import token_files
 from tidemark.llm.chunks import ChunkEncoder
 from tidemark.llm.merge_dropout import MergeDropout, encode_with_dropout
 from tidemark.llm.queries import BYTE_BPE, PIECE_MODEL, tokenizer_file
+from tidemark.llm.storage import stored
 from tidemark.llm.token_counts import RULES, allocate, section_token_counts
 
 
@@ -113,6 +115,22 @@ def test_dropout_varies_by_seed_and_document_and_decodes():
         odd_texts(500), one.encode_group(odd_texts(500), ["x"] * 504), strict=True))
 
 
+def test_each_occurrence_of_a_word_has_its_own_draws():
+    coder = MergeDropout(tokenizer_file(PIECE_MODEL), 0.2, 1)
+    ids, = coder.encode_group([" ".join(["international"] * 200)], ["a"])
+    pieces = " ".join(coder.sp.id_to_piece(ids.tolist())).split("▁")[1:]
+    assert len(pieces) == 200 and len({p.strip() for p in pieces}) > 5
+
+
+def test_copies_in_the_mix_get_tokens_of_their_own(spark):
+    docs = spark.createDataFrame(documents(), DOCUMENTS).dropDuplicates(["doc_id"]).filter("n_chars > 100")
+    mix = stored(corpus_pipeline.source_mix(spark, docs, ""))
+    tokens = corpus_pipeline.tokenize(spark, mix, "").groupBy("doc_id").agg(
+        F.count("*").alias("copies"), F.count_distinct("tokens").alias("ways")).collect()
+    assert max(r.copies for r in tokens) == 2
+    assert all(r.ways == r.copies for r in tokens)
+
+
 def test_every_document_is_encoded_lossless(spark):
     docs = spark.createDataFrame(documents(), DOCUMENTS)
     got = encode_with_dropout(docs, tokenizer_file(PIECE_MODEL), 0.1)

@@ -3,8 +3,7 @@
 Each word merges its best-ranked neighbouring pieces until none is left, as
 the model does, but a keyed hash of seed, document, word and place skips some
 of the candidate merges.  The same seed gives the same tokens again; another
-seed, or the same word in another document, gives other pieces of the same
-text.  Words are processed together: one step merges one pair in every word
+seed, or the same word at another place, gives other pieces of the same text.  Words are processed together: one step merges one pair in every word
 that still has a candidate.
 """
 
@@ -157,29 +156,23 @@ class MergeDropout:
 
     def encode_group(self, texts: list[str], names: list[str]) -> list[np.ndarray]:
         """Token ids of each text; ``names`` tell documents apart for the dropout."""
-        distinct: list[str] = []
-        keys, uses, counts = [], [], []
+        words: list[str] = []
+        keys, counts = [], []
         for text, name in zip(texts, names, strict=True):
-            words = self._words(text) if text else []
-            index = {w: i for i, w in enumerate(dict.fromkeys(words), len(distinct))}
-            uses.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
-            distinct.extend(index)
-            counts.append(len(index))
+            found = self._words(text) if text else []
+            words.extend(found)
+            counts.append(len(found))
             keys.append(xxhash.xxh64_intdigest(name.encode("utf-8", "surrogatepass"), self.seed))
-        if not distinct:
+        if not words:
             return [np.zeros(0, np.int64) for _ in texts]
-        word_keys = np.repeat(np.array(keys, np.uint64), counts)
-        # A word is known by its document and its place among the document's distinct words.
-        firsts = np.repeat(np.cumsum(counts) - counts, counts)
-        word_keys += (np.arange(len(distinct)) - firsts).view(np.uint64) * np.uint64(0xA0761D6478BD642F)
-        symbols, sizes = self._merge(distinct, word_keys)
-        starts = np.cumsum(sizes) - sizes
-        out = []
-        for use in uses:
-            n = sizes[use]
-            first = np.cumsum(n) - n
-            out.append(self._to_ids(symbols[np.arange(n.sum()) + np.repeat(starts[use] - first, n)]))
-        return out
+        # Each occurrence of a word is known by its document and its place there, and has its own draws.
+        ends = np.cumsum(counts)
+        places = np.arange(len(words)) - np.repeat(ends - counts, counts)
+        word_keys = (np.repeat(np.array(keys, np.uint64), counts)
+                     + places.view(np.uint64) * np.uint64(0xA0761D6478BD642F))
+        symbols, sizes = self._merge(words, word_keys)
+        upto = np.concatenate([[0], np.cumsum(sizes)])[ends]
+        return [self._to_ids(part) for part in np.split(symbols, upto[:-1])]
 
     def _to_ids(self, symbols: np.ndarray) -> np.ndarray:
         foreign = symbols >= CHARACTER
@@ -198,16 +191,20 @@ class MergeDropout:
 
 
 def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0,
-                        doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                        doc_id: str = "doc_id", text: str = "text", copy: str | None = None) -> DataFrame:
     """Return ``doc_id``, ``tokens`` and ``n_tokens`` per row, and ``lossless``.
 
     ``lossless`` says whether the tokens decode to the text again, which is
     checked for every document.  A null text counts as an empty one; both have
-    no tokens.  Repeated rows get equal tokens.
+    no tokens.  Repeated rows get equal tokens unless the column ``copy`` numbers
+    them.
     """
     kind = docs.select(doc_id).dtypes[0][1]
+    name = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
+    if copy:
+        name = F.concat_ws("\n", name, F.col(copy).cast("string"))
     given = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"),
-                        F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("name"))
+                        name.alias("name"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = MergeDropout(model, dropout, seed)
