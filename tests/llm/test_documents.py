@@ -129,6 +129,20 @@ def test_archives_reject_records_quoted_in_payloads(spark, monkeypatch, scratch)
     assert all((r.record_type == "revisit") == (r.payload is None) for r in got)
 
 
+def test_archives_with_long_headers_are_read_whole(spark, monkeypatch, scratch):
+    """Made-up pages, one with a very long address; then a record cut off on purpose."""
+    monkeypatch.setattr(warc, "RANGE_BYTES", 3000)
+    monkeypatch.setattr(warc, "HEADER_BYTES", 1000)
+    rows = [(i, "u" * (9000 if i == 3 else 9), f"page {i}") for i in range(12)]
+    folder = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), scratch)
+    got = warc.read_archives(spark, folder).collect()
+    assert sorted((r.page_id, r.url, bytes(r.payload).decode()) for r in got) == rows
+    cut = f"{scratch}/cut"
+    spark.createDataFrame([("WARC/1.1\r\nContent-Length: 50\r\n\r\nshort",)], "value string").write.text(cut)
+    with pytest.raises(ValueError, match="records lead to byte"):
+        warc.read_archives(spark, cut)
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], DOCUMENTS)
     assert fingerprints.compare_with_edits(docs).count() == 0

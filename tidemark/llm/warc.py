@@ -27,9 +27,10 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 REVISIT_BYTES = 100
 # Archives are scanned in ranges of this many bytes, by as many tasks as there are.
 RANGE_BYTES = 8 << 20
-# No record header is longer.
+# So much is read beyond a range for a header that begins in it; longer headers are read on.
 HEADER_BYTES = 1 << 16
 RECORD = ["page_id", "url", "record_type", "refers_to", "digest", "length", "payload"]
+LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*([^\r\n]*)", re.IGNORECASE)
 FIELD = re.compile(rb"\r\n([A-Za-z0-9-]+):[ \t]*([^\r\n]*)")
 
 
@@ -93,9 +94,14 @@ def parse_record(record: bytes) -> tuple:
             fields["warc-payload-digest"].removeprefix("sha256:"), int(fields["x-payload-length"]), payload)
 
 
+def archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``length`` of the archives that are not empty."""
+    return spark.read.format("binaryFile").load(folder).filter("length > 0").select("path", "length")
+
+
 def candidate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``path, at, size, next`` for every place in the archives that looks like a record."""
-    files = (spark.read.format("binaryFile").load(folder).filter("length > 0").select(
+    files = (archive_files(spark, folder).select(
         "path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(RANGE_BYTES).cast("long")))
         .alias("start")))
 
@@ -105,14 +111,24 @@ def candidate_records(spark: SparkSession, folder: str) -> DataFrame:
                 system, path = open_system(uri)
                 with system.open_input_file(path) as file:
                     data = file.read_at(RANGE_BYTES + HEADER_BYTES, start)
-                found, at = [], data.find(MAGIC)
-                while 0 <= at < RANGE_BYTES:
-                    end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
-                    length = _fields(data[at:end]).get("content-length", "") if end >= 0 else ""
-                    if length.isdigit():
-                        size = end + 4 + int(length) - at
-                        found.append((uri, start + at, size, start + at + size + len(RECORD_END)))
-                    at = data.find(MAGIC, at + 1)
+                    found, at, end, length = [], data.find(MAGIC), -1, None
+                    while 0 <= at < RANGE_BYTES:
+                        # Places before the same header end share it and its last length.
+                        if end < at:
+                            end = data.find(b"\r\n\r\n", at)
+                            while end < 0 and (more := file.read_at(RANGE_BYTES, start + len(data))):
+                                seen = len(data) - 3
+                                data += more
+                                end = data.find(b"\r\n\r\n", max(at, seen))
+                            if end < 0:
+                                break
+                            length = None
+                            for length in LENGTH.finditer(data, at, end):
+                                pass
+                        if length and length.start() > at and length[1].isdigit():
+                            size = end + 4 + int(length[1]) - at
+                            found.append((uri, start + at, size, start + at + size + len(RECORD_END)))
+                        at = data.find(MAGIC, at + 1)
                 yield pd.DataFrame(found, columns=["path", "at", "size", "next"])
 
     count = spark.sparkContext.defaultParallelism
@@ -120,7 +136,10 @@ def candidate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chained_records(candidates: DataFrame) -> DataFrame:
-    """Keep the candidates that the chain from the start of their file reaches."""
+    """Keep the candidates that the chain from the start of their file reaches.
+
+    The first record's ``next`` is then the place where its file's chain ends.
+    """
     links = stored(candidates.select("path", "at", "size", "next", (F.col("at") == 0).alias("reached")), "links")
     reached = links.filter("reached").count()
     while True:
@@ -133,7 +152,7 @@ def chained_records(candidates: DataFrame) -> DataFrame:
                     (F.col("reached") | F.col("b").isNotNull()).alias("reached")), "links")
         now = links.filter("reached").count()
         if now == reached:
-            return links.filter("reached").select("path", "at", "size")
+            return links.filter("reached").select("path", "at", "size", "next")
         reached = now
 
 
@@ -141,9 +160,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Return the records in the archives: ``page_id, url, record_type, refers_to, digest, length, payload``.
 
     ``digest`` and ``length`` are those of the full payload as the header gives
-    them; ``payload`` is null for revisits.
+    them; ``payload`` is null for revisits.  An archive whose records do not
+    reach its end is an error.
     """
     records = chained_records(candidate_records(spark, folder))
+    ends = records.filter("at = 0").select("path", "next")
+    broken = archive_files(spark, folder).join(ends, "path", "left").filter("next is null or next != length").first()
+    if broken:
+        raise ValueError(f"{broken.path}: records lead to byte {broken.next or 0} of {broken.length}")
     count = spark.sparkContext.defaultParallelism
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
