@@ -130,6 +130,17 @@ def test_watermarked_counts_lie_between_the_exact_ones_and_all_rows(spark, data_
     assert by_window(sensor_jobs.native_late_window_counts(spark, base)).keys() >= exact.keys()
 
 
+def test_watermark_drops_late_rows_of_a_table_in_one_file(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    exact = (sensor_jobs.sensor_late_window_job(spark, base).groupBy("sensor_id", "window_start")
+             .agg(F.max("row_count").alias("exact")))
+    got = sensor_jobs.native_late_window_counts(spark, base)
+    every = sensor_jobs.event_window_counts(spark, base).agg(F.sum("row_count")).first()[0]
+    assert got.agg(F.sum("row_count")).first()[0] < every
+    assert exact.join(got, ["sensor_id", "window_start"], "left").filter(
+        "row_count is null or row_count < exact").count() == 0
+
+
 def test_keyed_table_folds_its_changes(spark, scratch):
     table = KeyedTable(os.path.join(scratch, "t"), ["k"], "k long, v long",
                        spark.createDataFrame([(0, -1), (9, -1)], "k long, v long"), fold_every=3)

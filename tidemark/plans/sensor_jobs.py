@@ -6,6 +6,8 @@ water level); malformed lines are set aside and take no further part.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,18 @@ from tidemark.operators.alerts import key_deadlines
 from tidemark.operators.progress import source_progress as feed_progress
 from tidemark.operators.sequence import SeqBuckets, plan_seq_buckets
 from tidemark.session import scratch_folder
-from tidemark.sources.tables import arrival_order, load_table, stream_table, table_path
+from tidemark.sources.tables import arrival_order, load_table, stream_table, write_in_order
 from tidemark.streaming.jobs import WatermarkedCountJob
 
 RECORD = ["seq", "ts", "vc"]
 SIZE_MS = 10_000
 DELAY_MS = 3_000
 LATENESS_MS = 2_000
+# A replayed feed has at least so many micro-batches, of so many files and at most about so many rows.
+# Spark drops what was late two batches ago, so short batches let fewer late rows through.
+REPLAY_BATCHES = 32
+REPLAY_FILES = 4
+REPLAY_ROWS = 1_000_000
 
 
 def _readings(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -183,14 +190,16 @@ def native_late_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s window, the readings that Spark's own watermark lets through.
 
     A stand-in for ``sensor_late_window_job`` without its arrival-order pass: the
-    feed's files are read once as a stream.  It may count more late readings,
-    never fewer.
+    feed is replayed in order of arrival, and the watermark moves after each of
+    many micro-batches.  It may count more late readings, never fewer.
     """
     root = scratch_folder(spark, "watermarked-counts")
     job = WatermarkedCountJob(f"{root}/counts", f"{DELAY_MS + LATENESS_MS} milliseconds")
-    # A stream reads a table of a single file only if its path is a pattern.
-    files = table_path(base, "sensor_feed").removesuffix("parquet") + "{parquet}"
-    query = job.start(stream_table(spark, files, "sensor_feed"), f"{root}/checkpoint", available_now=True)
+    feed = load_table(spark, base, "sensor_feed")
+    batches = max(REPLAY_BATCHES, math.ceil(feed.count() / REPLAY_ROWS))
+    write_in_order(feed, f"{root}/feed", "seq", batches * REPLAY_FILES)
+    query = job.start(stream_table(spark, f"{root}/feed", "sensor_feed", REPLAY_FILES), f"{root}/checkpoint",
+                      available_now=True)
     query.awaitTermination()
     return job.counts.read(spark, query.lastProgress["batchId"] if query.lastProgress else -1)
 

@@ -134,3 +134,19 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def write_in_order(df: DataFrame, folder: str, order: str, files: int) -> None:
+    """Write ``df`` to the new ``folder`` as files that a stream reads in ``order``.
+
+    Streams take files by modification time, so the files' times are set to follow their ranges.
+    """
+    df.repartitionByRange(files, order).write.parquet(folder)
+    spark = df.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = sorted((f for f in system.listStatus(path) if f.getPath().getName().startswith("part-")),
+                   key=lambda f: f.getPath().getName())
+    newest = max((f.getModificationTime() for f in parts), default=0)
+    for i, part in enumerate(parts):
+        system.setTimes(part.getPath(), newest - 1000 * (len(parts) - i), -1)
