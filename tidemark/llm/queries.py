@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (fingerprints, licences, merge_dropout, mixing, near_duplicates, quality, token_counts,
-                          token_files, toxicity, warc)
+                          token_files, toxicity, vector_codes, warc)
 from tidemark.llm.storage import stored
 from tidemark.sources.tables import load_table
 
@@ -121,3 +122,14 @@ def dropout_tokens(spark: SparkSession, base: str) -> DataFrame:
     """SentencePiece tokens of each document with some merges dropped, checked to decode to the text."""
     return merge_dropout.encode_with_dropout(load_table(spark, base, "documents"), tokenizer_file(PIECE_MODEL),
                                              DROPOUT)
+
+
+def vector_code_errors(spark: SparkSession, base: str) -> DataFrame:
+    """The code of each embedding, and how far the vectors of each label lie from what their codes stand for."""
+    codes, codebooks = vector_codes.compress(load_table(spark, base, "embeddings"), keep=("label",))
+    codes = stored(codes, "codes")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    labels = codes.groupBy(F.col("label").alias("__label")).agg(F.sum("error").alias("label_error"))
+    return (codes.join(labels, F.col("label").eqNullSafe(F.col("__label")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                    F.lit(digest).alias("codebooks_sha256")))
