@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (fingerprints, licences, merge_dropout, mixing, near_duplicates, quality, token_counts,
+from tidemark.llm import (disclosure, fingerprints, licences, merge_dropout, mixing, near_duplicates, quality, token_counts,
                           token_files, toxicity, vector_codes, warc)
 from tidemark.llm.storage import stored
 from tidemark.sources.tables import load_table
@@ -133,3 +133,21 @@ def vector_code_errors(spark: SparkSession, base: str) -> DataFrame:
     return (codes.join(labels, F.col("label").eqNullSafe(F.col("__label")))
             .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
                     F.lit(digest).alias("codebooks_sha256")))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """How much personal data of each kind a document holds, and where."""
+    found = disclosure.sanitise(load_table(spark, base, "documents").select("doc_id", "text"))
+    kinds = F.array(*[F.lit(kind) for kind in disclosure.KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])),
+                            ",")
+
+    def number(place: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == place)).cast("long")
+
+    counts = [number(place).alias(f"n_{kind}") for place, kind in enumerate(disclosure.PATTERNS)]
+    by_pattern = F.filter("spans", lambda s: s["kind"] < len(disclosure.PATTERNS))
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
