@@ -9,6 +9,7 @@ work with Spark.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.processors import InArrivalOrder
+from tidemark.operators.processors import InArrivalOrder, WindowRows
 
 
 def _python_partitions(df: DataFrame) -> int:
@@ -67,6 +68,69 @@ def window_fold(df: DataFrame, keys: list[str], ts: str | Column, size: str, seq
                     F.col("window.end").alias("window_end"), out))
 
 
+def _groups(batch: pd.DataFrame, group: list[str]) -> np.ndarray:
+    """Where each run of rows with equal ``group`` columns starts, and the end of the batch."""
+    change = np.zeros(len(batch), dtype=bool)
+    change[:1] = True
+    for values in (batch[g].to_numpy() for g in group):
+        same = values[1:] == values[:-1]
+        change[1:] |= ~(same | (pd.isna(values[1:]) & pd.isna(values[:-1])))
+    return np.append(np.flatnonzero(change), len(batch))
+
+
+def window_merge(df: DataFrame, keys: list[str], ts: str | Column, size: str,
+                 fold: Callable[[dict[str, np.ndarray]], tuple], merge: Callable[[tuple, tuple], tuple],
+                 accumulator: str | T.StructType) -> DataFrame:
+    """Fold each keyed window's rows, in any order, by merging accumulators of its parts.
+
+    ``fold`` turns some of a window's rows, given as numpy arrays by column
+    name, into an accumulator, a tuple in the order of the schema
+    ``accumulator``; ``merge`` joins two.  Rows are folded where they are read
+    and only accumulators are shuffled, so a hot window is never gathered.
+    Returns ``keys``, ``window_start``, ``window_end`` and the accumulator's columns.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    group = [*keys, "window_start", "window_end"]
+    fields = accumulator if isinstance(accumulator, T.StructType) else T.StructType.fromDDL(accumulator)
+    names = fields.fieldNames()
+    framed = (df.withColumn("__w", F.window(t, size))
+              .withColumns({"window_start": F.col("__w.start"), "window_end": F.col("__w.end")}).drop("__w"))
+    schema = T.StructType([*framed.select(*group).schema, *fields])
+
+    def joined(batch: pd.DataFrame, cuts: np.ndarray, results: list[tuple]) -> pd.DataFrame:
+        own = batch[group].iloc[cuts[:-1]].reset_index(drop=True)
+        return pd.concat([own, pd.DataFrame.from_records(results, columns=names)], axis=1)
+
+    def fold_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch.sort_values(group, kind="stable", ignore_index=True)
+            cuts = _groups(batch, group)
+            columns = {c: batch[c].to_numpy() for c in batch.columns}
+            if len(batch):
+                yield joined(batch, cuts, [fold({c: v[a:b] for c, v in columns.items()})
+                                           for a, b in zip(cuts[:-1], cuts[1:])])
+
+    def merge_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = None
+        for batch in batches:
+            if waiting is not None:
+                batch = pd.concat([waiting, batch], ignore_index=True)
+            if not len(batch):
+                continue
+            cuts = _groups(batch, group)
+            parts = list(batch[names].itertuples(index=False, name=None))
+            merged = joined(batch, cuts, [functools.reduce(merge, parts[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
+            # The next batch may go on with the last window.
+            waiting = merged.iloc[-1:]
+            yield merged.iloc[:-1]
+        if waiting is not None:
+            yield waiting
+
+    parts = framed.mapInPandas(fold_parts, schema)
+    return (parts.repartition(_python_partitions(df), *group).sortWithinPartitions(*group)
+            .mapInPandas(merge_parts, schema))
+
+
 def window_apply(df: DataFrame, keys: list[str], ts: str | Column, size: str,
                  fn: Callable[[tuple, dict[str, np.ndarray]], Iterable[tuple]],
                  schema: str | T.StructType, order: str | None = None) -> DataFrame:
@@ -79,11 +143,17 @@ def window_apply(df: DataFrame, keys: list[str], ts: str | Column, size: str,
     scanned in Arrow batches: many windows share one Python call, each
     window's columns are zero-copy slices, and a window must only fit in a
     task's memory.
+
+    On a stream, ``ts`` is a column with a watermark.  A window's rows wait in
+    the state and ``fn`` is called once, when the watermark passes the window's
+    end; rows that come later are dropped.
     """
     t = F.col(ts) if isinstance(ts, str) else ts
     group = [*keys, "window_start", "window_end"]
     struct = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = struct.fieldNames()
+    if df.isStreaming:
+        return _stream_window_apply(df, keys, t, size, fn, struct, order)
     framed = (df.withColumn("__w", F.window(t, size))
               .withColumn("window_start", F.col("__w.start"))
               .withColumn("window_end", F.col("__w.end")).drop("__w"))
@@ -128,6 +198,25 @@ def window_apply(df: DataFrame, keys: list[str], ts: str | Column, size: str,
     return arranged.mapInPandas(run, struct)
 
 
+def _stream_window_apply(df: DataFrame, keys: list[str], ts: Column, size: str, fn: Callable,
+                         schema: T.StructType, order: str | None) -> DataFrame:
+    df.sparkSession.streams  # starts the state store coordinator the operator needs
+    columns = df.columns
+    framed = df.withColumn("__window", F.window(ts, size))
+    # Spark drops rows by the column that carries the watermark.  The window's own time does so until
+    # the window closes, whereas the row's time would already do so once it lies behind the watermark.
+    plain = [F.timestamp_micros(F.unix_micros(c)).alias(c) if t == "timestamp" else F.col(c)
+             for c, t in df.dtypes]
+    timed = framed.select(*plain, F.col("__window.start").alias("window_start"),
+                          F.col("__window.end").alias("window_end"),
+                          F.unix_millis("__window.end").alias("window_end_ms"),
+                          F.window_time("__window").alias("__window_time"))
+    kept = T.StructType([f for f in timed.schema if f.name in columns])
+    return timed.groupBy(*keys, "window_start", "window_end").transformWithStateInPandas(
+        statefulProcessor=WindowRows(fn, kept, schema.fieldNames(), order, "window_end_ms"), outputStructType=schema,
+        outputMode="Append", timeMode="EventTime")
+
+
 def keyed_process(df: DataFrame, keys: list[str], order: str | list[str], processor_factory: Callable,
                   output_schema: str | T.StructType, time_mode: str = "None") -> DataFrame:
     """Run a per-key processor with state and timers over each key's rows in arrival order.

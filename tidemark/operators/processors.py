@@ -7,7 +7,7 @@ store.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,6 +45,46 @@ class InArrivalOrder(StatefulProcessor):
         self.inner.close()
 
 
+class WindowRows(StatefulProcessor):
+    """Keeps a window's rows until the watermark passes its end, then calls a function once with all of them.
+
+    The last two parts of the group's key are the window's bounds; ``end_ms`` holds its end in each row.
+    """
+
+    def __init__(self, fn: Callable[[tuple, dict[str, np.ndarray]], Iterable[tuple]], rows: T.StructType,
+                 names: list[str], order: str | None, end_ms: str):
+        self.fn, self.schema, self.names, self.order, self.end_ms = fn, rows, names, order, end_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.rows = handle.getListState("rows", self.schema)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        is_open = self.rows.exists()
+        for batch in rows:
+            if not is_open:
+                self.handle.registerTimer(int(batch[self.end_ms].iloc[0]))
+                is_open = True
+            # Spark hands over whole numbers with nulls among them as floats.
+            whole = {f.name: "Int64" for f in self.schema if isinstance(f.dataType, T.IntegralType)}
+            own = batch[self.schema.fieldNames()].astype(whole).astype(object)
+            self.rows.appendList(list(own.where(own.notna(), None).itertuples(index=False, name=None)))
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        rows = pd.DataFrame(list(self.rows.get()), columns=self.schema.fieldNames())
+        self.rows.clear()
+        if self.order:
+            rows = rows.sort_values(self.order, kind="stable", ignore_index=True)
+        bounds = [pd.Timestamp(bound).to_pydatetime() for bound in key[-2:]]
+        found = list(self.fn((*key[:-2], *bounds), {c: rows[c].to_numpy() for c in rows.columns}))
+        if found:
+            yield pd.DataFrame.from_records(found, columns=self.names)
+
+    def close(self) -> None:
+        pass
+
+
 def _truncated_div(total: np.ndarray, n: int) -> np.ndarray:
     return np.sign(total) * (np.abs(total) // n)
 
