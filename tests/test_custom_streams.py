@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from tests.streams import land
 from tidemark.operators import custom
+from tidemark.sources.tables import SCHEMAS
+from tidemark.streaming.jobs import surge_follow_ups
 
 READINGS = "sensor_id string, seq long, ts timestamp, level int"
 SUMMARY = "sensor_id string, window_start timestamp, window_end timestamp, row_count long, levels string, first_seq long"
@@ -83,3 +85,19 @@ def test_merged_parts_equal_a_fold_of_whole_windows(spark):
     assert "collect_list" not in merged._jdf.queryExecution().toString()
     assert merged.where("false").count() == custom.window_merge(
         rows.limit(0), [], "ts", "1 minute", level_bands, max, "row_count long, bands array<long>").count() == 0
+
+
+def test_each_surge_is_reported_once_across_restarts(spark, scratch):
+    start = 1_740_787_200
+    rows = [(i, f"s{i % 2}", start + i - (i * 7 % 3), i * i % 101) for i in range(400)]
+    lines = spark.createDataFrame(
+        [(i, None, "feed", f"{sensor},{ts},{level}") for i, sensor, ts, level in rows], SCHEMAS["sensor_feed"])
+    parts = [lines.where("seq < 150"), lines.where("seq between 150 and 180"), lines.where("seq > 180")]
+    got = replay(spark, parts, lambda s: surge_follow_ups(s, 90, 30, "3 seconds"), scratch).collect()
+    newest, want = max(r[2] for r in rows), []
+    for i, sensor, ts, level in rows:
+        later = [r[3] for r in rows if r[0] > i and r[1] == sensor and ts < r[2] <= ts + 30]
+        if level >= 90 and ts + 30 <= newest - 3:
+            want.append((sensor, i, level, len(later), max(later, default=None)))
+    assert sorted((r.sensor_id, r.seq, r.level, r.readings, r.peak) for r in got) == sorted(want)
+    assert len(want) > 20

@@ -131,6 +131,62 @@ class CountAverageProcessor(StatefulProcessor):
         pass
 
 
+class SurgeFollowUpProcessor(StatefulProcessor):
+    """Reports how high a key's level went in the time after each surge, a reading at ``surge`` or above.
+
+    Rows carry ``seq``, ``at_us`` (in whole milliseconds) and ``level``.  Each surge is watched on its
+    own, with a timer for its time, and reported once, when the watermark passes the end of its time.
+    Counted are the readings that arrived after it and are later by ``within_s`` or less.
+    """
+
+    OUTPUT = "sensor_id string, seq long, at_us long, level long, readings long, peak long"
+
+    def __init__(self, surge: int, within_s: int):
+        self.surge, self.within_us = surge, within_s * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        # Surges by their time, so that a timer finds its own at once.
+        self.watched = handle.getMapState(
+            "watched", "at_us long", "seq array<long>, level array<long>, readings array<long>, peak array<long>")
+
+    def _follow(self, at_us: int, surge: tuple, at: np.ndarray, level: np.ndarray) -> tuple:
+        """A watched surge after more readings have arrived."""
+        seq, own, readings, peak = surge
+        later = level[(at > at_us) & (at <= at_us + self.within_us)]
+        if not len(later):
+            return surge
+        highest = int(later.max())
+        return seq, own, readings + len(later), highest if peak is None else max(peak, highest)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        before = {waiting[0]: list(zip(*surges)) for waiting, surges in self.watched.iterator()}
+        watched = {at_us: list(surges) for at_us, surges in before.items()}
+        for batch in rows:
+            seq, at, level = (batch[c].to_numpy(np.int64) for c in ("seq", "at_us", "level"))
+            watched = {at_us: [self._follow(at_us, surge, at, level) for surge in surges]
+                       for at_us, surges in watched.items()}
+            for i in np.flatnonzero(level >= self.surge).tolist():
+                surge = int(seq[i]), int(level[i]), 0, None
+                watched.setdefault(int(at[i]), []).append(self._follow(int(at[i]), surge, at[i + 1:], level[i + 1:]))
+        for at_us, surges in watched.items():
+            if surges != before.get(at_us):
+                self.watched.updateValue((at_us,), tuple(map(list, zip(*surges))))
+            if at_us not in before:
+                self.handle.registerTimer((at_us + self.within_us) // 1000)
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        at_us = expiredTimerInfo.getExpiryTimeInMs() * 1000 - self.within_us
+        seq, level, readings, peak = self.watched.getValue((at_us,))
+        self.watched.removeKey((at_us,))
+        yield pd.DataFrame({"sensor_id": key[0], "seq": seq, "at_us": at_us, "level": level, "readings": readings,
+                            "peak": pd.array(peak, "Int64")})
+
+    def close(self) -> None:
+        pass
+
+
 class SmallTransactionProcessor(StatefulProcessor):
     """Pairs each small transaction with the account's next one.
 

@@ -15,9 +15,11 @@ from tidemark.functions.parsing import valid_readings
 from tidemark.functions.report import render_contents, render_top_items
 from tidemark.functions.times import to_event_time
 from tidemark.operators import custom, windows
-from tidemark.operators.processors import CountAverageProcessor
 from tidemark.operators.ranking import window_top_n
+from tidemark.plans.sensor_jobs import replayed_feed
+from tidemark.session import scratch_folder
 from tidemark.sources.tables import load_table
+from tidemark.streaming.jobs import surge_follow_ups
 
 
 def _hour_floor(seconds: pd.Series) -> pd.Series:
@@ -73,14 +75,30 @@ def window_apply(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyed_process(spark: SparkSession, base: str) -> DataFrame:
-    """Averages of each two consecutive readings per sensor, by a stateful per-key processor."""
+    """How high the water went within a minute of each surge, by a processor with state and timers on a stream.
+
+    The feed is replayed in order of arrival.  Surges whose minute isn't over
+    when the feed ends are still in the state, and have no row.
+    """
+    root = scratch_folder(spark, "surges")
+    found = surge_follow_ups(replayed_feed(spark, base, root, batches=4))
+    query = (found.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+             .format("parquet").start(f"{root}/found"))
+    query.awaitTermination()
+    return spark.read.schema(found.schema).parquet(f"{root}/found")
+
+
+def _level_bands(rows: dict[str, np.ndarray]) -> tuple[list[int], int]:
+    """How many levels lie in each band of ten below 100 and above, and the number of all."""
+    return np.bincount(np.clip(rows["vc"] // 10, 0, 10), minlength=11).tolist(), len(rows["vc"])
+
+
+def window_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor and hour of event time, how the levels are spread, from partial counts that are merged."""
     r = valid_readings(load_table(spark, base, "sensor_feed"))
-    rows = r.select(F.col("sensor_id").alias("key_text"), "seq",
-                    F.col("vc").cast("bigint").alias("value"))
-    out_schema = "sensor_id string, group_index long, last_seq long, avg long"
-    return custom.keyed_process(rows, ["key_text"], "seq",
-                                lambda: CountAverageProcessor(2, "value", "seq", "sensor_id"),
-                                out_schema)
+    return custom.window_merge(r, ["sensor_id"], to_event_time("ts", "s"), "1 hour", _level_bands,
+                               lambda a, b: (np.add(a[0], b[0]).tolist(), a[1] + b[1]),
+                               "levels_by_ten array<long>, row_count long")
 
 
 def render_window_report(spark: SparkSession, base: str) -> DataFrame:

@@ -189,21 +189,26 @@ def late_window_backfill_job(spark: SparkSession, base: str) -> DataFrame:
 def native_late_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s window, the readings that Spark's own watermark lets through.
 
-    A stand-in for ``sensor_late_window_job`` without its arrival-order pass: the
+    Shows what a live stream without exact late-data handling would count: the
     feed is replayed in order of arrival, and the watermark moves after each of
-    many micro-batches.  It may count more late readings, never fewer.
+    many micro-batches.  It may count more late readings than
+    ``sensor_late_window_job``, never fewer.  Over a stored table it is the slower of the two.
     """
     root = scratch_folder(spark, "watermarked-counts")
     job = WatermarkedCountJob(f"{root}/counts", f"{DELAY_MS + LATENESS_MS} milliseconds")
-    feed = load_table(spark, base, "sensor_feed")
-    batches = max(REPLAY_BATCHES, math.ceil(feed.count() / REPLAY_ROWS))
-    write_in_order(feed, f"{root}/feed", "seq", batches * REPLAY_FILES)
-    query = job.start(stream_table(spark, f"{root}/feed", "sensor_feed", REPLAY_FILES), f"{root}/checkpoint",
-                      available_now=True)
+    query = job.start(replayed_feed(spark, base, root, REPLAY_BATCHES), f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return job.counts.read(spark, query.lastProgress["batchId"] if query.lastProgress else -1)
 
 
+def replayed_feed(spark: SparkSession, base: str, root: str, batches: int) -> DataFrame:
+    """The sensor feed as a stream in order of arrival, in ``batches`` micro-batches or more."""
+    feed = load_table(spark, base, "sensor_feed")
+    batches = max(batches, math.ceil(feed.count() / REPLAY_ROWS))
+    write_in_order(feed, f"{root}/feed", "seq", batches * REPLAY_FILES)
+    return stream_table(spark, f"{root}/feed", "sensor_feed", REPLAY_FILES)
+
+
 def recommend_watermark_delay(spark: SparkSession, base: str) -> DataFrame:
     """Smallest whole-second delays keeping 50%, 90%, 99% and 99.9% of readings on time."""
     return lateness.recommend_delay(_readings(spark, base), "ts", "seq",

@@ -140,6 +140,7 @@ def write_in_order(df: DataFrame, folder: str, order: str, files: int) -> None:
     """Write ``df`` to the new ``folder`` as files that a stream reads in ``order``.
 
     Streams take files by modification time, so the files' times are set to follow their ranges.
+    Raises ``OSError`` in a store that doesn't keep the times it is given.
     """
     df.repartitionByRange(files, order).write.parquet(folder)
     spark = df.sparkSession
@@ -149,4 +150,8 @@ def write_in_order(df: DataFrame, folder: str, order: str, files: int) -> None:
                    key=lambda f: f.getPath().getName())
     newest = max((f.getModificationTime() for f in parts), default=0)
     for i, part in enumerate(parts):
-        system.setTimes(part.getPath(), newest - 1000 * (len(parts) - i), -1)
+        wanted = newest - 1000 * (len(parts) - i)
+        system.setTimes(part.getPath(), wanted, -1)
+        # Some stores keep whole seconds only, which still are in order.
+        if abs(system.getFileStatus(part.getPath()).getModificationTime() - wanted) >= 1000:
+            raise OSError(f"{folder} does not keep the modification times that would order a stream")

@@ -17,7 +17,7 @@ from tidemark.operators import lateness
 from tidemark.operators.alerts import alert_every_row
 from tidemark.operators.custom import keyed_process
 from tidemark.operators.processors import (CountAverageProcessor, SmallOutcomeProcessor, SmallThenLargeProcessor,
-                                           SmallTransactionProcessor)
+                                           SmallTransactionProcessor, SurgeFollowUpProcessor)
 from tidemark.operators.ranking import top_n_by_window_stream
 from tidemark.operators.windows import hourly_spend, window_counts
 from tidemark.sources import sinks
@@ -216,6 +216,18 @@ def start_count_window_average(values: DataFrame, sink_path: str, checkpoint: st
     return _trigger(writer, available_now).start()
 
 
+# --- what follows a surge, with one timer per surge ---------------------------------
+
+def surge_follow_ups(lines: DataFrame, surge: int = 90, within_s: int = 60, delay: str = "5 seconds") -> DataFrame:
+    """For each sensor reading at ``surge`` or above, the readings and the peak of the time after it."""
+    rows = (valid_readings(lines).select("sensor_id", "seq", F.col("vc").cast("long").alias("level"),
+                                         to_event_time("ts", "s").alias("event_ts"))
+            .withColumn("at_us", F.unix_micros("event_ts")))
+    found = keyed_process(bounded_watermark(rows, "event_ts", delay), ["sensor_id"], "seq",
+                          lambda: SurgeFollowUpProcessor(surge, within_s), SurgeFollowUpProcessor.OUTPUT, "EventTime")
+    return found.withColumn("at_us", F.timestamp_micros("at_us")).withColumnRenamed("at_us", "event_ts")
+
+
 # --- exact late data: first results, revisions and a side output -----------------
 
 class LateWindowJob:
