@@ -33,9 +33,9 @@ def bpe() -> str:
 
 def test_pieces_encode_like_the_whole_text(bpe):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE))
-    tokenizer.encode_special_tokens = True
     encoder = ChunkEncoder(bpe)
-    for text in odd_texts(5000) + [r[1] or "" for r in documents()]:
+    signed = ["It's word, it's. (ab) 'll we'll, x-'s <|endoftext|>, a<|endoftext|>. <|endof text|> end.<|"]
+    for text in odd_texts(5000) + [r[1] or "" for r in documents()] + signed:
         want = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == want, text[:80]
         assert encoder.token_bytes[want].sum() == len(text.encode())

@@ -3,13 +3,15 @@
 The tokenizer starts a new token at a space, unless the space stands inside a
 longer run of white space.  A text cut at its other spaces therefore encodes
 to the codes of its pieces one after the other, and each task keeps the codes
-of pieces that it has seen.
+of pieces that it has seen.  New pieces are encoded many at a time, as one
+text, and the tokens dealt out by their lengths in bytes.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -22,37 +24,64 @@ INSIDE_SPACE = re.compile(r"\s (?:\s|$)")
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+# New pieces are encoded as texts of so many pieces.
+PIECES = 1000
+# Texts are encoded together up to so many characters.
+TOGETHER = 1 << 20
+
+
 class ChunkEncoder:
     """Encodes texts to token ids; ``token_bytes`` has the number of bytes that each id stands for."""
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        # Strings of special tokens in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
         self.codes: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.token_bytes[number] = len(token)
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        codes = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(code.ids, "<u4").tobytes() for code in codes]
+    def _codes(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(code.ids, "<u4") for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> bytes:
-        """Token ids of the whole text as little-endian unsigned 32-bit numbers."""
-        if not text:
-            return b""
-        first, *rest = SAFE_SPACE.split(text) if INSIDE_SPACE.search(text) else text.split(" ")
-        codes = self.codes
-        if new := list(set(rest).difference(codes)):
-            if len(codes) > REMEMBERED:
-                codes.clear()
-                new = list(set(rest))
-            codes.update(zip(new, self._encode([f" {piece}" for piece in new]), strict=True))
-        out = b"".join([*self._encode([first]), *map(codes.__getitem__, rest)])
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the codes of pieces, each as it stands after a space."""
+        # White space at either end would join that of a neighbour.
+        apart = [piece for piece in pieces if not piece or piece[0].isspace() or piece[-1].isspace()]
+        self.codes.update((piece, ids.tobytes()) for piece, ids in
+                          zip(apart, self._codes([f" {piece}" for piece in apart]), strict=True))
+        joined = list(set(pieces).difference(apart))
+        groups = [joined[i:i + PIECES] for i in range(0, len(joined), PIECES)]
+        for group, ids in zip(groups, self._codes([f" {' '.join(group)}" for group in groups]), strict=True):
+            ends = np.cumsum([len(piece.encode()) + 1 for piece in group])
+            bounds = [0, *(4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, "right")).tolist()]
+            packed = ids.tobytes()
+            self.codes.update((piece, packed[a:b]) for piece, a, b in zip(group, bounds, bounds[1:], strict=False))
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        cut = [SAFE_SPACE.split(text) if INSIDE_SPACE.search(text) else text.split(" ") for text in texts]
+        firsts = self._codes([pieces.pop(0) for pieces in cut])
+        if len(self.codes) > REMEMBERED:
+            self.codes.clear()
+        new = list(set().union(*cut).difference(self.codes))
+        self._learn(new)
+        for first, rest in zip(firsts, cut, strict=True):
+            yield first.tobytes() + b"".join(map(self.codes.__getitem__, rest))
         for piece in new:
             if len(piece) > LONGEST:
-                del codes[piece]
-        return out
+                del self.codes[piece]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Token ids of each whole text as little-endian unsigned 32-bit numbers."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size > TOGETHER:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def ids(self, text: str) -> bytes:
+        return next(self.encode([text]))

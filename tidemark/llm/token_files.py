@@ -108,13 +108,13 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
         wide = max(len(encoder.token_bytes), end_id + 1) > 1 << 16
         done = []
         for batch in batches:
-            for bucket, doc_id, text in zip(batch["bucket"], batch["doc_id"], batch["text"], strict=True):
+            for bucket, doc_id, ids in zip(batch["bucket"], batch["doc_id"], encoder.encode(batch["text"]), strict=True):
                 if bucket != current:
                     if writer:
                         done.append((current, *writer.close()))
                     writer = TokenFileWriter(f"{folder}/{bucket:08d}-{uuid.uuid4().hex}.zst", wide)
                     current = bucket
-                writer.add(doc_id, np.append(np.frombuffer(encoder.ids(text), "<u4"), np.uint32(end_id)))
+                writer.add(doc_id, np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id)))
         if writer:
             done.append((current, *writer.close()))
             yield pd.DataFrame(done, columns=["bucket", "path", "n_docs", "n_tokens"])
