@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -12,18 +13,30 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import DOCUMENTS, documents
 from tidemark.llm import fingerprints, toxicity, warc
-from tidemark.llm.licences import PHRASES, alternatives, postfix, scan, scan_licences
+from tidemark.llm.licences import PHRASES, licenses, postfix, scan, scan_licences
 from tidemark.llm.storage import stored
 
 
 def test_expressions_follow_precedence():
     assert postfix("MIT or Apache-2.0 AND BSD-3-Clause") == ["mit", "apache-2.0", "bsd-3-clause", "and", "or"]
-    assert postfix("(MIT OR GPL-2.0 WITH Classpath-exception-2.0) AND ISC and more") == [
-        "mit", "gpl-2.0", "classpath-exception-2.0", "with", "or", "isc", "and", "more", "and"]
-    for bad in ("", "AND MIT", "(MIT", "MIT OR", ")"):
+    both = postfix("(MIT OR GPL-2.0 WITH Classpath-exception-2.0) AND ISC and more")
+    assert both == ["mit", "gpl-2.0", "classpath-exception-2.0", "with", "or", "isc", "and"]
+    assert licenses(both) == {"mit", "gpl-2", "isc"}
+    for bad in ("", "AND MIT", "(MIT", ")", "see the file LICENSE", "(MIT or)"):
         assert postfix(bad) == []
-    assert postfix("MIT is fine") == ["mit"]
-    assert [sorted(a) for a in alternatives("(MIT OR GPL-2.0 WITH x) AND ISC")] == [["isc", "mit"], ["gpl-2", "isc"]]
+    assert postfix("MIT is fine") == postfix("MIT or whatever") == ["mit"]
+    assert postfix("x LicenseRef-own.", 1) == ["licenseref-own"]
+
+
+def test_long_expressions_and_many_tags_end_soon():
+    """Made-up notices far beyond any real one."""
+    brackets = " AND ".join(["(MIT OR ISC)"] * 1000)
+    tag = "SPDX-License-Identifier: "
+    assert scan(tag + brackets)[5] == "isc,mit"
+    assert scan(tag + "(" * 100_000 + "MIT")[5] == ""
+    started = time.process_time()
+    assert scan(tag * 400_000 + "MIT")[6] == ["mit"]
+    assert time.process_time() - started < 20
 
 
 def plain_places(text: str) -> tuple[int, list[int]]:
@@ -46,7 +59,10 @@ def test_phrases_are_found_where_their_words_stand():
 
 def test_tags_add_labels(spark):
     text = "Intro.\n// SPDX-License-Identifier: (GPL-3.0-only OR MIT)\nUnder the MIT license."
-    assert scan(text)[4:] == ("mit", "gpl-3,mit", ["gpl-3 | mit"], 1.0)
+    assert scan(text)[4:] == ("mit", "gpl-3,mit", ["gpl-3.0-only mit or"], 1.0)
+    assert scan("SPDX-License-Identifier: see the file LICENSE")[5:] == ("", [], 0.0)
+    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+    assert scan(notice)[4:] == ("", "mit", [], 0.8)
     assert scan(None) == (0, 0, None, None, "", "", [], 0.0)
     docs = spark.createDataFrame(documents(), DOCUMENTS)
     assert scan_licences(docs).count() == docs.count()

@@ -22,20 +22,41 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Phrases beyond the base ones.
+# Phrases beyond the base ones: names of licenses, and words that open their notices.
 MORE_PHRASES = {
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "licensed under the apache license": "apache-2",
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
+    "under the terms of the gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
     "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "boost software license": "bsl-1.0",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "creative commons attribution": "cc-by",
+    "creative commons zero": "cc0-1.0",
 }
 TAG = "spdx license identifier"
-# Identifiers whose label differs from their own lower-case form.
-IDENTIFIERS = {"apache-2.0": "apache-2", "cc-by-nc-4.0": "cc-by-nc", "gpl-2.0": "gpl-2",
-               "gpl-2.0-only": "gpl-2", "gpl-2.0-or-later": "gpl-2", "gpl-3.0": "gpl-3",
-               "gpl-3.0-only": "gpl-3", "gpl-3.0-or-later": "gpl-3"}
+# Identifiers that expressions may name, in lower case.
+IDENTIFIERS = frozenset("""
+0bsd afl-3.0 agpl-3.0 agpl-3.0-only agpl-3.0-or-later apache-1.1 apache-2.0 artistic-2.0 bsd-2-clause bsd-3-clause
+bsd-4-clause bsl-1.0 cc-by-3.0 cc-by-4.0 cc-by-nc-3.0 cc-by-nc-4.0 cc-by-nc-nd-4.0 cc-by-nc-sa-4.0 cc-by-nd-4.0
+cc-by-sa-3.0 cc-by-sa-4.0 cc0-1.0 cddl-1.0 cddl-1.1 cpl-1.0 ecl-2.0 epl-1.0 epl-2.0 eupl-1.1 eupl-1.2 gfdl-1.3
+gpl-1.0 gpl-2.0 gpl-2.0+ gpl-2.0-only gpl-2.0-or-later gpl-3.0 gpl-3.0+ gpl-3.0-only gpl-3.0-or-later isc lgpl-2.0
+lgpl-2.1 lgpl-2.1+ lgpl-2.1-only lgpl-2.1-or-later lgpl-3.0 lgpl-3.0+ lgpl-3.0-only lgpl-3.0-or-later lppl-1.3c mit
+mit-0 mpl-1.1 mpl-2.0 ms-pl ms-rl mulanpsl-2.0 ncsa odbl-1.0 ofl-1.1 openssl osl-3.0 postgresql psf-2.0 python-2.0
+ruby unlicense upl-1.0 vim w3c wtfpl x11 zlib zpl-2.1
+""".split())
+# Labels that differ from the identifier.
+LABELS = {"apache-2.0": "apache-2", "cc-by-nc-4.0": "cc-by-nc", "gpl-2.0": "gpl-2", "gpl-2.0-only": "gpl-2",
+          "gpl-2.0-or-later": "gpl-2", "gpl-2.0+": "gpl-2", "gpl-3.0": "gpl-3", "gpl-3.0-only": "gpl-3",
+          "gpl-3.0-or-later": "gpl-3", "gpl-3.0+": "gpl-3"}
+# An identifier of the text's own may stand for a license that has none.
+OWN_IDENTIFIER = "licenseref-"
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 # How sure a find makes: a valid expression after a tag, a phrase.
 EXPRESSION_SCORE, PHRASE_SCORE = 1.0, 0.8
@@ -49,20 +70,25 @@ RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labe
           " labels string, expressions array<string>, score double")
 
 
-def postfix(expression: str) -> list[str]:
-    """The expression that the text starts with, operators after their operands; empty if invalid.
+def _is_license(word: str) -> bool:
+    return word in IDENTIFIERS or word.startswith(OWN_IDENTIFIER)
 
-    Reading stops at the first word that cannot continue it, so prose may follow.
+
+def postfix(text: str, at: int = 0) -> list[str]:
+    """The expression that stands at ``at``, operators after their operands; empty if there is none.
+
+    Reading stops at the first word that cannot continue it, so prose may
+    follow, also prose that begins like an operator.
     """
     out: list[str] = []
     waiting: list[str] = []
-    at, need_operand, depth = 0, True, 0
-    while match := TOKEN.match(expression, at):
-        word = match[1].lower()
+    need_operand, depth = True, 0
+    while match := TOKEN.match(text, at):
+        word = match[1].lower().rstrip(".")
         if need_operand and word == "(":
             waiting.append(word)
             depth += 1
-        elif need_operand and word not in PRECEDENCE and word != ")":
+        elif need_operand and (_is_license(word) or waiting[-1:] == ["with"] and word not in "()"):
             out.append(word)
             need_operand = False
         elif not need_operand and word == ")" and depth:
@@ -78,27 +104,17 @@ def postfix(expression: str) -> list[str]:
         else:
             break
         at = match.end()
-    if need_operand or depth:
+    if depth or not out:
         return []
+    if need_operand:
+        waiting.pop()
     return out + waiting[::-1]
 
 
-def alternatives(expression: str) -> list[frozenset[str]]:
-    """The sets of licenses that each satisfy the expression; an exception stays with its license."""
-    stack: list[list[frozenset[str]]] = []
-    for word in postfix(expression):
-        if word not in PRECEDENCE:
-            stack.append([frozenset([IDENTIFIERS.get(word, word.rstrip("."))])])
-            continue
-        right, left = stack.pop(), stack.pop()
-        if word == "or":
-            both = left + right
-        elif word == "and":
-            both = [a | b for a in left for b in right]
-        else:
-            both = left
-        stack.append(list(dict.fromkeys(both)))
-    return stack[0] if stack else []
+def licenses(expression: list[str]) -> set[str]:
+    """The labels of all licenses in a postfix expression; exceptions, which stand before ``with``, are none."""
+    return {LABELS.get(word, word) for word, follower in zip(expression, [*expression[1:], ""], strict=True)
+            if word not in PRECEDENCE and follower != "with"}
 
 
 @functools.cache
@@ -130,9 +146,9 @@ def scan(text: str | None) -> tuple:
             more.add(MORE_PHRASES[phrase])
     expressions = []
     for match in TAG_IN_TEXT.finditer(text) if tagged else ():
-        if ways := alternatives(text[match.end():].split("\n", 1)[0]):
-            expressions.append(" | ".join("+".join(sorted(w)) for w in ways))
-            more.update(*ways)
+        if expression := postfix(text, match.end()):
+            expressions.append(" ".join(expression))
+            more |= licenses(expression)
     score = EXPRESSION_SCORE if expressions else PHRASE_SCORE if base or more else 0.0
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | more)), expressions, score)
@@ -142,7 +158,8 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """Return ``doc_id`` and, per row, what ``scan`` finds in the whole text.
 
     ``n_base``, ``first_word`` and ``last_word`` tell the places of the base
-    phrases; ``labels`` adds other phrases and the licenses of expressions.
+    phrases; ``labels`` adds other phrases and the licenses of expressions,
+    which ``expressions`` holds with operators after their operands.
     """
     names = ["doc_id", *[c.split()[0] for c in RESULT.split(", ")]]
 
