@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 
@@ -81,6 +82,37 @@ def test_small_sources_are_judged_by_their_whole_language(spark):
     assert {r.doc_id for r in got} == set(range(300, 309))
 
 
+def outliers(spark, rows: list[tuple]) -> set[int]:
+    return {r.doc_id for r in quality.robust_outliers(spark.createDataFrame(rows, STATS)).filter("outlier").collect()}
+
+
+def test_one_more_row_changes_no_verdict(spark):
+    """Made-up statistics: a source of tables full of signs beside plain ones, at sizes around the trusted one."""
+    rng = np.random.default_rng(8)
+    plain = [clean_row(rng, i, "plain") for i in range(400)]
+    tables = [(1000 + i, "en", "tables", 200, 900, int(rng.integers(100, 140)), 0, 10, 0) for i in range(400)]
+    few, more = outliers(spark, plain + tables[:39]), outliers(spark, plain + tables[:40])
+    assert len(few ^ more) <= 1
+    assert outliers(spark, plain + tables) == set()
+
+
+def test_verdicts_match_trying_every_core(spark):
+    """A plain minimum-determinant estimate over all halves of a small group."""
+    floors, dims = np.array(list(quality.SPREAD_FLOOR.values())), len(quality.FEATURES)
+    for seed in range(3):
+        rng = np.random.default_rng(seed)
+        rows = [clean_row(rng, i, "a") for i in range(9)]
+        rows += [(i, "en", "a", 200, 900, int(rng.integers(150, 190)), i % 2 * 8, 10, 0) for i in range(9, 13)]
+        x = np.array([[np.log1p(r[4] / r[3]), np.log1p(r[5] / r[3]), r[6] / r[7], r[8] / r[3]] for r in rows])
+        scale = quality.CORE / chi2_cdf(chi2_quantile(quality.CORE, dims), dims + 2)
+        covariances = [(scale * np.cov(x[list(c)].T, bias=True) + np.diag(floors**2), x[list(c)].mean(axis=0))
+                       for c in itertools.combinations(range(13), 7)]
+        spread, centre = min(covariances, key=lambda c: np.linalg.det(c[0]))
+        distance = np.einsum("ij,jk,ik->i", x - centre, np.linalg.inv(spread), x - centre)
+        want = set(np.flatnonzero(distance > chi2_quantile(1 - quality.OUTLIER_CHANCE, dims)).tolist())
+        assert outliers(spark, rows) == want == {9, 10, 11, 12}
+
+
 def test_every_row_gets_a_verdict(spark):
     docs = spark.createDataFrame(documents(), DOCUMENTS)
     judged = judge_documents(docs)

@@ -5,10 +5,16 @@ and source, a minimum-covariance-determinant estimate finds the centre and
 spread of the most concentrated ``CORE`` share of documents, and documents too
 far from it by Mahalanobis distance are rejected.
 
-The estimate is refined by concentration steps.  One step is one aggregation:
-rows are summed per distance bin (sums and products combine map-side), so the
-core's new mean and covariance follow from the few bins of each group, and a
+Estimates start from several centres and are refined by concentration steps
+until they settle; the one with the smallest determinant is kept.  One step is
+one aggregation: rows are summed per distance bin (sums and products combine
+map-side), so the core's new mean and covariance follow from the few bins of
+each group.  Estimates are stored small tables that Spark sends to the rows, so a
 hot source is never gathered in one task.  All of it is built-in expressions.
+
+A source with few rows says little about itself.  A document is therefore
+judged by both its source and its whole language; the more rows a source has,
+the more its own estimate counts.
 """
 
 from __future__ import annotations
@@ -33,9 +39,12 @@ SPREAD_FLOOR = {"word_length": 0.10, "symbol_share": 0.06, "dup_line_share": 0.1
 FEATURES = tuple(SPREAD_FLOOR)
 # The core covers just over half of a group, so that junk of equal kind may fill almost half of it.
 CORE = 0.51
-STEPS = 4
-# Groups with fewer rows are judged by the estimate of all rows of their language.
-MIN_GROUP_ROWS = 40
+# Each estimate starts from the values below which these shares of a group's rows lie.
+STARTS = (0.5, 0.2, 0.8)
+# Steps end when no determinant changes by more than this share of it, or after so many.
+SETTLED, MOST_STEPS = 0.01, 12
+# With so many rows, a source's own estimate counts as much as that of its language.
+TRUSTED_ROWS = 40
 # Chance that a document of a normal group lies beyond the cutoff.
 OUTLIER_CHANCE = 1e-6
 BINS_PER_DOUBLING = 8
@@ -117,7 +126,7 @@ def _cholesky(sums: DataFrame, scale: float) -> DataFrame:
     Covariances are scaled by ``scale``, as a trimmed core understates the
     spread, and each variance gets its floor on top.
     """
-    out = sums
+    out = sums.withColumn("rows", F.col("n") / CORE)
     for i, f in enumerate(FEATURES):
         out = out.withColumn(f"m_{i}", F.col(f"s_{i}") / F.col("n"))
     for i, j in _pairs():
@@ -129,18 +138,19 @@ def _cholesky(sums: DataFrame, scale: float) -> DataFrame:
         value = (F.sqrt(F.greatest(cov - rest, F.lit(0.5 * SPREAD_FLOOR[FEATURES[i]] ** 2)))
                  if i == j else (cov - rest) / F.col(f"l_{j}_{j}"))
         out = out.withColumn(f"l_{i}_{j}", value)
-    return out.select("__group", *[f"m_{i}" for i in range(len(FEATURES))],
-                      *[f"l_{i}_{j}" for i, j in _pairs()])
+    spread = reduce(lambda a, b: a * b, [F.col(f"l_{i}_{i}") for i in range(len(FEATURES))])
+    return out.select("__group", "__start", "rows", (spread * spread).alias("determinant"),
+                      *[f"m_{i}" for i in range(len(FEATURES))], *[f"l_{i}_{j}" for i, j in _pairs()])
 
 
 def _distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
-    """Add ``distance``, the squared Mahalanobis distance from the row's group estimate."""
+    """Add each estimate's other columns and ``distance``, the squared Mahalanobis distance, for the row's group."""
     out = rows.join(estimate, "__group")
     for i, f in enumerate(FEATURES):
         rest = sum((F.col(f"l_{i}_{k}") * F.col(f"z_{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"z_{i}", (F.col(f) - F.col(f"m_{i}") - rest) / F.col(f"l_{i}_{i}"))
     square = reduce(lambda a, b: a + b, [F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(len(FEATURES))])
-    return out.withColumn("distance", square).select(*rows.columns, "distance")
+    return out.withColumn("distance", square).select(*rows.columns, "__start", "rows", "distance")
 
 
 def _core_sums(rows: DataFrame, rank: Column) -> DataFrame:
@@ -151,69 +161,81 @@ def _core_sums(rows: DataFrame, rank: Column) -> DataFrame:
     sums = ([F.count(F.lit(1)).alias("n")]
             + [F.sum(f).alias(f"s_{i}") for i, f in enumerate(FEATURES)]
             + [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"q_{i}_{j}") for i, j in _pairs()])
-    bins = rows.withColumn("__bin", rank).groupBy("__group", "__bin").agg(*sums)
-    group = Window.partitionBy("__group")
+    bins = rows.withColumn("__bin", rank).groupBy("__group", "__start", "__bin").agg(*sums)
+    group = Window.partitionBy("__group", "__start")
     before = group.orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
     needed = CORE * F.sum("n").over(group) - F.coalesce(F.sum("n").over(before), F.lit(0))
     core = (bins.withColumn("__needed", needed).filter("__needed > 0")
             .withColumn("__weight", F.least(F.lit(1.0), F.col("__needed") / F.col("n"))))
-    names = [c for c in bins.columns if c not in ("__group", "__bin")]
-    return core.groupBy("__group").agg(*[F.sum(F.col(c) * F.col("__weight")).alias(c) for c in names])
+    names = [c for c in bins.columns if not c.startswith("__")]
+    return core.groupBy("__group", "__start").agg(*[F.sum(F.col(c) * F.col("__weight")).alias(c) for c in names])
+
 
+def _first_estimates(rows: DataFrame) -> DataFrame:
+    """Per group and start, where that share of each statistic ends, with the floors as spread.
 
-def _medians(rows: DataFrame) -> DataFrame:
-    """Per group, the median of each statistic to a quarter of its floor, from counts per value."""
+    Values are taken to a quarter of their floor, from counts per value.
+    """
     value = F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"), F.round(F.col(f) / (SPREAD_FLOOR[f] / 4)).cast("long").alias("v"))
         for i, f in enumerate(FEATURES)]))
     counts = (rows.select("__group", value.alias("x")).select("__group", "x.i", "x.v")
               .groupBy("__group", "i", "v").count())
     each = Window.partitionBy("__group", "i")
-    middle = (counts.withColumn("__upto", F.sum("count").over(each.orderBy("v")))
-              .withColumn("__all", F.sum("count").over(each))
-              .filter(2 * F.col("__upto") >= F.col("__all")))
-    return middle.groupBy("__group").agg(*[
-        (F.min(F.when(F.col("i") == i, F.col("v"))) * (SPREAD_FLOOR[f] / 4)).alias(f"m_{i}")
-        for i, f in enumerate(FEATURES)])
-
-
-def _first_estimate(rows: DataFrame) -> DataFrame:
-    """The groups' medians, with the floors as spread: where the concentration steps start."""
-    return _medians(rows).select(
-        "__group", *[f"m_{i}" for i in range(len(FEATURES))],
+    upto = counts.withColumn("__share", F.sum("count").over(each.orderBy("v")) / F.sum("count").over(each))
+
+    def centre(share: float) -> list[Column]:
+        return [(F.min(F.when((F.col("i") == i) & (F.col("__share") >= share), F.col("v"))) * (SPREAD_FLOOR[f] / 4))
+                .alias(f"m_{i}") for i, f in enumerate(FEATURES)]
+
+    starts = [upto.groupBy("__group").agg(*centre(share)).withColumn("__start", F.lit(k))
+              for k, share in enumerate(STARTS)]
+    return reduce(DataFrame.unionByName, starts).select(
+        "__group", "__start", F.lit(0.0).alias("rows"), F.lit(0.0).alias("determinant"),
+        *[f"m_{i}" for i in range(len(FEATURES))],
         *[F.lit(SPREAD_FLOOR[FEATURES[i]] if i == j else 0.0).alias(f"l_{i}_{j}") for i, j in _pairs()])
 
 
+def _smallest_estimates(vectors: DataFrame) -> DataFrame:
+    """The estimate with the smallest determinant of each group; one small row each."""
+    dims = len(FEATURES)
+    scale = CORE / chi2_cdf(chi2_quantile(CORE, dims), dims + 2)
+    rank = F.round(BINS_PER_DOUBLING * F.log2(F.col("distance") + 0.01)).cast("int")
+    estimate = stored(_first_estimates(vectors), "estimate")
+    for _ in range(MOST_STEPS):
+        before = estimate.select("__group", "__start", F.col("determinant").alias("__before"))
+        estimate = stored(_cholesky(_core_sums(_distance(vectors, estimate).drop("rows"), rank), scale), "estimate")
+        change = F.abs(F.col("determinant") - F.col("__before")) / F.col("determinant")
+        if (estimate.join(before, ["__group", "__start"]).agg(F.max(change)).first()[0] or 0) <= SETTLED:
+            break
+    least = estimate.groupBy("__group").agg(F.min_by(F.struct(*estimate.columns[1:]), F.struct("determinant", "__start"))
+                                            .alias("e"))
+    return stored(least.select("__group", "e.*"), "estimate")
+
+
 def robust_outliers(stats: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Add ``distance`` and ``outlier`` to rows that carry the columns of ``text_statistics``.
 
-    Rows are compared within their language and source; groups of fewer than
-    ``MIN_GROUP_ROWS`` rows are compared with all rows of their language, those
-    of large groups included.  A null language or source is a group like any
-    other.  ``stats`` should be a stored table, as each concentration step reads
-    it again.
+    ``distance`` is the weighted geometric mean of a row's squared distances, at
+    least 1 each, from the estimates of its source and of its language.  The source's
+    weight is n / (n + ``TRUSTED_ROWS``) for n rows.  A null language or source is a
+    group like any other.  ``stats`` should be a stored table, as each
+    concentration step reads it again.
     """
-    name = F.to_json(F.struct(F.col(lang).alias("lang"), F.col(source).alias("source")))
+    own = F.to_json(F.struct(F.col(lang).alias("lang"), F.col(source).alias("source")))
     # No source's name, null included, equals that of the whole language.
     whole = F.to_json(F.struct(F.col(lang).alias("lang"), F.lit(True).alias("whole")))
-    large = F.col("count") >= MIN_GROUP_ROWS
-    any_small = F.min("count").over(Window.partitionBy(lang)) < MIN_GROUP_ROWS
-    # A row counts in the estimate of its own group, if large, and of its language, if that is needed.
-    sizes = stored(stats.groupBy(lang, source).count().select(
-        name.alias("__name"), F.when(large, name).otherwise(whole).alias("__group"),
-        F.array_compact(F.array(F.when(large, name), F.when(any_small, whole))).alias("__counts_in")), "sizes")
-    grouped = stats.withColumn("__name", name).join(sizes, "__name").drop("__name")
-    vectors = grouped.select(F.explode("__counts_in").alias("__group"),
-                             *[c.alias(f) for f, c in transformed().items()])
-    dims = len(FEATURES)
-    scale = CORE / chi2_cdf(chi2_quantile(CORE, dims), dims + 2)
-    rank = F.round(BINS_PER_DOUBLING * F.log2(F.col("distance") + 0.01)).cast("int")
-    estimate = _first_estimate(vectors)
-    for _ in range(STEPS):
-        estimate = stored(_cholesky(_core_sums(_distance(vectors, estimate), rank), scale), "estimate")
-    judged = _distance(grouped.drop("__counts_in").withColumns(transformed()), estimate)
-    return (judged.withColumn("outlier", F.col("distance") > chi2_quantile(1 - OUTLIER_CHANCE, dims))
-            .drop("__group", *FEATURES))
+    vectors = stats.select(F.explode(F.array(own, whole)).alias("__group"), *[c.alias(f) for f, c in transformed().items()])
+    estimate = _smallest_estimates(vectors)
+    rows = stats.withColumns({**transformed(), "__group": whole})
+    rows = (_distance(rows, estimate).drop("__start", "rows").withColumnRenamed("distance", "__language")
+            .withColumn("__group", own))
+    weight = F.col("rows") / (F.col("rows") + TRUSTED_ROWS)
+    both = F.exp(weight * F.log(F.greatest("distance", F.lit(1.0)))
+                 + (1 - weight) * F.log(F.greatest("__language", F.lit(1.0))))
+    return (_distance(rows, estimate).withColumn("distance", both)
+            .withColumn("outlier", F.col("distance") > chi2_quantile(1 - OUTLIER_CHANCE, len(FEATURES)))
+            .drop("__group", "__start", "__language", "rows", *FEATURES))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
