@@ -201,16 +201,18 @@ def _smallest_estimates(vectors: DataFrame) -> DataFrame:
     dims = len(FEATURES)
     scale = CORE / chi2_cdf(chi2_quantile(CORE, dims), dims + 2)
     rank = F.round(BINS_PER_DOUBLING * F.log2(F.col("distance") + 0.01)).cast("int")
-    estimate = stored(_first_estimates(vectors), "estimate")
+    # A few rows for each source: in one file, so that Spark sees how small they are and sends them to the rows.
+    estimate = stored(_first_estimates(vectors).repartition(1), "estimate")
     for _ in range(MOST_STEPS):
         before = estimate.select("__group", "__start", F.col("determinant").alias("__before"))
-        estimate = stored(_cholesky(_core_sums(_distance(vectors, estimate).drop("rows"), rank), scale), "estimate")
+        sums = _core_sums(_distance(vectors, estimate).drop("rows"), rank)
+        estimate = stored(_cholesky(sums, scale).repartition(1), "estimate")
         change = F.abs(F.col("determinant") - F.col("__before")) / F.col("determinant")
         if (estimate.join(before, ["__group", "__start"]).agg(F.max(change)).first()[0] or 0) <= SETTLED:
             break
     least = estimate.groupBy("__group").agg(F.min_by(F.struct(*estimate.columns[1:]), F.struct("determinant", "__start"))
                                             .alias("e"))
-    return stored(least.select("__group", "e.*"), "estimate")
+    return stored(least.select("__group", "e.*").repartition(1), "estimate")
 
 
 def robust_outliers(stats: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
