@@ -18,6 +18,7 @@ from tidemark.operators.alerts import key_deadlines, small_then_large
 from tidemark.operators.ids import assign_time_ids
 from tidemark.operators.sequence import (SeqBuckets, plan_seq_buckets, position_in_key,
                                          previous_row, prior_max, with_seq_bucket)
+from tidemark.sources.sinks import merge_by_key
 
 UTC = dt.timezone.utc
 
@@ -285,3 +286,11 @@ def test_format_times(spark):
     r = times.format_times(df, "ts").first()
     assert r.ts24.endswith("00:12:13") and r.ts12.endswith("12:12:13")
     assert r.ts_ms.endswith("00:12:13.456") and len(r.day) == 10
+
+
+def test_upsert_keeps_other_rows_repeats_and_null_keys(spark):
+    current = spark.createDataFrame([(1, 10), (1, 10), (2, 20), (2, 20), (None, 30)], "k int, v int")
+    updates = spark.createDataFrame([(11, 1), (None, 3), (31, None)], "v int, k int")
+    got = merge_by_key(current, updates, ["k"]).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(
+        ["(1, 11)", "(2, 20)", "(2, 20)", "(3, None)", "(None, 30)", "(None, 31)"])

@@ -10,6 +10,9 @@ alternative (``window_counts``) that buffers nothing.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +76,17 @@ def window_sum(df: DataFrame, keys: list[str], ts: str | Column, size: str, valu
 
 def sliding_risk_level(df: DataFrame, key: str, ts: str | Column, value: str, size: str,
                        slide: str, seq: str = "seq", carry: str = "ts") -> DataFrame:
-    """Per key and sliding window: ``cases_sum``, its risk ``level`` and ``last_ts`` by arrival."""
-    return (df.groupBy(key, _window(ts, size, slide).alias("window"))
-            .agg(F.sum(F.col(value).cast("bigint")).alias("cases_sum"),
-                 F.max_by(F.col(carry), F.col(seq)).alias("last_ts"))
+    """Per key and sliding window: ``cases_sum``, its risk ``level`` and ``last_ts`` by arrival.
+
+    Rows are summed once per pane, the longest span that never straddles a
+    window's edge; only the panes' sums are then given to each of their windows.
+    """
+    pane = math.gcd(pd.Timedelta(size).value, pd.Timedelta(slide).value) // 1000
+    panes = (df.groupBy(key, _window(ts, f"{pane} microseconds").alias("pane"))
+             .agg(F.sum(F.col(value).cast("bigint")).alias("cases_sum"),
+                  F.max_by(F.col(carry), F.col(seq)).alias("last_ts"), F.max(seq).alias("last_seq")))
+    return (panes.groupBy(key, F.window("pane", size, slide).alias("window"))
+            .agg(F.sum("cases_sum").alias("cases_sum"), F.max_by("last_ts", "last_seq").alias("last_ts"))
             .select(key, *_bounds(), "cases_sum", risk_level("cases_sum").alias("level"),
                     "last_ts"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,10 +19,13 @@ def preview(df: DataFrame, label: str | None = None, n: int = 20) -> None:
 def merge_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """The table after an upsert: rows of ``updates`` replace rows of ``current`` with the same key.
 
-    Rows of ``current`` whose key is not updated stay as they are.
+    Rows of ``current`` whose key is not updated stay as they are, and so do
+    those with a null in their key.  Both tables are read once.
     """
-    kept = current.join(updates.select(*keys), keys, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    both = (current.withColumn("__new", F.lit(False))
+            .unionByName(updates.select(*current.columns).withColumn("__new", F.lit(True))))
+    replaced = F.max("__new").over(Window.partitionBy(*keys)) & ~F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    return both.withColumn("__replaced", replaced).where("__new or not __replaced").select(*current.columns)
 
 
 
