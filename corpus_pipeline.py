@@ -31,17 +31,17 @@ def near_duplicate_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents by source weights; one that is taken twice has two rows, numbered by ``copy``."""
-    sized = docs.withColumn("__words", mixing.word_count("text"))
-    mix = mixing.schedule_mix(sized, queries.SOURCE_WEIGHTS, queries.BUDGET_SHARE, queries.MAX_REPEATS,
-                              size="__words")
-    return mixing.mixed_stream(mix).select(*docs.columns, "copy")
+    """Take documents by source weights; one that is taken twice has two rows, numbered by ``__copy``."""
+    # Documents travel as one column, so that theirs may have any names.
+    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"), F.struct(*docs.columns).alias("doc"))
+    mix = mixing.schedule_mix(sized, queries.SOURCE_WEIGHTS, queries.BUDGET_SHARE, queries.MAX_REPEATS)
+    return mixing.mixed_stream(mix).select("doc.*", F.col("copy").alias("__copy"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document with merge-dropout, each copy with its own draws."""
     return merge_dropout.encode_with_dropout(docs, queries.tokenizer_file(queries.PIECE_MODEL), queries.DROPOUT,
-                                             copy="copy")
+                                             copy="__copy")
 
 
 STAGES = [
