@@ -131,6 +131,14 @@ def test_copies_in_the_mix_get_tokens_of_their_own(spark):
     assert all(r.ways == r.copies for r in tokens)
 
 
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame(documents(), DOCUMENTS).filter("n_chars > 100").withColumns(
+        {name: F.lit(name) for name in ("copy", "copies", "taken", "virtual_finish", "target", "weight", "doc")})
+    mix = corpus_pipeline.source_mix(spark, docs, "")
+    assert mix.columns == [*docs.columns, "__copy"]
+    assert mix.count() > 0 and mix.drop("__copy").exceptAll(docs.unionAll(docs)).count() == 0
+
+
 def test_every_document_is_encoded_lossless(spark):
     docs = spark.createDataFrame(documents(), DOCUMENTS)
     got = encode_with_dropout(docs, tokenizer_file(PIECE_MODEL), 0.1)
