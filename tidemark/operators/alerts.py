@@ -29,7 +29,8 @@ def small_then_large(df: DataFrame, key: str = "account_id", ts: str = "ts", seq
     prev = previous_row(df.select(key, ts, seq, amount, *tie), [key], [seq, *tie],
                         [amount, ts, seq], out="__prev", buckets=buckets)
     gap_us = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"__prev.{ts}"))
-    hit = ((F.col(amount) > large) & (F.col(f"__prev.{amount}") < small)
+    # Spark holds NaN to be above every number.
+    hit = ((F.col(amount) > large) & ~F.isnan(amount) & (F.col(f"__prev.{amount}") < small)
            & (gap_us < F.lit(within_s * 1_000_000)))
     return (prev.where(hit)
             .select(F.col(key), F.col(f"__prev.{seq}").alias("small_seq"),
