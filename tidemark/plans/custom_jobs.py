@@ -16,9 +16,8 @@ from tidemark.functions.report import render_contents, render_top_items
 from tidemark.functions.times import to_event_time
 from tidemark.operators import custom, windows
 from tidemark.operators.ranking import window_top_n
-from tidemark.plans.sensor_jobs import replayed_feed
 from tidemark.session import scratch_folder
-from tidemark.sources.tables import load_table
+from tidemark.sources.tables import load_table, replay_table
 from tidemark.streaming.jobs import surge_follow_ups
 
 
@@ -81,7 +80,7 @@ def keyed_process(spark: SparkSession, base: str) -> DataFrame:
     when the feed ends are still in the state, and have no row.
     """
     root = scratch_folder(spark, "surges")
-    found = surge_follow_ups(replayed_feed(spark, base, root, batches=4))
+    found = surge_follow_ups(replay_table(spark, base, "sensor_feed", root, batches=4))
     query = (found.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
              .format("parquet").start(f"{root}/found"))
     query.awaitTermination()

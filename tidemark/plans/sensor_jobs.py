@@ -6,8 +6,6 @@ water level); malformed lines are set aside and take no further part.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +16,15 @@ from tidemark.operators.alerts import key_deadlines
 from tidemark.operators.progress import source_progress as feed_progress
 from tidemark.operators.sequence import SeqBuckets, plan_seq_buckets
 from tidemark.session import scratch_folder
-from tidemark.sources.tables import arrival_order, load_table, stream_table, write_in_order
+from tidemark.sources.tables import arrival_order, load_table, replay_table
 from tidemark.streaming.jobs import WatermarkedCountJob
 
 RECORD = ["seq", "ts", "vc"]
 SIZE_MS = 10_000
 DELAY_MS = 3_000
 LATENESS_MS = 2_000
-# A replayed feed has at least so many micro-batches, of so many files and at most about so many rows.
 # Spark drops what was late two batches ago, so short batches let fewer late rows through.
 REPLAY_BATCHES = 32
-REPLAY_FILES = 4
-REPLAY_ROWS = 1_000_000
 
 
 def _readings(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -196,19 +191,12 @@ def native_late_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """
     root = scratch_folder(spark, "watermarked-counts")
     job = WatermarkedCountJob(f"{root}/counts", f"{DELAY_MS + LATENESS_MS} milliseconds")
-    query = job.start(replayed_feed(spark, base, root, REPLAY_BATCHES), f"{root}/checkpoint", available_now=True)
+    feed = replay_table(spark, base, "sensor_feed", root, REPLAY_BATCHES)
+    query = job.start(feed, f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return job.counts.read(spark, query.lastProgress["batchId"] if query.lastProgress else -1)
 
 
-def replayed_feed(spark: SparkSession, base: str, root: str, batches: int) -> DataFrame:
-    """The sensor feed as a stream in order of arrival, in ``batches`` micro-batches or more."""
-    feed = load_table(spark, base, "sensor_feed")
-    batches = max(batches, math.ceil(feed.count() / REPLAY_ROWS))
-    write_in_order(feed, f"{root}/feed", "seq", batches * REPLAY_FILES)
-    return stream_table(spark, f"{root}/feed", "sensor_feed", REPLAY_FILES)
-
-
 def recommend_watermark_delay(spark: SparkSession, base: str) -> DataFrame:
     """Smallest whole-second delays keeping 50%, 90%, 99% and 99.9% of readings on time."""
     return lateness.recommend_delay(_readings(spark, base), "ts", "seq",

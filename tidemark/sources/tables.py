@@ -6,9 +6,15 @@ declares, and Catalyst prunes the scan further to the columns a query uses.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# A micro-batch of a replayed table has so many files and at most about so many rows.
+REPLAY_FILES = 4
+REPLAY_ROWS = 1_000_000
+
 SENSOR_FEED = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("arrival_ts", T.TimestampType()),
@@ -155,3 +161,14 @@ def write_in_order(df: DataFrame, folder: str, order: str, files: int) -> None:
         # Some stores keep whole seconds only, which still are in order.
         if abs(system.getFileStatus(part.getPath()).getModificationTime() - wanted) >= 1000:
             raise OSError(f"{folder} does not keep the modification times that would order a stream")
+
+
+def replay_table(spark: SparkSession, base: str, name: str, root: str, batches: int) -> DataFrame:
+    """A stored table as a stream in order of ``seq``, in ``batches`` micro-batches or more.
+
+    Its files are written to a new folder under ``root``.
+    """
+    table = load_table(spark, base, name)
+    batches = max(batches, math.ceil(table.count() / REPLAY_ROWS))
+    write_in_order(table, f"{root}/{name}", "seq", batches * REPLAY_FILES)
+    return stream_table(spark, f"{root}/{name}", name, REPLAY_FILES)
