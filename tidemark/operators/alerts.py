@@ -17,25 +17,28 @@ def alert_every_row(df: DataFrame, account: str = "account_id",
 def small_then_large(df: DataFrame, key: str = "account_id", ts: str = "ts", seq: str = "seq",
                      amount: str = "amount", small: float = 1.0, large: float = 500.0,
                      within_s: int = 60, tie: tuple[str, ...] = ("txn_id",),
-                     buckets: SeqBuckets | None = None) -> DataFrame:
+                     buckets: SeqBuckets | None = None, name_rows: bool = False) -> DataFrame:
     """Alert when a row below ``small`` is directly followed, on the same key, by one above ``large``.
 
     "Directly" is in arrival order (``seq``, then ``tie``); the gap between
     their ``ts`` must be under ``within_s`` seconds (a negative gap counts).
     Any row clears the pending small row, so a repeated large row alerts once
     (its copy follows a large row) and ``(key, large_seq)`` is unique.
-    Output: ``key, small_seq, small_ts, large_seq, large_ts, large_amount``.
+    Output: ``key, small_seq, small_ts, large_seq, large_ts, large_amount``, and
+    with ``name_rows`` the ``tie`` columns of both rows as ``small_...`` and ``large_...``.
     """
     prev = previous_row(df.select(key, ts, seq, amount, *tie), [key], [seq, *tie],
-                        [amount, ts, seq], out="__prev", buckets=buckets)
+                        [amount, ts, seq, *(tie if name_rows else ())], out="__prev", buckets=buckets)
     gap_us = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"__prev.{ts}"))
     # Spark holds NaN to be above every number.
     hit = ((F.col(amount) > large) & ~F.isnan(amount) & (F.col(f"__prev.{amount}") < small)
            & (gap_us < F.lit(within_s * 1_000_000)))
+    named = [F.col(f"{row}{c}").alias(f"{name}_{c}") for c in tie
+             for name, row in (("small", "__prev."), ("large", ""))] if name_rows else []
     return (prev.where(hit)
             .select(F.col(key), F.col(f"__prev.{seq}").alias("small_seq"),
                     F.col(f"__prev.{ts}").alias("small_ts"), F.col(seq).alias("large_seq"),
-                    F.col(ts).alias("large_ts"), F.col(amount).alias("large_amount")))
+                    F.col(ts).alias("large_ts"), F.col(amount).alias("large_amount"), *named))
 
 
 def small_outcomes(df: DataFrame, key: str = "account_id", arrival: str = "arrival_ts", seq: str = "seq",

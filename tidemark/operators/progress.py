@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import utc_hour
@@ -50,3 +50,30 @@ def source_progress(df: DataFrame, source: str, event_ms: str, arrival_ts: str,
         .over(Window.partitionBy("as_of"))
     return flagged.select("as_of", "feed", "last_arrival", "feed_watermark_ms", "idle",
                           active_min.alias("min_active_watermark_ms"))
+
+
+def arrival_spans(df: DataFrame, source: str, arrival_ts: str, counts: Column, silent_s: int) -> DataFrame:
+    """Each feed's arrivals reduced to spans of ``silent_s`` seconds or less: ``feed, first, last, newest``.
+
+    ``first`` and ``last`` are the bounds of the arrivals that count, ``newest``
+    is the last one of all.  No silence longer than ``silent_s`` fits into a span.
+    """
+    span = F.floor(F.unix_micros(arrival_ts) / (silent_s * 1_000_000))
+    at = F.when(counts, F.col(arrival_ts))
+    return (df.groupBy(F.col(source).alias("feed"), span.alias("__span"))
+            .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.max(arrival_ts).alias("newest"))
+            .drop("__span"))
+
+
+def silent_spells(spans: DataFrame, silent_s: int) -> DataFrame:
+    """The spells of more than ``silent_s`` seconds without an arrival: ``feed, last_arrival, resumed_at``.
+
+    ``resumed_at`` is null for a feed that is still silent at the newest arrival of any feed.
+    """
+    by_feed = Window.partitionBy("feed").orderBy("first", "last")
+    known = (spans.withColumn("newest", F.max("newest").over(Window.partitionBy())).where("first is not null")
+             .withColumn("last_arrival", F.max("last").over(by_feed.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("resumed_at", F.lead("first").over(by_feed)))
+    until = F.coalesce("resumed_at", "newest")
+    silent = F.unix_micros(until) - F.unix_micros("last_arrival") > silent_s * 1_000_000
+    return known.where(silent).select("feed", "last_arrival", "resumed_at")

@@ -34,3 +34,21 @@ def sessions(clicks: DataFrame, user: str, event_ms: str, seq: str, url: str, id
         "user", F.timestamp_millis("ms").alias("session_start"), F.timestamp_millis(end["ms"]).alias("session_end"),
         (F.coalesce("next_pos", "total") - F.col("pos")).alias("clicks"),
         F.col("url").alias("entry_url"), end["url"].alias("exit_url"))
+
+
+def page_moves(clicks: DataFrame, user: str, event_ms: str, seq: str, url: str, idle_ms: int) -> DataFrame:
+    """How often each page directly follows another within a session, and for how many users.
+
+    A page is the ``url`` up to its first ``?``.  Rows equal in user, time and
+    ``url`` are one event sent again, of which the first counts.  Sessions are
+    those of ``sessions``.  Moves are counted per user first, so that a page
+    pair that everyone takes is no hot group.
+    """
+    once = (clicks.groupBy(F.col(user).alias("user"), F.col(event_ms).alias("ms"), F.col(url).alias("url"))
+            .agg(F.min(seq).alias("seq"))
+            .select("user", "ms", "seq", F.substring_index("url", "?", 1).alias("page")))
+    buckets = plan_seq_buckets(clicks.select(F.col(event_ms).alias("ms")), "ms")
+    moves = (previous_row(once, ["user"], ["ms", "seq"], ["ms", "page"], buckets=buckets)
+             .filter(F.col("ms") - F.col("prev.ms") < idle_ms))
+    by_user = moves.groupBy(F.col("prev.page").alias("from_page"), F.col("page").alias("to_page"), "user").count()
+    return by_user.groupBy("from_page", "to_page").agg(F.sum("count").alias("moves"), F.count("user").alias("users"))

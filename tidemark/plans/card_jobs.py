@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import times
 from tidemark.functions.times import utc_hour
 from tidemark.operators.alerts import alert_every_row, small_outcomes, small_then_large
+from tidemark.operators.case_files import account_history
 from tidemark.operators.ids import assign_time_ids
 from tidemark.operators.sequence import plan_seq_buckets
 from tidemark.sources.tables import arrival_order, load_table
@@ -18,10 +19,10 @@ def _txns(spark: SparkSession, base: str) -> DataFrame:
     return load_table(spark, base, "card_txns")
 
 
-def _alerts(spark: SparkSession, base: str) -> DataFrame:
+def _alerts(spark: SparkSession, base: str, name_rows: bool = False) -> DataFrame:
     """Small-then-large alerts, arrival order cut into buckets planned from ``seq`` alone."""
     buckets = plan_seq_buckets(arrival_order(spark, base, "card_txns"), "seq")
-    return small_then_large(_txns(spark, base), buckets=buckets)
+    return small_then_large(_txns(spark, base), buckets=buckets, name_rows=name_rows)
 
 
 def fraud_alert_job(spark: SparkSession, base: str) -> DataFrame:
@@ -34,6 +35,11 @@ def fraud_small_large_job(spark: SparkSession, base: str) -> DataFrame:
     return _alerts(spark, base)
 
 
+def fraud_case_files_job(spark: SparkSession, base: str) -> DataFrame:
+    """For each small-then-large alert, what the account did in the 24 hours before."""
+    return account_history(_alerts(spark, base, name_rows=True), _txns(spark, base))
+
+
 def small_txn_outcomes_job(spark: SparkSession, base: str) -> DataFrame:
     """Whether each small transaction of the feed led to an alert, was cleared, expired or still waits."""
     buckets = plan_seq_buckets(arrival_order(spark, base, "card_feed"), "seq")

@@ -10,7 +10,7 @@ from tidemark.functions.times import to_event_time
 from tidemark.operators import lateness
 from tidemark.operators.buckets import bucket_by_hash as hash_buckets
 from tidemark.operators.ranking import window_top_n
-from tidemark.operators.sessions import sessions
+from tidemark.operators.sessions import page_moves, sessions
 from tidemark.operators.sequence import SeqBuckets, plan_seq_buckets
 from tidemark.sources.tables import arrival_order, load_table
 
@@ -33,6 +33,11 @@ def click_sessions_job(spark: SparkSession, base: str) -> DataFrame:
     return sessions(_clicks(spark, base), "user", "timestamps", "seq", "url", IDLE_MS)
 
 
+def page_flow_job(spark: SparkSession, base: str) -> DataFrame:
+    """How users move through the site: the page that follows each page within a visit."""
+    return page_moves(_clicks(spark, base), "user", "timestamps", "seq", "url", IDLE_MS)
+
+
 def click_top_n_job(spark: SparkSession, base: str) -> DataFrame:
     """Per 10 s event-time window, the two most-clicked URLs; clicks of closed windows dropped."""
     c = _clicks(spark, base).select("seq", "url", "timestamps")

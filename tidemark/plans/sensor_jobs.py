@@ -13,6 +13,7 @@ from tidemark.functions.parsing import has_event_time, parse_readings, valid_rea
 from tidemark.functions.times import to_event_time
 from tidemark.operators import lateness, windows
 from tidemark.operators.alerts import key_deadlines
+from tidemark.operators.progress import arrival_spans, silent_spells
 from tidemark.operators.progress import source_progress as feed_progress
 from tidemark.operators.sequence import SeqBuckets, plan_seq_buckets
 from tidemark.session import scratch_folder
@@ -23,6 +24,8 @@ RECORD = ["seq", "ts", "vc"]
 SIZE_MS = 10_000
 DELAY_MS = 3_000
 LATENESS_MS = 2_000
+# A feed without a valid line for longer than this is out.
+SILENT_S = 10
 # Spark drops what was late two batches ago, so short batches let fewer late rows through.
 REPLAY_BATCHES = 32
 
@@ -51,6 +54,12 @@ def quarantine_sensor_lines(spark: SparkSession, base: str) -> DataFrame:
             .select("seq", "line"))
 
 
+def feed_outages_job(spark: SparkSession, base: str) -> DataFrame:
+    """The spells in which a feed sent no valid line for more than 10 seconds; the last may still be open."""
+    lines = parse_readings(load_table(spark, base, "sensor_feed"), keep=("feed", "arrival_ts"))
+    return silent_spells(arrival_spans(lines, "feed", "arrival_ts", F.col("is_valid"), SILENT_S), SILENT_S)
+
+
 def event_window_contents(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s event-time window: every reading, in arrival order."""
     r = _readings(spark, base)

@@ -58,3 +58,10 @@ def payment_message_status(spark: SparkSession, base: str) -> DataFrame:
 def dedupe_payment_messages(spark: SparkSession, base: str) -> DataFrame:
     """One row per payment ``msg_id`` with its first delivery and the number of deliveries."""
     return topics.dedupe_payments(topics.valid_payments(load_table(spark, base, "pay_topic")))
+
+
+def payer_profiles_job(spark: SparkSession, base: str) -> DataFrame:
+    """One profile per paying user: number of payments, newest address, and newest valid phone and email."""
+    payments = topics.first_payments(load_table(spark, base, "pay_topic"))
+    return (topics.merge_profiles(topics.payments_as_profiles(payments))
+            .select("uid", "payments", "last_itime", "address", "phone", "email"))

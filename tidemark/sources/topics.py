@@ -97,16 +97,19 @@ def _field(doc: Column, path: str) -> Column:
     return F.variant_get(doc, path, "string")
 
 
-def whole_json(text: str) -> Column:
-    """The text as a variant; null unless all of it is one JSON value.
+def with_whole_json(records: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the text as a variant; null unless all of it is one JSON value.
 
     Spark's parser stops after the first value.  Here the text becomes the first
     item of a list that ends with the text's own hash, so that nothing else can
-    stand behind it.
+    stand behind it.  The list is exploded as a single value, as Spark would
+    otherwise parse it again for each field and filter that uses it.
     """
-    mark = F.xxhash64(text)
-    both = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.variant_get(both, "$[0]", "variant"))
+    mark = F.xxhash64(text).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark, F.lit("]")))
+    whole = F.try_variant_get("__both", "$[1]", "bigint") == F.xxhash64(text)
+    return (records.select("*", F.explode(F.array(both)).alias("__both"))
+            .withColumn(out, F.when(whole, F.variant_get("__both", "$[0]", "variant"))).drop("__both"))
 
 
 def _is_string(doc: Column, path: str) -> Column:
@@ -122,7 +125,8 @@ def classify_payments(records: DataFrame) -> DataFrame:
     ``yyyy-MM-dd HH:mm:ss``.  Parsing uses Spark's variant type, so field
     types are checked without a Python round trip.
     """
-    doc = whole_json("value")
+    parsed = with_whole_json(records, "value", "__doc")
+    doc = F.col("__doc")
     shape = F.schema_of_variant(doc)
     name = _field(doc, "$.msg_name")
     envelope = (doc.isNotNull() & shape.startswith("OBJECT")
@@ -143,8 +147,8 @@ def classify_payments(records: DataFrame) -> DataFrame:
     rtime_text = _field(doc, "$.data.rtime")
     phone = _field(doc, "$.data.phone")
     email = _field(doc, "$.data.email")
-    return records.select(
-        "*",
+    return parsed.select(
+        *records.columns,
         status.alias("status"),
         msg_id.alias("msg_id"),
         _field(doc, "$.data.uid").alias("uid"),
@@ -153,6 +157,8 @@ def classify_payments(records: DataFrame) -> DataFrame:
         F.to_date(F.try_to_timestamp(rtime_text, F.lit("yyyy-MM-dd"))).alias("rtime"),
         F.coalesce(phone.rlike(PHONE_PATTERN), F.lit(False)).alias("phone_ok"),
         F.coalesce(email.rlike(EMAIL_PATTERN), F.lit(False)).alias("email_ok"),
+        phone.alias("phone"),
+        email.alias("email"),
     )
 
 
@@ -181,6 +187,44 @@ def dedupe_payments(valid: DataFrame) -> DataFrame:
             .select("msg_id", "f.partition", "f.offset", "f.uid", "deliveries"))
 
 
+PROFILE = ("uid string, payments long, last_itime timestamp, last_id long, address string, phone string, "
+           "phone_at struct<itime: timestamp, msg_id: long>, email string, email_at struct<itime: timestamp, msg_id: long>")
+
+
+def first_payments(records: DataFrame) -> DataFrame:
+    """Each valid payment once, as its earliest delivery has it: ``msg_id, uid, itime, address, phone, email``.
+
+    ``phone`` and ``email`` are null where they don't have the form of one.
+    """
+    rows = classify_payments(records).where(F.col("status") == "valid")
+    fields = F.struct("uid", "itime", "address", F.when(F.col("phone_ok"), F.col("phone")).alias("phone"),
+                      F.when(F.col("email_ok"), F.col("email")).alias("email"))
+    return (rows.groupBy("msg_id").agg(F.min_by(fields, F.struct("timestamp", "partition", "offset")).alias("p"))
+            .select("msg_id", "p.*"))
+
+
+def payments_as_profiles(payments: DataFrame) -> DataFrame:
+    """A profile for each payment alone, to be merged by ``merge_profiles``."""
+    at = F.struct("itime", "msg_id")
+    return payments.select(
+        "uid", F.lit(1).cast("long").alias("payments"), F.col("itime").alias("last_itime"), F.col("msg_id").alias("last_id"),
+        "address", "phone", F.when(F.col("phone").isNotNull(), at).alias("phone_at"),
+        "email", F.when(F.col("email").isNotNull(), at).alias("email_at"))
+
+
+def merge_profiles(profiles: DataFrame) -> DataFrame:
+    """One profile per user: payments added up, and the newest address, phone and email.
+
+    A payment is newer if its ``itime`` is later or, at equal ``itime``, its ``msg_id`` is larger.
+    """
+    last = F.struct("last_itime", "last_id")
+    return (profiles.groupBy("uid")
+            .agg(F.sum("payments").alias("payments"), F.max(last).alias("last"), F.max_by("address", last).alias("address"),
+                 F.max_by("phone", "phone_at").alias("phone"), F.max("phone_at").alias("phone_at"),
+                 F.max_by("email", "email_at").alias("email"), F.max("email_at").alias("email_at"))
+            .select("uid", "payments", "last.last_itime", "last.last_id", "address", "phone", "phone_at", "email", "email_at"))
+
+
 def payment_envelopes(records: DataFrame) -> DataFrame:
     """``msg_id, key, value``: each valid payment once, from its earliest delivery, keyed by its uid.
 
