@@ -62,6 +62,6 @@ def dedupe_payment_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def payer_profiles_job(spark: SparkSession, base: str) -> DataFrame:
     """One profile per paying user: number of payments, newest address, and newest valid phone and email."""
-    payments = topics.first_payments(load_table(spark, base, "pay_topic"))
+    payments = topics.first_deliveries(topics.payment_contacts(load_table(spark, base, "pay_topic")))
     return (topics.merge_profiles(topics.payments_as_profiles(payments))
             .select("uid", "payments", "last_itime", "address", "phone", "email"))

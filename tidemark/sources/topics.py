@@ -191,15 +191,21 @@ PROFILE = ("uid string, payments long, last_itime timestamp, last_id long, addre
            "phone_at struct<itime: timestamp, msg_id: long>, email string, email_at struct<itime: timestamp, msg_id: long>")
 
 
-def first_payments(records: DataFrame) -> DataFrame:
-    """Each valid payment once, as its earliest delivery has it: ``msg_id, uid, itime, address, phone, email``.
+def payment_contacts(records: DataFrame) -> DataFrame:
+    """Each delivery of a valid payment with its user's address, phone and email.
 
     ``phone`` and ``email`` are null where they don't have the form of one.
     """
-    rows = classify_payments(records).where(F.col("status") == "valid")
-    fields = F.struct("uid", "itime", "address", F.when(F.col("phone_ok"), F.col("phone")).alias("phone"),
-                      F.when(F.col("email_ok"), F.col("email")).alias("email"))
-    return (rows.groupBy("msg_id").agg(F.min_by(fields, F.struct("timestamp", "partition", "offset")).alias("p"))
+    return (classify_payments(records).where(F.col("status") == "valid")
+            .select("timestamp", "partition", "offset", "msg_id", "uid", "itime", "address",
+                    F.when(F.col("phone_ok"), F.col("phone")).alias("phone"),
+                    F.when(F.col("email_ok"), F.col("email")).alias("email")))
+
+
+def first_deliveries(payments: DataFrame) -> DataFrame:
+    """Each payment once, as its earliest delivery has it."""
+    fields = F.struct(*[c for c in payments.columns if c != "msg_id"])
+    return (payments.groupBy("msg_id").agg(F.min_by(fields, F.struct("timestamp", "partition", "offset")).alias("p"))
             .select("msg_id", "p.*"))
 
 

@@ -18,11 +18,13 @@ from tidemark.operators.alerts import alert_every_row
 from tidemark.operators.custom import keyed_process
 from tidemark.operators.processors import (CountAverageProcessor, SmallOutcomeProcessor, SmallThenLargeProcessor,
                                            SmallTransactionProcessor, SurgeFollowUpProcessor)
+from tidemark.operators.progress import arrival_spans, silent_spells
 from tidemark.operators.ranking import top_n_by_window_stream
 from tidemark.operators.windows import hourly_spend, window_counts
 from tidemark.sources import sinks
-from tidemark.sources.topics import (dedupe_payments, payment_envelopes, rejected_transactions, to_keyed_messages,
-                                     valid_payments, valid_transactions, write_keyed_messages)
+from tidemark.sources.topics import (PROFILE, dedupe_payments, merge_profiles, payment_contacts, payment_envelopes,
+                                     payments_as_profiles, rejected_transactions, to_keyed_messages, valid_payments,
+                                     valid_transactions, write_keyed_messages)
 from tidemark.streaming.upserts import KeyedTable
 
 
@@ -402,6 +404,32 @@ class PaymentDedupeJob:
         return _trigger(writer, available_now).start()
 
 
+class PayerProfileJob:
+    """One profile per paying user, kept as a keyed table while payment messages arrive.
+
+    The ids of all payments so far are in the stream's state, so a message that
+    is delivered again, or read again after a stop, changes nothing.  Its
+    deliveries hold the same text, and the first one read counts.
+    """
+
+    def __init__(self, table_root: str):
+        self.profiles = KeyedTable(table_root, ["uid"], PROFILE)
+
+    def process(self, payments: DataFrame, batch_id: int) -> None:
+        payments.persist()
+        try:
+            known = self.profiles.read(payments.sparkSession, batch_id - 1).join(
+                payments.select("uid").distinct(), "uid", "left_semi")
+            self.profiles.upsert(merge_profiles(known.unionByName(payments_as_profiles(payments))), batch_id)
+        finally:
+            payments.unpersist()
+
+    def start(self, records: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        once = payment_contacts(records).dropDuplicates(["msg_id"])
+        writer = once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
+        return _trigger(writer, available_now).start()
+
+
 class PaymentPublishJob:
     """Each payment published once, as ``payment_envelopes`` writes it, when its first delivery is read.
 
@@ -423,6 +451,42 @@ class PaymentPublishJob:
         return _trigger(writer, available_now).start()
 
 
+class FeedOutageJob:
+    """Spells without a valid line, per feed, kept as a keyed table while lines arrive.
+
+    An outage is reported with the first batch that shows its ``silent_s``
+    seconds to be over, by a line of any feed, and gets its end when the feed
+    is back.  Between batches only each feed's last arrival is kept, in one
+    small table per batch id under ``state_root``; a retried batch writes the
+    same rows again.
+    """
+
+    def __init__(self, table_root: str, state_root: str, silent_s: int = 10):
+        self.state_root, self.silent_s = state_root, silent_s
+        self.outages = KeyedTable(table_root, ["feed", "last_arrival"],
+                                  "feed string, last_arrival timestamp, resumed_at timestamp")
+
+    def process(self, lines: DataFrame, batch_id: int) -> None:
+        state = _folder(self.state_root, "batch_id={}")
+        parsed = parse_readings(lines, keep=("feed", "arrival_ts"))
+        spans = arrival_spans(parsed, "feed", "arrival_ts", F.col("is_valid"), self.silent_s).persist()
+        try:
+            before = lines.sparkSession.read.schema(spans.schema).parquet(state.format(batch_id - 1)) if batch_id \
+                else spans.limit(0)
+            known = before.unionByName(spans)
+            reported = silent_spells(before, self.silent_s)
+            self.outages.upsert(silent_spells(known, self.silent_s).subtract(reported), batch_id)
+            (known.groupBy("feed").agg(F.max("last").alias("last"), F.max("newest").alias("newest"))
+             .select("feed", F.col("last").alias("first"), "last", "newest").coalesce(1)
+             .write.mode("overwrite").parquet(state.format(batch_id)))
+        finally:
+            spans.unpersist()
+
+    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
+        return _trigger(writer, available_now).start()
+
+
 class DeadlineTimerJob:
     """Per-key absolute deadline timers on a stream of sensor lines, each fired once.
 

@@ -44,6 +44,11 @@ def start_job(spark: SparkSession, name: str, source: str, out_root: str, checkp
         return jobs.SpendReportJob(out_root).start(read("txn_topic"), checkpoint, available_now)
     if name == "dedupe_payment_messages":
         return jobs.PaymentDedupeJob(out_root).start(read("pay_topic"), checkpoint, available_now)
+    if name == "payer_profiles_job":
+        return jobs.PayerProfileJob(out_root).start(read("pay_topic"), checkpoint, available_now)
+    if name == "feed_outages_job":
+        return jobs.FeedOutageJob(out_root, _path(checkpoint, "progress")).start(
+            read("sensor_feed"), _path(checkpoint, "query"), available_now)
     if name == "stream_window_word_count_job":
         return jobs.start_window_word_count(read("text_feed"), out_root, checkpoint,
                                             available_now=available_now)
