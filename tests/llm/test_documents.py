@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import time
 from collections import Counter
 
 import pytest
+import xxhash
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.llm.texts import DOCUMENTS, documents
@@ -89,19 +92,25 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.train(docs, docs.limit(0)).score(None) == 0.5
 
 
-def test_edited_texts_take_from_the_next_document(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "FILE_ROWS", 7)
-    rows = documents() + [(None, "without id", "en", "a", 1, "x")]
-    got = {(r.doc_id, r.edited_sha256, r.fingerprint % 2**64) for r in
-           fingerprints.compare_with_edits(spark.createDataFrame(rows, DOCUMENTS)).collect()}
-    ordered = sorted(((r[0], r[1] or "") for r in rows),
-                     key=lambda r: (r[0] is not None, r[0] or 0, r[1].encode()), reverse=True)
-    want = set()
-    for i, (doc_id, text) in enumerate(ordered):
-        cut = len(text) // 3
-        edited = text[:len(text) - cut] + ordered[(i + 1) % len(ordered)][1][:cut]
-        want.add((doc_id, hashlib.sha256(edited.encode()).hexdigest(), fingerprints.fingerprint(text) % 2**64))
-    assert got == want
+def plain_fingerprint(text: str) -> int:
+    """Each distinct word votes with its weight on each bit, one by one."""
+    votes = [0.0] * 64
+    for word, n in Counter((text or "").lower().encode().split()).items():
+        h = xxhash.xxh64_intdigest(word)
+        for bit in range(64):
+            votes[bit] += len(word) * (1 + math.log(n)) * (1 if h >> bit & 1 else -1)
+    value = sum(1 << bit for bit in range(64) if votes[bit] > 0)
+    return value - 2**64 if value >= 2**63 else value
+
+
+def test_fingerprints_are_the_votes_of_words(spark):
+    docs = spark.createDataFrame(documents(), DOCUMENTS).coalesce(1).withColumn("again", F.lag("text").over(
+        Window.orderBy("doc_id", "text")))
+    got = fingerprints.with_fingerprints(docs, {"text": "a", "again": "b"}).withColumn("like", fingerprints.likeness("a", "b"))
+    for r in got.collect():
+        assert (r.a, r.b) == (plain_fingerprint(r.text), plain_fingerprint(r.again))
+        assert r.like == 1 - ((r.a ^ r.b) & (2**64 - 1)).bit_count() / 64
+    assert fingerprints.with_fingerprints(docs.limit(0), {"text": "a"}).count() == 0
 
 
 def test_block_tables_find_all_within_the_radius(spark):
@@ -161,7 +170,6 @@ def test_archives_with_long_headers_are_read_whole(spark, monkeypatch, scratch):
 
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], DOCUMENTS)
-    assert fingerprints.compare_with_edits(docs).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(spark, warc.write_archives(pages, scratch)).count() == 0
     assert scan_licences(docs).filter(F.lit(True)).count() == 0

@@ -11,24 +11,20 @@ choice of the other blocks find all of them; candidates are then compared exactl
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
-from tidemark.operators.sequence import plan_seq_buckets, with_seq_bucket
 
 BITS = 64
 BLOCKS = 6
 RADIUS = 3
-FILE_ROWS = 20_000
 PIECE = 1 << 14
 
 
@@ -46,66 +42,27 @@ def fingerprint(text: str | None) -> int:
     return int(np.packbits(votes > 0, bitorder="little").view(np.int64)[0])
 
 
-def likeness(a: int, b: int) -> float:
-    """The share of equal bits."""
-    return 1 - ((a ^ b) & (2**BITS - 1)).bit_count() / BITS
+def likeness(a: str, b: str) -> Column:
+    """The share of bits in which two fingerprints agree."""
+    return 1 - F.bit_count(F.col(a).bitwiseXOR(F.col(b))) / BITS
 
 
-def with_successor(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows in descending id order within partitions, each next to the document that follows it.
+def with_fingerprints(df: DataFrame, outs: dict[str, str]) -> DataFrame:
+    """Add the fingerprint of each text column in ``outs`` under the name given there; null counts as empty.
 
-    Rows of one ``bucket`` lie in one partition.  The last row of each is only
-    ``lent`` there: it is the first document of the bucket below or, below the
-    last one, of the whole table.  Rows without id come last; ties go by text.
+    Texts that the row before also has are not fingerprinted again, so texts
+    can be compared with their neighbours at little cost.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"),
-                       F.coalesce(F.col(doc_id).cast("double"), F.lit(-(2.0**63))).alias("__place"))
-    buckets = plan_seq_buckets(rows, "__place", target_rows=FILE_ROWS)
-    placed = with_seq_bucket(rows, buckets, "__place", "bucket")
-    # As many rows as there are bucket bounds, which every task holds anyway.
-    tops = stored(placed.groupBy("bucket").agg(F.max("doc_id").alias("__top")), "tops")
-    count = len(buckets.bounds) + 1
-    own = F.struct(F.col("bucket"), F.lit(False).alias("lent"))
-    above = F.struct(((F.col("bucket") + 1) % count).alias("bucket"), F.lit(True).alias("lent"))
-    lenders = (placed.join(F.broadcast(tops.withColumnRenamed("bucket", "__b")),
-                           (F.col("bucket") == F.col("__b")) & F.col("doc_id").eqNullSafe(F.col("__top")))
-               .groupBy("bucket", "doc_id").agg(F.max("text").alias("text")))
-    return (placed.select("doc_id", "text", own.alias("at"))
-            .unionAll(lenders.select("doc_id", "text", above.alias("at")))
-            .select("doc_id", "text", "at.*").repartitionByRange(count, "bucket")
-            .sortWithinPartitions("bucket", "lent", F.col("doc_id").desc_nulls_last(), F.col("text").desc()))
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint each text and an edited form of it whose last third comes from the next document.
-
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both fingerprints as
-    integers, and the likeness of the text's fingerprint to that of the edited
-    text (``near_edited``) and of the next document (``near_next``).
-    """
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    kind = docs.select("doc_id").dtypes[0][1]
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            out = []
-            for doc_id, text, bucket, lent in zip(batch["doc_id"].to_numpy(object), batch["text"], batch["bucket"],
-                                                  batch["lent"], strict=True):
-                own = fingerprint(text)
-                if last and last[2] == bucket:
-                    before, former, _, its_own = last
-                    cut = len(former) // 3
-                    edited = former[:len(former) - cut] + text[:cut]
-                    changed = fingerprint(edited) if cut else its_own
-                    out.append((before, len(former), hashlib.sha256(edited.encode("utf-8")).hexdigest(),
-                                its_own, changed, likeness(its_own, changed), likeness(its_own, own)))
-                last = None if lent else (doc_id, text, bucket, own)
-            yield pd.DataFrame(out, columns=names).astype({"doc_id": object})
-
-    return with_successor(docs).mapInPandas(
-        compare, f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint long, edited_fingerprint long,"
-                 " near_edited double, near_next double")
+    @F.pandas_udf("array<long>")
+    def prints(rows: pd.Series) -> pd.Series:
+        found, last = [], {}
+        for texts in rows:
+            last = {text: last[text] if text in last else fingerprint(text) for text in texts}
+            found.append([last[text] for text in texts])
+        return pd.Series(found, dtype=object)
+
+    return (df.withColumn("__prints", prints(F.array(*outs)))
+            .withColumns({out: F.get("__prints", i) for i, out in enumerate(outs.values())}).drop("__prints"))
 
 
 def find_near(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (disclosure, fingerprints, licences, merge_dropout, mixing, near_duplicates, quality, token_counts,
+from tidemark.llm import (disclosure, licences, merge_dropout, mixing, near_duplicates, quality, token_counts,
                           token_files, toxicity, vector_codes, warc)
 from tidemark.llm.storage import stored
 from tidemark.sources.tables import load_table
@@ -94,22 +94,6 @@ def licence_labels(spark: SparkSession, base: str) -> DataFrame:
     return licences.scan_licences(load_table(spark, base, "documents"))
 
 
-def edited_fingerprints(spark: SparkSession, base: str) -> DataFrame:
-    """How well fingerprints tell an edited text from the next document.
-
-    ``n_near``, the number of documents within the search radius, is given for
-    ids divisible by 100.
-    """
-    prints = stored(fingerprints.compare_with_edits(load_table(spark, base, "documents")), "fingerprints")
-    asked = F.col("doc_id") % 100 == 0
-    near = stored(fingerprints.count_near(prints.select("fingerprint"), prints.filter(asked)), "near")
-    found = (prints.filter(asked).select(F.col("fingerprint").alias("query"), "doc_id").distinct()
-             .join(near, "query").select(F.col("doc_id").alias("__id"), F.col("query").alias("__of"), "n_near"))
-    return (prints.join(found, (F.col("doc_id") == F.col("__id")) & (F.col("fingerprint") == F.col("__of")), "left")
-            .select("doc_id", "n_chars", "edited_sha256", as_hex("fingerprint").alias("fingerprint"),
-                    as_hex("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next", "n_near"))
-
-
 def token_file_contents(spark: SparkSession, base: str) -> DataFrame:
     """Write all documents as token files and list what is read back."""
     manifest = token_files.write_token_files(load_table(spark, base, "documents"),
