@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,27 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
     return df.mapInPandas(run, schema)
 
 
+def register_map(spark: SparkSession, name: str, fn: Callable[..., pd.Series], return_type: str | T.DataType) -> None:
+    """Let SQL call ``fn``, a vectorized function of one or more columns, as ``name(column, ...)``.
+
+    ``fn`` has type hints, which tell Spark that it takes and returns series.
+    """
+    spark.udf.register(name, F.pandas_udf(fn, returnType=return_type))
+
+
+def register_flat_map(spark: SparkSession, name: str, fn: Callable[..., Iterable[tuple]],
+                      schema: str | T.StructType) -> None:
+    """Let SQL turn each row into any number of rows, in ``FROM table, LATERAL name(column, ...)``.
+
+    ``fn`` gets the row's values and returns tuples in ``schema`` order.
+    """
+    class Rows:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    spark.udtf.register(name, F.udtf(Rows, returnType=schema, useArrow=True))
+
+
 def window_fold(df: DataFrame, keys: list[str], ts: str | Column, size: str, seq: str,
                 fields: list[str], zero: Column, add: Callable[[Column, Column], Column],
                 finish: Callable[[Column], Column] | None = None,
