@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from tests.streams import land
 from tidemark.operators import custom
+from tidemark.plans import custom_jobs
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming.jobs import surge_follow_ups
 
@@ -101,3 +102,16 @@ def test_each_surge_is_reported_once_across_restarts(spark, scratch):
             want.append((sensor, i, level, len(later), max(later, default=None)))
     assert sorted((r.sensor_id, r.seq, r.level, r.readings, r.peak) for r in got) == sorted(want)
     assert len(want) > 20
+
+
+def test_surges_are_followed_in_a_session_with_sparks_own_state_store(spark, data_root):
+    conf = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(conf)
+    spark.conf.unset(conf)
+    own = spark.conf.get(conf)
+    try:
+        assert "RocksDB" not in own
+        assert custom_jobs.keyed_process(spark, f"{data_root}/sf0.001").count() > 0
+        assert spark.conf.get(conf) == own
+    finally:
+        spark.conf.set(conf, before)

@@ -16,7 +16,7 @@ from tidemark.functions.report import render_contents, render_top_items
 from tidemark.functions.times import to_event_time
 from tidemark.operators import custom, windows
 from tidemark.operators.ranking import window_top_n
-from tidemark.session import scratch_folder
+from tidemark.session import keyed_state, scratch_folder
 from tidemark.sources.tables import load_table, replay_table
 from tidemark.streaming.jobs import surge_follow_ups
 
@@ -81,8 +81,9 @@ def keyed_process(spark: SparkSession, base: str) -> DataFrame:
     """
     root = scratch_folder(spark, "surges")
     found = surge_follow_ups(replay_table(spark, base, "sensor_feed", root, batches=4))
-    query = (found.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
-             .format("parquet").start(f"{root}/found"))
+    with keyed_state(spark):
+        query = (found.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+                 .format("parquet").start(f"{root}/found"))
     query.awaitTermination()
     return spark.read.schema(found.schema).parquet(f"{root}/found")
 
