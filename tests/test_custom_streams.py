@@ -11,6 +11,7 @@ from tests.compare import spark_rows
 from tests.streams import land
 from tidemark.operators import custom
 from tidemark.plans import custom_jobs
+from tidemark.sources import tables
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming.jobs import surge_follow_ups
 
@@ -115,3 +116,15 @@ def test_surges_are_followed_in_a_session_with_sparks_own_state_store(spark, dat
         assert spark.conf.get(conf) == own
     finally:
         spark.conf.set(conf, before)
+
+
+def test_late_readings_count_until_the_watermark_ends_a_surge_wherever_batches_begin(spark, scratch, monkeypatch):
+    # Made-up readings: one of a far-off year, and a late one before and after the surge's minute is over.
+    start, now = 1_740_787_200, datetime.datetime(2025, 3, 1)
+    levels = [(0, 95), (40, 10), (64, 10), (30, 50), (65, 10), (30, 80), (9_000_000_000_000 - start, 10), (31, 20)]
+    spark.createDataFrame([(i, now, "feed", f"a,{start + after},{level}") for i, (after, level) in enumerate(levels)],
+                          SCHEMAS["sensor_feed"]).write.parquet(f"{scratch}/sensor_feed.parquet")
+    for files in (1, 4):
+        monkeypatch.setattr(tables, "REPLAY_FILES", files)
+        got = custom_jobs.keyed_process(spark, scratch).collect()
+        assert [(r.seq, r.level, r.readings, r.peak) for r in got] == [(0, 95, 2, 50)]

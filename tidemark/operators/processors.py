@@ -134,9 +134,10 @@ class CountAverageProcessor(StatefulProcessor):
 class SurgeFollowUpProcessor(StatefulProcessor):
     """Reports how high a key's level went in the time after each surge, a reading at ``surge`` or above.
 
-    Rows carry ``seq``, ``at_us`` (in whole milliseconds) and ``level``.  Each surge is watched on its
-    own, with a timer for its time, and reported once, when the watermark passes the end of its time.
-    Counted are the readings that arrived after it and are later by ``within_s`` or less.
+    Rows carry ``seq``, ``at_us`` (in whole milliseconds), ``level`` and ``watermark_us``, the watermark when
+    they arrived.  Each surge is watched on its own and reported once, when the watermark reaches the end of
+    its time.  Counted are the readings that arrived after it and before that, and are later by ``within_s``
+    or less.  Only surges that outlast their micro-batch are kept in the state, each with a timer for its time.
     """
 
     OUTPUT = "sensor_id string, seq long, at_us long, level long, readings long, peak long"
@@ -159,29 +160,45 @@ class SurgeFollowUpProcessor(StatefulProcessor):
         highest = int(later.max())
         return seq, own, readings + len(later), highest if peak is None else max(peak, highest)
 
+    def _report(self, sensor, surges: list[tuple]) -> pd.DataFrame:
+        at_us, seq, level, readings, peak = zip(*surges)
+        return pd.DataFrame({"sensor_id": sensor, "seq": seq, "at_us": at_us, "level": level, "readings": readings,
+                             "peak": pd.array(peak, "Int64")})
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         before = {waiting[0]: list(zip(*surges)) for waiting, surges in self.watched.iterator()}
         watched = {at_us: list(surges) for at_us, surges in before.items()}
+        reached = np.iinfo(np.int64).min
         for batch in rows:
-            seq, at, level = (batch[c].to_numpy(np.int64) for c in ("seq", "at_us", "level"))
-            watched = {at_us: [self._follow(at_us, surge, at, level) for surge in surges]
-                       for at_us, surges in watched.items()}
-            for i in np.flatnonzero(level >= self.surge).tolist():
-                surge = int(seq[i]), int(level[i]), 0, None
-                watched.setdefault(int(at[i]), []).append(self._follow(int(at[i]), surge, at[i + 1:], level[i + 1:]))
+            seq, at, level, watermark = (batch[c].to_numpy(np.int64) for c in ("seq", "at_us", "level", "watermark_us"))
+            watermark = np.maximum(np.maximum.accumulate(watermark), reached)
+            reached = watermark[-1]
+            for at_us, surges in watched.items():
+                over = np.searchsorted(watermark, at_us + self.within_us)
+                watched[at_us] = [self._follow(at_us, surge, at[:over], level[:over]) for surge in surges]
+            ended = []
+            found = np.flatnonzero(level >= self.surge)
+            ends = np.searchsorted(watermark, at[found] + self.within_us)
+            for i, over in zip(found.tolist(), ends.tolist(), strict=True):
+                at_us, own = int(at[i]), (int(seq[i]), int(level[i]), 0, None)
+                surge = self._follow(at_us, own, at[i + 1:over], level[i + 1:over])
+                if over < len(at):
+                    ended.append((at_us, *surge))
+                else:
+                    watched.setdefault(at_us, []).append(surge)
+            if ended:
+                yield self._report(key[0], ended)
         for at_us, surges in watched.items():
             if surges != before.get(at_us):
                 self.watched.updateValue((at_us,), tuple(map(list, zip(*surges))))
             if at_us not in before:
                 self.handle.registerTimer((at_us + self.within_us) // 1000)
-        yield from ()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         at_us = expiredTimerInfo.getExpiryTimeInMs() * 1000 - self.within_us
-        seq, level, readings, peak = self.watched.getValue((at_us,))
+        surges = self.watched.getValue((at_us,))
         self.watched.removeKey((at_us,))
-        yield pd.DataFrame({"sensor_id": key[0], "seq": seq, "at_us": at_us, "level": level, "readings": readings,
-                            "peak": pd.array(peak, "Int64")})
+        yield self._report(key[0], [(at_us, *surge) for surge in zip(*surges)])
 
     def close(self) -> None:
         pass

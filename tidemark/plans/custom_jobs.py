@@ -16,8 +16,9 @@ from tidemark.functions.report import render_contents, render_top_items
 from tidemark.functions.times import to_event_time
 from tidemark.operators import custom, windows
 from tidemark.operators.ranking import window_top_n
+from tidemark.operators.sequence import plan_seq_buckets, prior_max
 from tidemark.session import keyed_state, scratch_folder
-from tidemark.sources.tables import load_table, replay_table
+from tidemark.sources.tables import arrival_order, load_table, replay
 from tidemark.streaming.jobs import surge_follow_ups
 
 
@@ -76,11 +77,16 @@ def window_apply(spark: SparkSession, base: str) -> DataFrame:
 def keyed_process(spark: SparkSession, base: str) -> DataFrame:
     """How high the water went within a minute of each surge, by a processor with state and timers on a stream.
 
-    The feed is replayed in order of arrival.  Surges whose minute isn't over
-    when the feed ends are still in the state, and have no row.
+    The feed is replayed in order of arrival, and each line carries the newest
+    event time so far.  So late readings count exactly as long as a surge's
+    minute is not over, wherever the micro-batches begin.  Surges whose minute
+    isn't over when the feed ends are still in the state, and have no row.
     """
     root = scratch_folder(spark, "surges")
-    found = surge_follow_ups(replay_table(spark, base, "sensor_feed", root, batches=4))
+    lines = valid_readings(load_table(spark, base, "sensor_feed"), extra=("line",))
+    timed = prior_max(lines, "ts", "seq", "before", buckets=plan_seq_buckets(arrival_order(spark, base, "sensor_feed"), "seq"))
+    newest = timed.select("seq", "line", to_event_time(F.greatest("ts", "before"), "s").alias("newest_ts"))
+    found = surge_follow_ups(replay(newest, f"{root}/lines", batches=4), newest="newest_ts")
     with keyed_state(spark):
         query = (found.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
                  .format("parquet").start(f"{root}/found"))

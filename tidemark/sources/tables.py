@@ -163,12 +163,17 @@ def write_in_order(df: DataFrame, folder: str, order: str, files: int) -> None:
             raise OSError(f"{folder} does not keep the modification times that would order a stream")
 
 
-def replay_table(spark: SparkSession, base: str, name: str, root: str, batches: int) -> DataFrame:
-    """A stored table as a stream in order of ``seq``, in ``batches`` micro-batches or more.
+def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
+    """Rows as a stream in order of ``seq``, in ``batches`` micro-batches or more.
 
-    Its files are written to a new folder under ``root``.
+    Its files are written to the new ``folder``.
     """
-    table = load_table(spark, base, name)
-    batches = max(batches, math.ceil(table.count() / REPLAY_ROWS))
-    write_in_order(table, f"{root}/{name}", "seq", batches * REPLAY_FILES)
-    return stream_table(spark, f"{root}/{name}", name, REPLAY_FILES)
+    batches = max(batches, math.ceil(rows.count() / REPLAY_ROWS))
+    write_in_order(rows, folder, "seq", batches * REPLAY_FILES)
+    return (rows.sparkSession.readStream.schema(rows.schema).option("maxFilesPerTrigger", str(REPLAY_FILES))
+            .parquet(folder))
+
+
+def replay_table(spark: SparkSession, base: str, name: str, root: str, batches: int) -> DataFrame:
+    """A stored table as a stream, see ``replay``; its files are written to a new folder under ``root``."""
+    return replay(load_table(spark, base, name), f"{root}/{name}", batches)

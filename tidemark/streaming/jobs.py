@@ -6,6 +6,8 @@ or files landing in a folder), starts the query and returns its handle.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -220,12 +222,26 @@ def start_count_window_average(values: DataFrame, sink_path: str, checkpoint: st
 
 # --- what follows a surge, with one timer per surge ---------------------------------
 
-def surge_follow_ups(lines: DataFrame, surge: int = 90, within_s: int = 60, delay: str = "5 seconds") -> DataFrame:
-    """For each sensor reading at ``surge`` or above, the readings and the peak of the time after it."""
-    rows = (valid_readings(lines).select("sensor_id", "seq", F.col("vc").cast("long").alias("level"),
-                                         to_event_time("ts", "s").alias("event_ts"))
-            .withColumn("at_us", F.unix_micros("event_ts")))
-    found = keyed_process(bounded_watermark(rows, "event_ts", delay), ["sensor_id"], "seq",
+# Times between these fit pandas, which gets the column that carries the watermark.
+PANDAS_TIMES = datetime(1678, 1, 1, tzinfo=UTC), datetime(2262, 1, 1, tzinfo=UTC)
+
+
+def surge_follow_ups(lines: DataFrame, surge: int = 90, within_s: int = 60, delay: str = "5 seconds",
+                     newest: str | None = None) -> DataFrame:
+    """For each sensor reading at ``surge`` or above, the readings and the peak of the time after it.
+
+    ``newest`` names a column with the newest event time that the feed had
+    reached with each line.  With it no line is dropped, and results do not
+    depend on the micro-batches.  Without it Spark drops readings that are
+    later than ``delay`` when their micro-batch begins.
+    """
+    event_ts = to_event_time("ts", "s")
+    rows = (valid_readings(lines, extra=(newest,) if newest else ())
+            .select("sensor_id", "seq", F.col("vc").cast("long").alias("level"), F.unix_micros(event_ts).alias("at_us"),
+                    (F.col(newest) if newest else event_ts).alias("newest_ts"))
+            .withColumn("watermark_us", F.unix_micros(F.col("newest_ts") - F.expr(f"interval {delay}")))
+            .withColumn("newest_ts", F.greatest(F.least("newest_ts", F.lit(PANDAS_TIMES[1])), F.lit(PANDAS_TIMES[0]))))
+    found = keyed_process(bounded_watermark(rows, "newest_ts", delay), ["sensor_id"], "seq",
                           lambda: SurgeFollowUpProcessor(surge, within_s), SurgeFollowUpProcessor.OUTPUT, "EventTime")
     return found.withColumn("at_us", F.timestamp_micros("at_us")).withColumnRenamed("at_us", "event_ts")
 
