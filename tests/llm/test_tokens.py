@@ -41,6 +41,16 @@ def test_pieces_encode_like_the_whole_text(bpe):
         assert encoder.token_bytes[want].sum() == len(text.encode())
 
 
+def test_words_are_encoded_once_whatever_marks_follow(bpe):
+    encoder, seen = ChunkEncoder(bpe), []
+    codes = encoder._codes
+    encoder._codes = lambda texts: seen.extend(texts) or codes(texts)
+    text = " ".join(f"{word}{mark}" for word in ("understanding", "Größe", "élan") for mark in ",.;:!?*#")
+    want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.ids(text), "<u4").tolist() == want
+    assert sum(map(len, seen)) < len(text) / 3
+
+
 def test_tokens_across_boundaries_follow_the_rule():
     sizes, ends = np.array([2, 4, 1, 3]), np.array([3, 7, 10])
     assert allocate(sizes, ends, "first").tolist() == [2, 1, 1]

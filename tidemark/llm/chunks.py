@@ -4,7 +4,8 @@ The tokenizer starts a new token at a space, unless the space stands inside a
 longer run of white space.  A text cut at its other spaces therefore encodes
 to the codes of its pieces one after the other, and each task keeps the codes
 of pieces that it has seen.  New pieces are encoded many at a time, as one
-text, and the tokens dealt out by their lengths in bytes.
+text, and the tokens dealt out by their lengths in bytes.  A token never spans
+a letter and a mark after it either, so a word is encoded once for all its marks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Pieces remembered by a task before it starts afresh, which bounds its memory,
@@ -22,12 +25,14 @@ REMEMBERED = 1_200_000
 LONGEST = 64
 INSIDE_SPACE = re.compile(r"\s (?:\s|$)")
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Letters, and what follows them from the first sign that surely is no letter.
+WORD_AND_ENDING = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([\x00-@\[-`{-\x7f].*)", re.DOTALL)
 
 
 # New pieces are encoded as texts of so many pieces.
 PIECES = 1000
 # Texts are encoded together up to so many characters.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 22
 
 
 class ChunkEncoder:
@@ -37,6 +42,7 @@ class ChunkEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.codes: dict[str, bytes] = {}
+        self.endings: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
@@ -46,7 +52,16 @@ class ChunkEncoder:
         return [np.array(code.ids, "<u4") for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Remember the codes of pieces, each as it stands after a space."""
+        """Remember the codes of pieces; a word and the marks after it are encoded apart, as many share either."""
+        split = {piece: found.groups() for piece in pieces if len(piece) <= LONGEST and not piece.isalpha()
+                 and (found := WORD_AND_ENDING.fullmatch(piece))}
+        self._learn_whole(list({word for word, _ in split.values()}.union(pieces).difference(split, self.codes)))
+        endings = list({ending for _, ending in split.values()}.difference(self.endings))
+        self.endings.update((ending, ids.tobytes()) for ending, ids in zip(endings, self._codes(endings), strict=True))
+        self.codes.update((piece, self.codes[word] + self.endings[ending]) for piece, (word, ending) in split.items())
+
+    def _learn_whole(self, pieces: list[str]) -> None:
+        """Remember the codes of pieces, each encoded as it stands after a space."""
         # White space at either end would join that of a neighbour.
         apart = [piece for piece in pieces if not piece or piece[0].isspace() or piece[-1].isspace()]
         self.codes.update((piece, ids.tobytes()) for piece, ids in
@@ -59,15 +74,40 @@ class ChunkEncoder:
             packed = ids.tobytes()
             self.codes.update((piece, packed[a:b]) for piece, a, b in zip(group, bounds, bounds[1:], strict=False))
 
+    def _pieces(self, texts: list[str]) -> tuple[np.ndarray, pa.Array]:
+        """All texts' pieces one after the other, and where those of each text begin and end."""
+        odd = {i: SAFE_SPACE.split(text) for i, text in enumerate(texts) if INSIDE_SPACE.search(text)}
+        plain = pa.array(["" if i in odd else text for i, text in enumerate(texts)], pa.large_string())
+        cut = pc.split_pattern(plain, " ")
+        if odd:
+            lists = pa.concat_arrays([cut, pa.array(list(odd.values()), cut.type)])
+            at = np.arange(len(texts))
+            at[list(odd)] = len(texts) + np.arange(len(odd))
+            cut = lists.take(pa.array(at))
+        return cut.offsets.to_numpy() - cut.offsets[0].as_py(), cut.flatten()
+
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        cut = [SAFE_SPACE.split(text) if INSIDE_SPACE.search(text) else text.split(" ") for text in texts]
-        firsts = self._codes([pieces.pop(0) for pieces in cut])
+        if not texts:
+            return
+        bounds, pieces = self._pieces(texts)
+        starts = bounds[:-1]
+        firsts = self._codes(pieces.take(pa.array(starts)).to_numpy(zero_copy_only=False).tolist())
+        coded = pieces.dictionary_encode()
         if len(self.codes) > REMEMBERED:
             self.codes.clear()
-        new = list(set().union(*cut).difference(self.codes))
+            self.endings.clear()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [piece for piece in distinct if piece not in self.codes]
         self._learn(new)
-        for first, rest in zip(firsts, cut, strict=True):
-            yield first.tobytes() + b"".join(map(self.codes.__getitem__, rest))
+        # A text's first piece has no space before it, so it has codes of its own.
+        codes = pa.array([*map(self.codes.__getitem__, distinct), *(ids.tobytes() for ids in firsts)], pa.large_binary())
+        which = coded.indices.to_numpy().copy()
+        which[starts] = len(distinct) + np.arange(len(texts))
+        joined = codes.take(pa.array(which))
+        ends = np.frombuffer(joined.buffers()[1], np.int64)[bounds].tolist()
+        packed = memoryview(joined.buffers()[2])
+        for a, b in zip(ends, ends[1:], strict=False):
+            yield bytes(packed[a:b])
         for piece in new:
             if len(piece) > LONGEST:
                 del self.codes[piece]
