@@ -32,7 +32,7 @@ WORD_AND_ENDING = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+
 # New pieces are encoded as texts of so many pieces.
 PIECES = 1000
 # Texts are encoded together up to so many characters.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 20
 
 
 class ChunkEncoder:
