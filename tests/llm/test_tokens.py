@@ -51,6 +51,18 @@ def test_words_are_encoded_once_whatever_marks_follow(bpe):
     assert sum(map(len, seen)) < len(text) / 3
 
 
+def test_a_new_text_does_not_cost_a_walk_through_all_remembered_words(bpe):
+    class Remembered(dict):
+        def __iter__(self):
+            raise AssertionError("all remembered words were walked through")
+
+    encoder = ChunkEncoder(bpe)
+    encoder.codes, encoder.endings = Remembered(), Remembered()
+    for text in ("one, two three.", "two, four (five) three."):
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == want
+
+
 def test_tokens_across_boundaries_follow_the_rule():
     sizes, ends = np.array([2, 4, 1, 3]), np.array([3, 7, 10])
     assert allocate(sizes, ends, "first").tolist() == [2, 1, 1]

@@ -55,8 +55,10 @@ class ChunkEncoder:
         """Remember the codes of pieces; a word and the marks after it are encoded apart, as many share either."""
         split = {piece: found.groups() for piece in pieces if len(piece) <= LONGEST and not piece.isalpha()
                  and (found := WORD_AND_ENDING.fullmatch(piece))}
-        self._learn_whole(list({word for word, _ in split.values()}.union(pieces).difference(split, self.codes)))
-        endings = list({ending for _, ending in split.values()}.difference(self.endings))
+        words = {word for word, _ in split.values()}.union(pieces).difference(split)
+        # Looked up one by one: a difference of several sets would walk through all that is remembered.
+        self._learn_whole([word for word in words if word not in self.codes])
+        endings = [ending for ending in {ending for _, ending in split.values()} if ending not in self.endings]
         self.endings.update((ending, ids.tobytes()) for ending, ids in zip(endings, self._codes(endings), strict=True))
         self.codes.update((piece, self.codes[word] + self.endings[ending]) for piece, (word, ending) in split.items())
 

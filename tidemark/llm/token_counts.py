@@ -56,9 +56,11 @@ def section_token_counts(docs: DataFrame, tokenizer_json: str, rule: str = "firs
         encoder = ChunkEncoder(tokenizer_json)
         for batch in batches:
             ids, ends, tokens = [], [], []
-            for doc, content in zip(batch["doc_id"].to_numpy(object), batch["text"], strict=True):
+            # The encoder takes many texts at once, which is much faster than one by one.
+            for doc, content, codes in zip(batch["doc_id"].to_numpy(object), batch["text"],
+                                           encoder.encode(batch["text"]), strict=True):
                 ends.append(line_ends(content.encode("utf-8")))
-                sizes = encoder.token_bytes[np.frombuffer(encoder.ids(content), "<u4")]
+                sizes = encoder.token_bytes[np.frombuffer(codes, "<u4")]
                 tokens.append(allocate(sizes, ends[-1], rule))
                 ids.append(doc)
             if ids:
