@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -98,6 +99,25 @@ def test_token_files_round_trip(spark, bpe, monkeypatch, scratch):
         start += row.n_tokens
 
 
+def test_long_texts_reach_the_writing_tasks_in_small_batches(spark, bpe, monkeypatch, scratch):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [batch["text"].str.len().sum()]})
+
+    docs = spark.range(12, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+    found = []
+
+    def store(df, label):
+        found.extend(r["size"] for r in docs.mapInPandas(sizes, "size long").collect())
+        return stored(df, label)
+
+    monkeypatch.setattr(token_files, "stored", store)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert token_files.write_token_files(docs, bpe, 2, scratch).agg(F.sum("n_docs")).first()[0] == 12
+    assert sum(found) == 12_000_000 and max(found) <= 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_only_wanted_documents_are_read_and_damage_is_noticed(scratch):
     path = f"{scratch}/a.zst"
     writer = token_files.TokenFileWriter(path, wide=False)

@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.chunks import ChunkEncoder
 from tidemark.llm.storage import open_system, scratch_folder, stored
 from tidemark.operators.sequence import plan_seq_buckets, with_seq_bucket
+from tidemark.session import settings
 
 SKIPPABLE_TABLE, SKIPPABLE_SEEK, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 FILE_ROWS = 20_000
 # A task writes several files, as it encodes faster the more pieces it has seen.
 FILES_PER_TASK = 4
+# Texts reach the writing tasks in batches of so many bytes: Spark and Python both hold whole batches in memory.
+BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Stands for a null document id, and sorts before all others.
 NO_ID = -(2**63)
 MANIFEST = "bucket int, path string, n_docs long, n_tokens long"
@@ -119,7 +122,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
             done.append((current, *writer.close()))
             yield pd.DataFrame(done, columns=["bucket", "path", "n_docs", "n_tokens"])
 
-    return stored(ordered.mapInPandas(write, MANIFEST), "manifest")
+    with settings(docs.sparkSession, BATCHES):
+        return stored(ordered.mapInPandas(write, MANIFEST), "manifest")
 
 
 def read_token_files(manifest: DataFrame) -> DataFrame:

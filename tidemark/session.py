@@ -49,13 +49,8 @@ def get_session(app_name: str = "tidemark", master: str | None = None,
 
 
 @contextmanager
-def keyed_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started within keep their state in RocksDB, which per-key processors need, in any session.
-
-    The state has one part per core: every micro-batch starts a Python worker for each part.
-    """
-    conf = {key: value for key, value in DEFAULT_CONF.items() if key.startswith("spark.sql.streaming.stateStore.")}
-    conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """What runs within has these settings; the session's own are put back afterwards."""
     before = {key: spark.conf.get(key, None) for key in conf}
     try:
         for key, value in conf.items():
@@ -69,6 +64,18 @@ def keyed_state(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, which per-key processors need, in any session.
+
+    The state has one part per core: every micro-batch starts a Python worker for each part.
+    """
+    conf = {key: value for key, value in DEFAULT_CONF.items() if key.startswith("spark.sql.streaming.stateStore.")}
+    conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with settings(spark, conf):
+        yield
+
+
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and lineage-cutting tables.
 
