@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -52,6 +53,36 @@ def test_words_are_encoded_once_whatever_marks_follow(bpe):
     assert sum(map(len, seen)) < len(text) / 3
 
 
+def test_words_are_encoded_once_whatever_stands_before_them(bpe):
+    encoder, seen = ChunkEncoder(bpe), []
+    codes = encoder._codes
+    encoder._codes = lambda texts: seen.extend(texts) or codes(texts)
+    marks = ("(", "“", "1", "-", "a.\n", "#", "/", "¿")
+    text = " ".join(f"{mark}{word}" for word in ("understanding", "Größe", "понимание") for mark in marks)
+    want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.ids(text), "<u4").tolist() == want
+    assert sum(map(len, seen)) < len(text) / 3
+
+
+def test_texts_of_any_script_are_cut_like_the_tokenizer_does(bpe):
+    rng = random.Random(7)
+    signs = [*"   \n\t''stmdrevlSTa2!.\u2003\u3000²½ⅷ\u0308’中日👀\u200d", "'s", "'ll", "'re", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(20_000)] + ["x'", "x'r", "'", "s"]
+    encoder = ChunkEncoder(bpe)
+    want = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for text, ids, whole in zip(texts, encoder.encode(texts), want, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.ids, repr(text)
+
+
+def test_a_tokenizer_that_cuts_in_another_way_is_followed(bpe):
+    changed = json.loads(bpe)
+    changed["pre_tokenizer"]["add_prefix_space"] = True
+    encoder = ChunkEncoder(json.dumps(changed))
+    want = encoder.tokenizer.encode("one, two", add_special_tokens=False).ids
+    assert np.frombuffer(encoder.ids("one, two"), "<u4").tolist() == want
+    assert want != Tokenizer.from_str(bpe).encode("one, two", add_special_tokens=False).ids
+
+
 def test_a_new_text_does_not_cost_a_walk_through_all_remembered_words(bpe):
     class Remembered(dict):
         def __iter__(self):
