@@ -89,6 +89,15 @@ def test_words_that_give_an_address_away_are_replaced(spark, monkeypatch):
     assert " left" in texts[398]
 
 
+def test_texts_stay_in_place_when_few_hold_a_disclosing_word(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.llm.disclosure.LEAST_BITS", 4.0)
+    spans = sanitise(spark.createDataFrame(corpus(), DOCUMENTS)).select("doc_id", "spans")
+    plan = spans._jdf.queryExecution().executedPlan().toString()
+    choosing = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert len(choosing) == 1
+    assert "BroadcastHashJoin" in choosing[0]
+
+
 def test_copies_of_one_text_disclose_nothing(spark):
     one = "Nowhere else stands Quuxmore 10.1.2.3 within these words"
     rows = [(i, one, "en", "a", 0, "x") for i in range(50)] + documents()

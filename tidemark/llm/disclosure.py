op11_pii: leave texts in place when few hold a disclosing word

Symptom: Finding personal data shuffled 1.58 times what it read: 805 MB written and read for 0.51 GB of documents.
Evidence: About 560 MB of that were the whole texts, moved to join the few hashes of texts that hold a disclosing word (269 rows before duplicates were dropped). The counts of all words were moved in the same way to join a few pairs. Spark started both moves before it knew how small the other side was.
Fix: Store the two small sides first, so that Spark knows their real size when it chooses the join. No broadcast is forced: a side above Spark's broadcast limit is still joined by a shuffle, as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 766 -> 734 s, shuffle 0.84 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 135 -> 136 MB; at 6 GB of input CPU 5104 -> 4716 s, shuffle 8.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 30.50 -> 30.50 GB, longest task 45 -> 66 s, peak JVM execution memory of a task 135 -> 151 MB; with hot keys, at 0.6 GB of input CPU 437 -> 411 s, shuffle 0.28 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -148,10 +148,12 @@ def disclosing_words(docs: DataFrame, text: str = "text", values: str = "values"
     counts = stored(docs.select(_words(F.col(text)).alias("word")).filter(named)
                     .groupBy("word").agg(F.count(F.lit(1)).alias("total")), "counts")
     every = F.lit(counts.agg(F.sum("total")).first()[0] or 0)
+    # Few pairs are left; stored, they have a known size, and the counts of all words need not be moved to join them.
+    often = stored(near.filter(F.col("contexts") >= LEAST_CONTEXTS), "often")
     shares = near.groupBy("entity").agg(F.sum("n").alias("mentions"))
     left = F.log2(F.col("total") / F.col("n"))
     disclosing = stored(
-        near.filter(F.col("contexts") >= LEAST_CONTEXTS).join(counts, "word").filter(left <= LEFT_BITS)
+        often.join(counts, "word").filter(left <= LEFT_BITS)
         .join(shares, "entity").withColumn("bits", F.log2(every / F.col("mentions")) - left)
         .filter(F.col("bits") >= LEAST_BITS).select("entity", "word", _general("word").alias("general"), "bits"),
         "disclosing")
@@ -170,8 +172,9 @@ def disclosing_words(docs: DataFrame, text: str = "text", values: str = "values"
 def _placed_words(docs: DataFrame, words: DataFrame, text: str) -> DataFrame:
     """Where the words stand, one row for each text that has any: its hash as ``__text`` and ``__terms``."""
     hashed = docs.select(F.xxhash64(text).alias("__text"), F.col(text).alias("text"))
-    holding = (hashed.select("__text", _words(F.col("text")).alias("word"))
-               .join(words.select("word"), "word").select("__text").distinct())
+    # Stored, so that Spark knows its size before it chooses the join, and leaves texts where they are if it can.
+    holding = stored(hashed.select("__text", _words(F.col("text")).alias("word"))
+                     .join(words.select("word"), "word").select("__text").distinct(), "holding")
     each = (hashed.join(holding, "__text", "left_semi").dropDuplicates(["__text"])
             .select("__text", F.explode(matches(F.col("text"), WORD)).alias("m"))
             .withColumn("word", F.lower("m.found")).join(words, "word"))
