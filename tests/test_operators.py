@@ -13,7 +13,7 @@ from tidemark.functions.hashing import string_hash31
 from tidemark.functions.levels import grade_levels
 from tidemark.functions.parsing import parse_integers, parse_readings
 from tidemark.functions.text import space_tokens, word_tokens
-from tidemark.operators import buckets, lateness, ranking, windows
+from tidemark.operators import buckets, lateness, ranking, sessions, windows
 from tidemark.operators.alerts import key_deadlines, small_then_large
 from tidemark.operators.ids import assign_time_ids
 from tidemark.operators.sequence import (SeqBuckets, plan_seq_buckets, position_in_key,
@@ -145,6 +145,46 @@ def test_order_operators_match_brute_force(spark, parts):
     assert got_pos == sorted((k, i) for k, c in counts.items() for i in range(c))
 
 
+def test_page_moves_match_brute_force(spark):
+    rng = random.Random(3)
+    # One user has half of all clicks, the others a few each.
+    users = ["busy"] * 50 + ["a", "A", ""] + [f"user{i}" for i in range(47)]
+    # Made-up clicks, some of them sent again; some have no page, no time or no number.
+    clicks = [(seq, rng.choice(users), rng.choice(["/", "/x", "/x?q=1", "/y?", None]), rng.randrange(0, 9_000, 10))
+              for seq in range(400)]
+    clicks += [(400 + i, *click[1:]) for i, click in enumerate(rng.choices(clicks, k=80))]
+    clicks += [(None, *clicks[0][1:]), (500, "a", "/x", None), (501, "a", "/y", None)]
+    # All at one time, which no range of time divides: clicks without a user count as moves, not as users.
+    clicks += [(600 + i, None, url, 5_000) for i, url in enumerate(["/m", "/n", "/o"])]
+
+    first: dict = {}
+    for seq, user, url, ms in clicks:
+        if ms is not None and seq is not None:
+            first[user, url, ms] = min(seq, first.get((user, url, ms), seq))
+    moves: dict = {}
+    last: dict = {}
+    for (user, url, ms), _ in sorted(first.items(), key=lambda x: (x[0][2], x[1])):
+        page = url and url.split("?")[0]
+        if user in last and ms - last[user][0] < 1_000:
+            moves.setdefault((last[user][1], page), []).append(user)
+        last[user] = ms, page
+    want = {pair: (len(by), len({*by} - {None})) for pair, by in moves.items()}
+
+    df = spark.createDataFrame(clicks, "seq long, user string, url string, ms long")
+    got = sessions.page_moves(df, "user", "ms", "seq", "url", 1_000).collect()
+    assert {(r.from_page, r.to_page): (r.moves, r.users) for r in got} == want
+    assert len(got) == len(want)
+    assert sessions.page_moves(df.limit(0), "user", "ms", "seq", "url", 50).count() == 0
+
+
+def test_page_moves_deal_clicks_out_once(spark):
+    df = spark.createDataFrame([(1, "a", "/", 1), (2, "a", "/x", 2)], "seq long, user string, url string, ms long")
+    plan = sessions.page_moves(df, "user", "ms", "seq", "url", 50)._jdf.queryExecution().executedPlan().toString()
+    # From where busy users' clicks are left out to where all users' moves come together.
+    _, _, most_users = plan.partition("LeftAnti")[0].partition("Union")
+    assert most_users.count("Exchange") == 1
+
+
 def test_bucket_plan_is_balanced(spark):
     df = spark.range(0, 100_000).select((F.col("id") * F.col("id")).alias("seq"))
     plan = plan_seq_buckets(df, "seq", target_rows=10_000)
